@@ -43,6 +43,7 @@ def ordered_scan(
     prev: list[str] | None = None,
     prefix_max: dict[str, tuple[str, bool]] | None = None,
     last_value: dict[str, tuple[str, bool]] | None = None,
+    prefix_sum: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add scan results to each row of ``df``, ordered by ``order`` within ``keys``.
 
@@ -52,6 +53,8 @@ def ordered_scan(
       earlier rows (and the row itself when ``inclusive``).
     * ``last_value``: ``{out: (col, inclusive)}``, ``col`` of the latest
       earlier row (or the row itself) where it is not NULL.
+    * ``prefix_sum``: ``{out: col}``, the sum of ``col`` over earlier rows and
+      the row itself.
 
     ``order`` must not tie within a key, ``keys`` must not be NULL, and
     ``bucket`` must not decrease along ``order``.
@@ -59,6 +62,7 @@ def ordered_scan(
     prev = prev or []
     prefix_max = prefix_max or {}
     last_value = last_value or {}
+    prefix_sum = prefix_sum or {}
     order_cols = [F.col(c) for c in order]
     order_fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)]
     d = df.withColumn(_B, bucket)
@@ -73,6 +77,8 @@ def ordered_scan(
     for out, (c, inclusive) in last_value.items():
         tagged = F.when(F.col(c).isNotNull(), F.struct(*order_fields, F.col(c).alias("v")))
         inner.append(F.max(tagged).over(upto if inclusive else before).alias(f"_scan_lv_{out}"))
+    for out, c in prefix_sum.items():
+        inner.append(F.sum(c).over(upto).alias(f"_scan_ps_{out}"))
     d = d.select("*", *inner)
 
     summary_aggs = []
@@ -86,6 +92,8 @@ def ordered_scan(
         summary_aggs.append(
             F.max(F.when(F.col(c).isNotNull(), F.struct(*order_fields, F.col(c).alias("v")))).alias(f"_scan_bl_{out}")
         )
+    for out, c in prefix_sum.items():
+        summary_aggs.append(F.sum(c).alias(f"_scan_bs_{out}"))
     summary = d.groupBy(*keys, _B).agg(*summary_aggs)
     wb = Window.partitionBy(*keys).orderBy(_B)
     wb_before = wb.rowsBetween(Window.unboundedPreceding, -1)
@@ -96,6 +104,8 @@ def ordered_scan(
         carry_cols.append(F.max(f"_scan_bm_{out}").over(wb_before).alias(f"_scan_carry_pm_{out}"))
     for out in last_value:
         carry_cols.append(F.max(f"_scan_bl_{out}").over(wb_before).alias(f"_scan_carry_lv_{out}"))
+    for out in prefix_sum:
+        carry_cols.append(F.sum(f"_scan_bs_{out}").over(wb_before).alias(f"_scan_carry_ps_{out}"))
     carry = summary.select(*keys, _B, *carry_cols)
 
     j = d.join(carry, on=[*keys, _B], how="left")
@@ -107,6 +117,8 @@ def ordered_scan(
         outs.append(F.greatest(F.col(f"_scan_pm_{out}"), F.col(f"_scan_carry_pm_{out}")).alias(out))
     for out in last_value:
         outs.append(F.greatest(F.col(f"_scan_lv_{out}"), F.col(f"_scan_carry_lv_{out}"))["v"].alias(out))
+    for out in prefix_sum:
+        outs.append((F.col(f"_scan_ps_{out}") + F.coalesce(F.col(f"_scan_carry_ps_{out}"), F.lit(0))).alias(out))
     return j.select(*df.columns, *outs)
 
 

@@ -15,12 +15,13 @@ from feedlake.functions.json import iso_utc_timestamp, kind_of_variant, string_m
 from feedlake.functions.text import code_points, utf8_length
 from feedlake.functions.time import millis_between, seconds_between, utc_floor
 from feedlake.operators import messages as msg
-from feedlake.operators.ordered import ordered_scan, time_bucket, value_gaps
+from feedlake.operators.ordered import integer_bucket, ordered_scan, time_bucket, value_gaps
 from feedlake.operators.records import encode_records
 from feedlake.schemas import FEED_TOPIC, FRAMES
 from feedlake.session import scratch_dir
 from feedlake.sources.tables import read_table
 from feedlake.sources.topics import TopicStore, read_topic, write_rejects, write_topic
+from feedlake.streaming.consumer import consume_available
 
 FRAME_COLUMNS = [f.name for f in FRAMES.fields]
 
@@ -265,3 +266,106 @@ def capture_seq_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("after_received_at").alias("gap_start"),
         F.col("before_received_at").alias("gap_end"),
     )
+
+
+def unique_market_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (product_id, sequence) market message, merged over connections and repeats.
+
+    The text and type come from the earliest received copy (ties: smallest
+    conn_id, then seq).  Merged per connection first and then per message,
+    so both steps are partial aggregations.
+    """
+    m = msg.market_messages(frames_table(spark, data_dir)).select(
+        "product_id", "sequence", "conn_id", "seq", "received_at", "key", "frame"
+    )
+    order = F.struct("received_at", "conn_id", "seq")
+    per_conn = m.groupBy("product_id", "sequence", "conn_id").agg(
+        F.min_by(F.struct(F.col("key").alias("msg_type"), "frame", "received_at"), order).alias("v"),
+        F.min(order).alias("o"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    per_msg = per_conn.groupBy("product_id", "sequence").agg(
+        F.min_by("v", "o").alias("v"),
+        F.count(F.lit(1)).alias("connections"),
+        F.sum("n").alias("copies"),
+    )
+    return per_msg.select(
+        "product_id", "sequence", F.col("v.msg_type").alias("msg_type"),
+        F.col("v.received_at").alias("first_received_at"), "connections", "copies", F.col("v.frame").alias("frame"),
+    )
+
+
+def product_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in each product's feed sequence numbers as seen by each connection.
+
+    Only (connection, product) pairs carrying both ticker and l2update
+    messages count, since the venue numbers both channels together.
+    """
+    m = msg.market_messages(frames_table(spark, data_dir)).select("conn_id", "product_id", "sequence", "key")
+    both = m.groupBy("conn_id", "product_id").agg(
+        F.max((F.col("key") == "ticker").cast("int")).alias("t"), F.max((F.col("key") == "l2update").cast("int")).alias("u")
+    ).filter((F.col("t") == 1) & (F.col("u") == 1))
+    vals = m.select("conn_id", "product_id", "sequence").distinct().join(both.select("conn_id", "product_id"), ["conn_id", "product_id"], "left_semi")
+    g = value_gaps(vals, ["conn_id", "product_id"], "sequence")
+    return g.select(
+        "conn_id", "product_id", F.col("after").alias("after_sequence"), F.col("before").alias("before_sequence"), "missing"
+    )
+
+
+def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market messages received after a message of the same product with a higher sequence."""
+    m = msg.distinct_captures(
+        msg.market_messages(frames_table(spark, data_dir)).select("conn_id", "seq", "product_id", "sequence", "received_at")
+    )
+    s = ordered_scan(
+        m, ["conn_id", "product_id"], ["seq"], integer_bucket("seq"),
+        prefix_max={"max_prior_sequence": ("sequence", False)},
+    )
+    late = s.filter(F.col("sequence") < F.col("max_prior_sequence"))
+    return late.select("conn_id", "seq", "product_id", "sequence", "max_prior_sequence", "received_at")
+
+
+def feed_topic_roundtrip(
+    spark: SparkSession, data_dir: str, topic: str = "mkt.feed", work_dir: str | None = None
+) -> DataFrame:
+    """Ingest every frame into a fresh topic, then read it back as a new consumer group.
+
+    Every record is valid by construction, so the result is one row per
+    accepted frame: key and value as text, plus the capture position.
+    """
+    base = work_dir or scratch_dir(spark, "roundtrip")
+    store = TopicStore.parquet(f"{base}/topics")
+    ingest_frames(frames_table(spark, data_dir), store, topic, f"{base}/rejects")
+    out = consume_available(spark, store, [topic], "roundtrip-check", f"{base}/consumed", f"{base}/groups")
+    return out.select("key", "value", "conn_id", "seq")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the jobs whose result plain SQL over the stored columns can state.
+DEDUPE_CAPTURED_FRAMES = """
+SELECT conn_id, seq, any_value(received_at) AS received_at, any_value(frame) AS frame
+FROM frames GROUP BY conn_id, seq
+"""
+
+CAPTURE_SEQ_GAPS = """
+WITH d AS (SELECT conn_id, seq, min(received_at) AS received_at FROM frames GROUP BY conn_id, seq),
+n AS (SELECT conn_id, seq, received_at,
+             lag(seq) OVER (PARTITION BY conn_id ORDER BY seq) AS prev_seq,
+             lag(received_at) OVER (PARTITION BY conn_id ORDER BY seq) AS prev_at
+      FROM d)
+SELECT conn_id, prev_seq AS after_seq, seq AS before_seq, seq - prev_seq - 1 AS missing,
+       prev_at AS gap_start, received_at AS gap_end
+FROM n WHERE seq - prev_seq > 1
+"""
+
+CONNECTION_ACTIVITY_SESSIONS = """
+WITH d AS (SELECT conn_id, seq, min(received_at) AS received_at FROM frames GROUP BY conn_id, seq),
+m AS (SELECT *, CASE WHEN lag(received_at) OVER w IS NULL
+                       OR received_at - lag(received_at) OVER w >= INTERVAL 30 SECOND THEN 1 ELSE 0 END AS start
+      FROM d WINDOW w AS (PARTITION BY conn_id ORDER BY received_at, seq)),
+s AS (SELECT *, sum(start) OVER (PARTITION BY conn_id ORDER BY received_at, seq
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM m)
+SELECT conn_id, min(received_at) AS session_start, max(received_at) + INTERVAL 30 SECOND AS session_end,
+       count(*) AS frames
+FROM s GROUP BY conn_id, session_no
+"""
