@@ -17,7 +17,7 @@ repeated member keeps its last value instead of failing the parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space allowed around a JSON value by RFC 8259.
@@ -31,17 +31,49 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_json(text: Column | str) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON value, else NULL."""
+def _tag(text: Column) -> Column:
+    return F.xxhash64(text)
+
+
+def wrapped_json(text: Column | str) -> Column:
+    """VARIANT of ``[text,<tag>]``; input to ``unwrap_strict``."""
+    text = _col(text)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _tag(text).cast("string"), F.lit("]")))
+
+
+def unwrap_strict(wrapped: Column, text: Column | str) -> Column:
+    """The value of ``text`` from its ``wrapped_json`` parse when the text is exactly one JSON value."""
     text = _col(text)
-    tag = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), tag.cast("string"), F.lit("]")))
-    exact = (F.try_variant_get(wrapped, "$[1]", "bigint") == tag) & F.try_variant_get(
+    exact = (F.try_variant_get(wrapped, "$[1]", "bigint") == _tag(text)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
     return F.when(exact, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def strict_json(text: Column | str) -> Column:
+    """VARIANT of ``text`` when it is exactly one JSON value, else NULL.
+
+    The parse appears several times in this expression; inside one
+    projection Spark evaluates it once (subexpression elimination).  Use
+    ``with_strict_json`` where the result feeds filters or generators.
+    """
+    return unwrap_strict(wrapped_json(text), text)
+
+
+def with_strict_json(df: DataFrame, text: str, out: str = "payload") -> DataFrame:
+    """Add column ``out``: the strict parse of column ``text``, parsed exactly once per row.
+
+    The parse and the unwrapped value are each produced by a generator
+    (``explode`` of a one-element array).  Filters on derived columns cannot
+    be pushed below a generator, so neither predicate pushdown nor column
+    pruning can copy the parse, and later references to ``out`` read a
+    column instead of re-extracting the value.
+    """
+    cols = [F.col(c) for c in df.columns]
+    tmp = df.select(*cols, F.explode(F.array(wrapped_json(F.col(text)))).alias("_wrapped"))
+    return tmp.select(*cols, F.explode(F.array(unwrap_strict(F.col("_wrapped"), F.col(text)))).alias(out))
+
+
 def leading_char(text: Column | str) -> Column:
     """First character after leading JSON white space.
 

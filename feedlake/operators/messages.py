@@ -9,10 +9,9 @@ string.  Everything else gets the first reason that applies:
 * ``missing_key``: no member named exactly ``type``
 * ``invalid_key``: ``type`` is not a string (null, number, object, ...)
 
-The parsed value is produced by a generator (``explode`` of a one-element
-array).  Filters on the derived columns cannot be pushed below a generator,
-so the JSON text is parsed once per row even when the plan filters on
-``reason`` and projects ``payload`` afterwards.
+The parsed value comes from ``with_strict_json``, which parses each text
+once even when the plan filters on ``reason`` and projects ``payload``
+afterwards.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ from feedlake.functions.json import (
     integer_member,
     kind_of_text,
     member,
-    strict_json,
     string_member,
+    with_strict_json,
 )
 
 REASONS = ("malformed_json", "not_object", "missing_key", "invalid_key")
@@ -48,7 +47,7 @@ def decode_frames(frames: DataFrame, text: str = "frame") -> DataFrame:
     Any JSON kind decodes, so arrays and strings pass here; rows are never
     dropped or duplicated.
     """
-    parsed = frames.select("*", F.explode(F.array(strict_json(F.col(text)))).alias("payload"))
+    parsed = with_strict_json(frames, text, "payload")
     return parsed.withColumn("kind", kind_of_text(F.col(text), F.col("payload"))).withColumn(
         "reason", F.when(F.col("payload").isNull(), F.lit("malformed_json"))
     )

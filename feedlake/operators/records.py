@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.json import strict_json
+from feedlake.functions.json import strict_json, with_strict_json
 from feedlake.functions.text import utf8_bytes, utf8_text
 
 POSITION_COLUMNS = ("partition", "offset", "timestamp", "conn_id", "seq", "received_at")
@@ -44,7 +44,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     key_text = utf8_text(F.col("key"))
     value_text = utf8_text(F.col("value"))
     out = records.withColumn("key_text", key_text).withColumn("value_text", value_text)
-    out = out.select("*", F.explode(F.array(strict_json(F.col("value_text")))).alias("payload"))
+    out = with_strict_json(out, "value_text", "payload")
     reason = (
         F.when(F.col("key").isNull(), F.lit("missing_key"))
         .when(F.col("key_text").isNull(), F.lit("invalid_key"))

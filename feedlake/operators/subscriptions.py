@@ -24,6 +24,7 @@ from feedlake.functions.json import (
     strict_json,
     string_array,
     string_member,
+    with_strict_json,
 )
 from feedlake.operators.joins import broadcast_if_small
 from feedlake.operators.messages import channel_of, product_of
@@ -33,7 +34,7 @@ REDACTED = "[redacted]"
 
 def parse_requests(requests: DataFrame, text: str = "request") -> DataFrame:
     """Add ``req``: the request as a VARIANT when it is exactly one JSON object, else NULL."""
-    parsed = requests.select("*", F.explode(F.array(strict_json(F.col(text)))).alias("_req"))
+    parsed = with_strict_json(requests, text, "_req")
     return parsed.withColumn(
         "req", F.when(kind_of_text(F.col(text), F.col("_req")) == "object", F.col("_req"))
     ).drop("_req")

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.json import as_double, as_integer, kind_of_variant, kind_of_text, member, string_member, strict_json
+from feedlake.functions.json import (
+    as_double,
+    as_integer,
+    kind_of_text,
+    kind_of_variant,
+    member,
+    string_member,
+    with_strict_json,
+)
 from feedlake.functions.time import utc_floor
 from feedlake.sources.tables import read_table
 
 
 def index_events(frames: DataFrame) -> DataFrame:
     """One row per object element of each frame that is exactly one JSON array."""
-    parsed = frames.select("*", F.explode(F.array(strict_json(F.col("frame")))).alias("payload"))
+    parsed = with_strict_json(frames, "frame", "payload")
     arrays = parsed.filter(kind_of_text(F.col("frame"), F.col("payload")) == "array")
     el = arrays.select(
         "conn_id", "seq", "received_at",
