@@ -5,17 +5,20 @@ A ``snapshot`` replaces a connection's book for a product; each later
 it lists, and size 0 removes a level.  Prices and sizes are decimal text
 compared by value.
 
-The final book needs no sequential replay: a level's size is the last
-change to it after the latest snapshot, so it is one aggregation per
-(connection, product, side, price).  Which updates a book applies is a
-running maximum of sequences, computed by the bucketed ordered scan.  Only
-the quote after every update (best bid and ask) needs the book state in
+Messages are first flattened into narrow rows: one header per message
+and one row per valid level or change, with prices and sizes as exact
+integers in units of 1e-8.  The final book then needs no sequential
+replay: a level's size is its last change after the latest snapshot, one
+aggregation per (connection, product, side, price).  Which updates a book
+applies is a running maximum of sequences, computed by the bucketed
+ordered scan.  Only the quote after every update needs the book state in
 order; that replay runs per (connection, product, snapshot) group in
 ``applyInPandas``.
 """
 
 from __future__ import annotations
 
+import heapq
 import sys
 
 import pandas as pd
@@ -26,126 +29,166 @@ from pyspark.sql import functions as F
 from feedlake.functions.json import as_string, member, plain_decimal
 from feedlake.operators import messages as msg
 from feedlake.operators.ordered import integer_bucket, ordered_scan
+from feedlake.session import materialize
 
 DECIMAL = "decimal(24,8)"
+UNITS = 100_000_000  # prices and sizes are carried as integers of 1e-8
 
 # The replay function is shipped to Python workers by value, so executors do
 # not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-
-def book_messages(frames: DataFrame) -> DataFrame:
-    """Distinct (conn_id, seq) snapshot and l2update messages with string product and integer sequence."""
-    m = msg.market_messages(frames, types=("snapshot", "l2update"))
-    m = m.select("conn_id", "seq", "key", "product_id", "sequence", "payload")
-    return msg.distinct_captures(m)
+LEVEL = "struct<side:string,price:bigint,size:bigint>"
 
 
-def _entry(e: Column, i: int) -> Column:
-    return plain_decimal(as_string(F.try_variant_get(e, f"$[{i}]", "variant")), 24, 8, None)
+def _units(e: Column, i: int) -> Column:
+    d = plain_decimal(as_string(F.try_variant_get(e, f"$[{i}]", "variant")), 24, 8, None)
+    return (d * F.lit(UNITS)).cast("long")
 
 
-def snapshot_levels(snaps: DataFrame) -> DataFrame:
-    """Levels of snapshot messages: conn_id, product_id, seq, side, price, size."""
+def _snapshot_levels(payload: Column) -> Column:
     def side(name: str, label: str) -> Column:
-        entries = F.try_variant_get(member(F.col("payload"), name), "$", "array<variant>")
-        return F.transform(
-            F.coalesce(entries, F.array().cast("array<variant>")),
-            lambda e: F.struct(F.lit(label).alias("side"), _entry(e, 0).alias("price"), _entry(e, 1).alias("size")),
-        )
-
-    lv = snaps.select("conn_id", "product_id", "seq", F.explode(F.concat(side("bids", "buy"), side("asks", "sell"))).alias("l"))
-    lv = lv.select("conn_id", "product_id", "seq", "l.side", "l.price", "l.size")
-    return lv.filter(F.col("price").isNotNull() & F.col("size").isNotNull())
-
-
-def update_changes(updates: DataFrame) -> DataFrame:
-    """Valid [side, price, size] changes of l2update messages, with their position in the message."""
-    entries = F.try_variant_get(member(F.col("payload"), "changes"), "$", "array<variant>")
-    ch = updates.select(
-        "conn_id", "product_id", "seq", "sequence", F.posexplode(entries).alias("idx", "e")
+        entries = F.coalesce(F.try_variant_get(member(payload, name), "$", "array<variant>"), F.array().cast("array<variant>"))
+        return F.transform(entries, lambda e: F.struct(F.lit(label).alias("side"), _units(e, 0).alias("price"), _units(e, 1).alias("size")))
+
+    return F.concat(side("bids", "buy"), side("asks", "sell"))
+
+
+def _update_changes(payload: Column) -> Column:
+    entries = F.coalesce(F.try_variant_get(member(payload, "changes"), "$", "array<variant>"), F.array().cast("array<variant>"))
+
+    def change(e: Column) -> Column:
+        side = as_string(F.try_variant_get(e, "$[0]", "variant"))
+        ok = side.isin("buy", "sell") & F.try_variant_get(e, "$[3]", "variant").isNull()
+        return F.struct(F.when(ok, side).alias("side"), _units(e, 1).alias("price"), _units(e, 2).alias("size"))
+
+    return F.transform(entries, change)
+
+
+def book_rows(frames: DataFrame) -> DataFrame:
+    """Distinct narrow rows of snapshot and l2update messages, materialised once.
+
+    Columns: conn_id, product_id, seq, sequence, is_snapshot, idx, side,
+    price, size.  ``idx`` 0 is the message header (no level); valid levels
+    or changes follow from 1 in message order.
+    """
+    m = msg.market_messages(frames, types=("snapshot", "l2update"))
+    is_snap = F.col("key") == "snapshot"
+    entries = F.when(is_snap, _snapshot_levels(F.col("payload"))).otherwise(_update_changes(F.col("payload")))
+    header = F.array(F.lit(None).cast(LEVEL))
+    rows = m.select(
+        "conn_id", "product_id", "seq", "sequence", is_snap.alias("is_snapshot"),
+        F.posexplode(F.concat(header, entries)).alias("idx", "l"),
     )
-    ch = ch.select(
-        "conn_id", "product_id", "seq", "sequence", "idx",
-        as_string(F.try_variant_get(F.col("e"), "$[0]", "variant")).alias("side"),
-        _entry(F.col("e"), 1).alias("price"),
-        _entry(F.col("e"), 2).alias("size"),
-        F.try_variant_get(F.col("e"), "$[3]", "variant").isNull().alias("three"),
+    rows = rows.select(
+        "conn_id", "product_id", "seq", "sequence", "is_snapshot", F.col("idx").cast("int").alias("idx"),
+        F.col("l.side").alias("side"), F.col("l.price").alias("price"), F.col("l.size").alias("size"),
     )
-    return ch.filter(
-        F.col("side").isin("buy", "sell") & F.col("price").isNotNull() & F.col("size").isNotNull() & F.col("three")
-    ).drop("three")
+    valid = (F.col("idx") == 0) | (F.col("side").isNotNull() & F.col("price").isNotNull() & F.col("size").isNotNull())
+    return materialize(rows.filter(valid).distinct(), "book-rows")
+
+
+def _to_decimal(c: str) -> Column:
+    return (F.col(c).cast("decimal(20,0)") / F.lit(UNITS).cast("decimal(9,0)")).cast(DECIMAL).alias(c)
 
 
 def final_books(frames: DataFrame) -> DataFrame:
     """Each (conn_id, product_id) book after its latest snapshot and the newer updates after it."""
-    m = book_messages(frames)
-    snaps = m.filter(F.col("key") == "snapshot")
-    latest = snaps.groupBy("conn_id", "product_id").agg(
-        F.max_by(F.struct(F.col("seq").alias("snap_seq"), F.col("sequence").alias("snap_sequence")), "seq").alias("s")
-    ).select("conn_id", "product_id", "s.snap_seq", "s.snap_sequence")
-    ups = m.filter(F.col("key") == "l2update").join(latest, ["conn_id", "product_id"])
-    ups = ups.filter((F.col("seq") > F.col("snap_seq")) & (F.col("sequence") > F.col("snap_sequence")))
-    book_seq = ups.groupBy("conn_id", "product_id").agg(F.max_by("sequence", "seq").alias("last_sequence"))
-    base = snapshot_levels(snaps.join(latest.withColumnRenamed("snap_seq", "seq"), ["conn_id", "product_id", "seq"], "left_semi"))
-    base = base.select("conn_id", "product_id", "side", "price", "size", F.struct(F.col("seq"), F.lit(-1).alias("idx")).alias("o"))
-    changes = update_changes(ups).select(
-        "conn_id", "product_id", "side", "price", "size", F.struct(F.col("seq"), F.col("idx").cast("int").alias("idx")).alias("o")
+    rows = book_rows(frames)
+    headers = rows.filter(F.col("idx") == 0).select("conn_id", "product_id", "seq", "sequence", "is_snapshot")
+    latest = headers.filter("is_snapshot").groupBy("conn_id", "product_id").agg(
+        F.max("seq").alias("snap_seq"), F.max_by("sequence", "seq").alias("snap_sequence")
+    )
+    applied = headers.filter(~F.col("is_snapshot")).join(latest, ["conn_id", "product_id"]).filter(
+        (F.col("seq") > F.col("snap_seq")) & (F.col("sequence") > F.col("snap_sequence"))
+    )
+    book_seq = applied.groupBy("conn_id", "product_id").agg(F.max_by("sequence", "seq").alias("last_sequence"))
+    snap_levels = rows.filter((F.col("idx") > 0) & F.col("is_snapshot")).join(
+        latest.select("conn_id", "product_id", F.col("snap_seq").alias("seq")), ["conn_id", "product_id", "seq"], "left_semi"
     )
-    levels = base.unionByName(changes).groupBy("conn_id", "product_id", "side", "price").agg(
-        F.max_by("size", "o").alias("size")
+    changes = rows.filter((F.col("idx") > 0) & ~F.col("is_snapshot")).join(
+        applied.select("conn_id", "product_id", "seq"), ["conn_id", "product_id", "seq"], "left_semi"
     )
-    levels = levels.filter(F.col("size") != 0)
+    order = F.col("seq").cast("decimal(38,0)") * F.lit(10**9) + F.col("idx")
+    levels = snap_levels.unionByName(changes).groupBy("conn_id", "product_id", "side", "price").agg(
+        F.max_by("size", order).alias("size")
+    ).filter(F.col("size") != 0)
     seqs = latest.join(book_seq, ["conn_id", "product_id"], "left").select(
         "conn_id", "product_id", F.coalesce("last_sequence", "snap_sequence").alias("book_sequence")
     )
     return levels.join(seqs, ["conn_id", "product_id"]).select(
-        "conn_id", "product_id", "side", F.col("price").cast(DECIMAL).alias("price"),
-        F.col("size").cast(DECIMAL).alias("size"), "book_sequence",
+        "conn_id", "product_id", "side", _to_decimal("price"), _to_decimal("size"), "book_sequence"
     )
 
 
 QUOTE_SCHEMA = (
-    "conn_id long, seq long, product_id string, sequence long, best_bid decimal(24,8), "
-    "best_bid_size decimal(24,8), best_ask decimal(24,8), best_ask_size decimal(24,8)"
+    "conn_id long, seq long, product_id string, sequence long, best_bid long, "
+    "best_bid_size long, best_ask long, best_ask_size long"
 )
+QUOTE_COLUMNS = ["conn_id", "seq", "product_id", "sequence", "best_bid", "best_bid_size", "best_ask", "best_ask_size"]
 
 
 def _replay_quotes(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one (connection, product, snapshot) book; one quote row per applied update."""
+    """Replay one (connection, product, snapshot) book; one quote per applied update.
+
+    Rows are the snapshot's levels and the applied updates' changes, each
+    message led by its header (idx 0).  Best prices come from heaps with
+    lazy deletion, so each quote costs O(log levels).
+    """
     pdf = pdf.sort_values(["seq", "idx"], kind="stable")
+    seqs = pdf["seq"].to_numpy()
+    idxs = pdf["idx"].to_numpy()
+    snaps = pdf["is_snapshot"].to_numpy()
+    seqnos = pdf["sequence"].to_numpy()
+    sides = pdf["side"].to_numpy()
+    prices = pdf["price"].to_numpy(dtype="int64", na_value=0)
+    sizes = pdf["size"].to_numpy(dtype="int64", na_value=0)
+    conn = int(pdf["conn_id"].iloc[0])
+    product = pdf["product_id"].iloc[0]
     bids: dict = {}
     asks: dict = {}
+    bid_heap: list = []
+    ask_heap: list = []
     out = []
-    current = None
-    for seq, grp in pdf.groupby("seq", sort=True):
-        first = grp.iloc[0]
-        if first["is_snapshot"]:
-            bids, asks = {}, {}
-            for r in grp.itertuples(index=False):
-                if r.side is None:
-                    continue
-                book = bids if r.side == "buy" else asks
-                if r.size != 0:
-                    book[r.price] = r.size
-                else:
-                    book.pop(r.price, None)
+
+    def quote(seq, sequence):
+        while bid_heap and -bid_heap[0] not in bids:
+            heapq.heappop(bid_heap)
+        while ask_heap and ask_heap[0] not in asks:
+            heapq.heappop(ask_heap)
+        bb = -bid_heap[0] if bid_heap else None
+        ba = ask_heap[0] if ask_heap else None
+        out.append((conn, seq, product, sequence, bb, bids.get(bb), ba, asks.get(ba)))
+
+    pending = None
+    for i in range(len(pdf)):
+        if idxs[i] == 0:
+            if pending is not None:
+                quote(*pending)
+                pending = None
+            if snaps[i]:
+                bids, asks, bid_heap, ask_heap = {}, {}, [], []
+            else:
+                pending = (int(seqs[i]), int(seqnos[i]))
             continue
-        for r in grp.itertuples(index=False):
-            if r.side is None:
-                continue
-            book = bids if r.side == "buy" else asks
-            if r.size == 0:
-                book.pop(r.price, None)
+        price, size = int(prices[i]), int(sizes[i])
+        if sides[i] == "buy":
+            if size == 0:
+                bids.pop(price, None)
+            else:
+                if price not in bids:
+                    heapq.heappush(bid_heap, -price)
+                bids[price] = size
+        else:
+            if size == 0:
+                asks.pop(price, None)
             else:
-                book[r.price] = r.size
-        bb = max(bids) if bids else None
-        ba = min(asks) if asks else None
-        out.append(
-            (first["conn_id"], seq, first["product_id"], first["sequence"], bb, bids.get(bb) if bb is not None else None,
-             ba, asks.get(ba) if ba is not None else None)
-        )
-    return pd.DataFrame(out, columns=["conn_id", "seq", "product_id", "sequence", "best_bid", "best_bid_size", "best_ask", "best_ask_size"])
+                if price not in asks:
+                    heapq.heappush(ask_heap, price)
+                asks[price] = size
+    if pending is not None:
+        quote(*pending)
+    return pd.DataFrame(out, columns=QUOTE_COLUMNS)
 
 
 def quote_series(frames: DataFrame) -> DataFrame:
@@ -153,34 +196,23 @@ def quote_series(frames: DataFrame) -> DataFrame:
 
     An update is applied when it follows a snapshot (by seq) and its
     sequence exceeds every sequence since that snapshot, the snapshot's
-    included; the bucketed scan finds these without a sequential pass.
+    included; the bucketed scans find these without a sequential pass.
     """
-    m = book_messages(frames).withColumn("is_snapshot", F.col("key") == "snapshot")
+    rows = book_rows(frames)
     keys = ["conn_id", "product_id"]
+    headers = rows.filter(F.col("idx") == 0).select("conn_id", "product_id", "seq", "sequence", "is_snapshot")
     with_epoch = ordered_scan(
-        m.withColumn("snap_at", F.when(F.col("is_snapshot"), F.col("seq"))),
-        keys, ["seq"], integer_bucket("seq"), last_value={"epoch": ("snap_at", True)},
+        headers.withColumn("snap_at", F.when(F.col("is_snapshot"), F.col("seq"))),
+        keys, ["seq"], integer_bucket("seq"), last_value={"epoch": ("snap_at", True)}, materialize_input=False,
     ).filter(F.col("epoch").isNotNull())
     scanned = ordered_scan(
         with_epoch, keys + ["epoch"], ["seq"], integer_bucket("seq"),
         prefix_max={"book_sequence": ("sequence", False)},
     )
-    applied_updates = scanned.filter(~F.col("is_snapshot") & (F.col("sequence") > F.col("book_sequence")))
-    snaps = scanned.filter(F.col("is_snapshot"))
-    snap_rows = snapshot_levels(snaps).join(
-        snaps.select("conn_id", "product_id", "seq", "sequence", "epoch"), ["conn_id", "product_id", "seq"]
-    ).select("conn_id", "product_id", "epoch", "seq", "sequence", F.lit(True).alias("is_snapshot"),
-             F.lit(-1).alias("idx"), "side", "price", "size")
-    change_rows = update_changes(applied_updates.select("conn_id", "product_id", "seq", "sequence", "payload"))
-    change_rows = change_rows.join(applied_updates.select("conn_id", "product_id", "seq", "epoch"), ["conn_id", "product_id", "seq"])
-    # An applied update whose entries are all malformed still yields a quote.
-    empty = applied_updates.select(
-        "conn_id", "product_id", "epoch", "seq", "sequence", F.lit(False).alias("is_snapshot"),
-        F.lit(10**9).alias("idx"), F.lit(None).cast("string").alias("side"),
-        F.lit(None).cast(DECIMAL).alias("price"), F.lit(None).cast(DECIMAL).alias("size"),
+    kept = scanned.filter(F.col("is_snapshot") | (F.col("sequence") > F.col("book_sequence")))
+    replay = rows.join(kept.select("conn_id", "product_id", "seq", "epoch"), ["conn_id", "product_id", "seq"])
+    quotes = replay.groupBy("conn_id", "product_id", "epoch").applyInPandas(_replay_quotes, QUOTE_SCHEMA)
+    return quotes.select(
+        "conn_id", "seq", "product_id", "sequence", _to_decimal("best_bid"), _to_decimal("best_bid_size"),
+        _to_decimal("best_ask"), _to_decimal("best_ask_size"),
     )
-    rows = snap_rows.unionByName(
-        change_rows.select("conn_id", "product_id", "epoch", "seq", "sequence", F.lit(False).alias("is_snapshot"),
-                           F.col("idx").cast("int").alias("idx"), "side", "price", "size")
-    ).unionByName(empty)
-    return rows.groupBy("conn_id", "product_id", "epoch").applyInPandas(_replay_quotes, QUOTE_SCHEMA)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from feedlake.functions.json import (
     as_integer,
@@ -48,9 +49,10 @@ def decode_frames(frames: DataFrame, text: str = "frame") -> DataFrame:
     dropped or duplicated.
     """
     parsed = with_strict_json(frames, text, "payload")
-    return parsed.withColumn("kind", kind_of_text(F.col(text), F.col("payload"))).withColumn(
-        "reason", F.when(F.col("payload").isNull(), F.lit("malformed_json"))
-    )
+    cols = [F.col(c) for c in parsed.columns]
+    kind = F.explode(F.array(kind_of_text(F.col(text), F.col("payload")))).alias("kind")
+    parsed = parsed.select(*cols, kind)
+    return parsed.withColumn("reason", F.when(F.col("payload").isNull(), F.lit("malformed_json")))
 
 
 def key_by_field(messages: DataFrame, field: str = "type", key: str = "key") -> DataFrame:
@@ -67,9 +69,13 @@ def key_by_field(messages: DataFrame, field: str = "type", key: str = "key") ->
         F.when(m.isNull(), F.lit("missing_key")),
         F.when(F.schema_of_variant(m) != "STRING", F.lit("invalid_key")),
     )
-    return messages.withColumn("reason", reason).withColumn(
-        key, F.when(F.col("reason").isNull(), F.try_variant_get(m, "$", "string"))
-    )
+    value = F.when(reason.isNull(), F.try_variant_get(m, "$", "string"))
+    # Materialised by a generator, so later filters on reason or key read
+    # columns instead of repeating the whole rule.
+    outcome = F.explode(F.array(F.struct(reason.alias("reason"), value.alias("key")))).alias("_outcome")
+    kept = [F.col(c) for c in messages.columns if c not in ("reason", key)]
+    out = messages.select(*kept, outcome)
+    return out.select(*kept, F.col("_outcome.reason").alias("reason"), F.col("_outcome.key").alias(key))
 
 
 def classify_frames(frames: DataFrame, field: str = "type") -> DataFrame:
@@ -118,12 +124,29 @@ def market_messages(frames: DataFrame, types=("ticker", "l2update")) -> DataFram
     return acc.filter(F.col("product_id").isNotNull() & F.col("sequence").isNotNull())
 
 
+def _groupable(dt) -> bool:
+    if isinstance(dt, (VariantType, MapType)):
+        return False
+    if isinstance(dt, StructType):
+        return all(_groupable(f.dataType) for f in dt.fields)
+    if isinstance(dt, ArrayType):
+        return _groupable(dt.elementType)
+    return True
+
+
 def distinct_captures(df: DataFrame) -> DataFrame:
     """One row per (conn_id, seq): rows sharing both are copies of one captured frame.
 
-    Callers narrow ``df`` to the columns they need first, so the shuffle
-    moves small rows rather than whole frame texts.
+    Copies are identical in every column, and so is anything derived from
+    them, so a plain ``distinct`` gives one row per (conn_id, seq).  It plans
+    as a hash aggregate with no buffers, where keeping the other columns by
+    ``first`` would force a sort-based aggregate for string columns.  Rows
+    holding VARIANT values cannot be grouped and fall back to that.
+    Callers narrow ``df`` first, so the shuffle moves small rows rather than
+    whole frame texts.
     """
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.distinct()
     return df.dropDuplicates(["conn_id", "seq"])
 
 

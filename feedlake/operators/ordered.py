@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.session import materialize
+
 _B = "_scan_bucket"
 
 
@@ -44,6 +46,7 @@ def ordered_scan(
     prefix_max: dict[str, tuple[str, bool]] | None = None,
     last_value: dict[str, tuple[str, bool]] | None = None,
     prefix_sum: dict[str, str] | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add scan results to each row of ``df``, ordered by ``order`` within ``keys``.
 
@@ -57,12 +60,17 @@ def ordered_scan(
       the row itself.
 
     ``order`` must not tie within a key, ``keys`` must not be NULL, and
-    ``bucket`` must not decrease along ``order``.
+    ``bucket`` must not decrease along ``order``.  The input is read by
+    two branches (rows and bucket summary), so by default it is
+    materialised once first; pass ``materialize_input=False`` when it is
+    already a stored table.
     """
     prev = prev or []
     prefix_max = prefix_max or {}
     last_value = last_value or {}
     prefix_sum = prefix_sum or {}
+    if materialize_input:
+        df = materialize(df, "scan")
     order_cols = [F.col(c) for c in order]
     order_fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)]
     d = df.withColumn(_B, bucket)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.ordered import ordered_scan
+from feedlake.session import materialize
 
 
 def exact_percentiles(
@@ -22,9 +23,10 @@ def exact_percentiles(
     ``bucket_width`` is the span of values scanned together; a bucket
     holds at most as many rows as distinct values fit in it.
     """
-    vc = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    vc = materialize(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")), "value-counts")
     scanned = ordered_scan(
-        vc, keys, [value], F.floor(F.col(value) / F.lit(bucket_width)), prefix_sum={"_cum": "_c"}
+        vc, keys, [value], F.floor(F.col(value) / F.lit(bucket_width)), prefix_sum={"_cum": "_c"},
+        materialize_input=False,
     )
     totals = vc.groupBy(*keys).agg(F.sum("_c").alias("_n"))
     j = scanned.join(totals, keys)

@@ -18,7 +18,7 @@ from feedlake.operators import messages as msg
 from feedlake.operators.ordered import integer_bucket, ordered_scan, time_bucket, value_gaps
 from feedlake.operators.records import encode_records
 from feedlake.schemas import FEED_TOPIC, FRAMES
-from feedlake.session import scratch_dir
+from feedlake.session import materialize, scratch_dir
 from feedlake.sources.tables import read_table
 from feedlake.sources.topics import TopicStore, read_topic, write_rejects, write_topic
 from feedlake.streaming.consumer import consume_available
@@ -150,8 +150,10 @@ def json_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode_outer(F.try_variant_get(F.col("payload"), "$", "map<string,variant>")).alias("field", "value"),
     )
     members = members.select("conn_id", "seq", "msg_type", "field", kind_of_variant(F.col("value")).alias("kind"))
-    members = members.dropDuplicates(["conn_id", "seq", "field"])
-    totals = members.dropDuplicates(["conn_id", "seq"]).groupBy("msg_type").agg(F.count(F.lit(1)).alias("messages"))
+    members = materialize(members.distinct(), "members")
+    totals = members.select("conn_id", "seq", "msg_type").distinct().groupBy("msg_type").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
     per = (
         members.filter(F.col("field").isNotNull())
         .groupBy("msg_type", "field")
@@ -302,6 +304,7 @@ def product_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     messages count, since the venue numbers both channels together.
     """
     m = msg.market_messages(frames_table(spark, data_dir)).select("conn_id", "product_id", "sequence", "key")
+    m = materialize(m.distinct(), "sequences")
     both = m.groupBy("conn_id", "product_id").agg(
         F.max((F.col("key") == "ticker").cast("int")).alias("t"), F.max((F.col("key") == "l2update").cast("int")).alias("u")
     ).filter((F.col("t") == 1) & (F.col("u") == 1))

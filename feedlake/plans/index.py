@@ -52,7 +52,7 @@ def index_minute_bars(spark: SparkSession, data_dir: str, vendor: str = "quill")
     ev = index_feed_events(spark, data_dir, vendor)
     ev = ev.filter(
         (F.col("ev") == "V") & F.col("sym").isNotNull() & F.col("val").isNotNull() & F.col("event_time").isNotNull()
-    ).dropDuplicates(["conn_id", "seq", "pos"])
+    ).distinct()
     order = F.struct("event_time", "conn_id", "seq", "pos")
     return ev.groupBy("sym", utc_floor(F.col("event_time"), "minute").alias("minute")).agg(
         F.min_by("val", order).alias("first"),

@@ -16,6 +16,7 @@ from feedlake.functions.time import millis_between, utc_floor
 from feedlake.operators import messages as msg
 from feedlake.operators.quantiles import exact_percentiles
 from feedlake.plans.feed import frames_table
+from feedlake.session import materialize
 
 
 def ticker_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,7 @@ def ticker_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
             "latency_ms"
         ),
     ).filter(F.col("product_id").isNotNull() & F.col("latency_ms").isNotNull())
-    return msg.distinct_captures(d)
+    return materialize(msg.distinct_captures(d), "latencies")
 
 
 def feed_latency_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +81,7 @@ def approx_heavy_products(
     """
     acc = msg.accepted_messages(frames_table(spark, data_dir))
     prods = acc.select(msg.product_of(F.col("payload")).alias("product_id")).filter(F.col("product_id").isNotNull())
+    prods = materialize(prods, "products")
     candidates = prods.stat.freqItems(["product_id"], support).collect()[0][0]
     row = prods.agg(
         F.count(F.lit(1)).alias("n"), F.count_min_sketch("product_id", F.lit(eps), F.lit(0.999), F.lit(42)).alias("cms")

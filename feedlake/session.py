@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results.  A repeated JSON member must
 # not make a frame unreadable: the last occurrence counts, as in most JSON
@@ -48,3 +48,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/feedlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet under the checkpoint root and read it back.
+
+    Used where one expensive result (parsed frames reduced to narrow rows)
+    feeds several branches of a plan, which would otherwise each re-read
+    and re-parse the input.  The table sits in the shared checkpoint
+    folder, so reading it back survives the loss of executors, and the
+    written table cuts the lineage.  Unlike ``DataFrame.checkpoint`` it
+    computes the input once even when nothing is cached.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

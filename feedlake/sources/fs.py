@@ -50,3 +50,8 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def length(spark: SparkSession, path: str) -> int:
+    fs, p = _fs(spark, path)
+    return int(fs.getFileStatus(p).getLen())

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.schemas import TABLES
 from feedlake.session import prepare_session
+from feedlake.sources import fs
+
+# Inputs smaller than this are not worth spreading over more tasks.
+SPREAD_MIN_BYTES = 4 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,4 +19,24 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan table ``name`` (``frames``, ``records``, ...) stored as Parquet under ``data_dir``."""
     prepare_session(spark)
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than there are cores.
+
+    A Parquet file splits only at row-group boundaries, so a large file
+    written as one row group is scanned by a single task and every
+    per-row step after it (JSON parsing above all) runs on one core.  A
+    round-robin repartition then costs one shuffle of the input and buys
+    full parallelism.  Inputs with enough splits, as any large table has,
+    are returned unchanged, so at scale this adds nothing to the plan.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    size = sum(fs.length(spark, f) for f in df.inputFiles())
+    if size < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(target)
