@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.json import as_string, member, plain_decimal
 from feedlake.operators import messages as msg
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.operators.ordered import integer_bucket, ordered_scan
 from feedlake.session import materialize
 
@@ -99,7 +100,7 @@ def final_books(frames: DataFrame) -> DataFrame:
     latest = headers.filter("is_snapshot").groupBy("conn_id", "product_id").agg(
         F.max("seq").alias("snap_seq"), F.max_by("sequence", "seq").alias("snap_sequence")
     )
-    applied = headers.filter(~F.col("is_snapshot")).join(latest, ["conn_id", "product_id"]).filter(
+    applied = headers.filter(~F.col("is_snapshot")).join(broadcast_if_small(latest), ["conn_id", "product_id"]).filter(
         (F.col("seq") > F.col("snap_seq")) & (F.col("sequence") > F.col("snap_sequence"))
     )
     book_seq = applied.groupBy("conn_id", "product_id").agg(F.max_by("sequence", "seq").alias("last_sequence"))

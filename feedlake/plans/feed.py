@@ -328,6 +328,27 @@ def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select("conn_id", "seq", "product_id", "sequence", "max_prior_sequence", "received_at")
 
 
+def heartbeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in each connection's heartbeat sequence numbers, per product.
+
+    Heartbeats carry their own per-connection counter, so a hole means the
+    capture lost heartbeats even when no trade or book message was due;
+    it separates a stalled connection from a quiet market.  Uses distinct
+    (conn_id, seq) accepted heartbeat frames with a string product_id and
+    an integer sequence; gap_start and gap_end are the arrival times of the
+    heartbeats around each hole.
+    """
+    m = msg.market_messages(frames_table(spark, data_dir), types=("heartbeat",))
+    m = m.select("conn_id", "product_id", "sequence", "received_at").groupBy("conn_id", "product_id", "sequence").agg(
+        F.min("received_at").alias("received_at")
+    )
+    g = value_gaps(m, ["conn_id", "product_id"], "sequence", carry=["received_at"])
+    return g.select(
+        "conn_id", "product_id", F.col("after").alias("after_sequence"), F.col("before").alias("before_sequence"),
+        "missing", F.col("after_received_at").alias("gap_start"), F.col("before_received_at").alias("gap_end"),
+    )
+
+
 def feed_topic_roundtrip(
     spark: SparkSession, data_dir: str, topic: str = "mkt.feed", work_dir: str | None = None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from feedlake.functions.json import (
     with_strict_json,
 )
 from feedlake.functions.time import utc_floor
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.sources.tables import read_table
 
 
@@ -43,7 +44,7 @@ def index_events(frames: DataFrame) -> DataFrame:
 def index_feed_events(spark: SparkSession, data_dir: str, vendor: str = "quill") -> DataFrame:
     """Events of the index vendor's connections, one row per object in each array frame."""
     conns = read_table(spark, data_dir, "connections").filter(F.col("vendor") == vendor).select("conn_id")
-    frames = read_table(spark, data_dir, "frames").join(conns, "conn_id", "left_semi")
+    frames = read_table(spark, data_dir, "frames").join(broadcast_if_small(conns), "conn_id", "left_semi")
     return index_events(frames)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import utf8_bytes
+from feedlake.operators.ticks import encode_ticks, key_by_literal
 from feedlake.session import scratch_dir
 from feedlake.sources.tables import read_table
 from feedlake.sources.topics import TopicStore, read_topic, write_topic
 
-
 def dedupe_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (product_id, tick_time, price), NULL equal to NULL, with the smallest tick_id."""
     t = read_table(spark, data_dir, "price_ticks")
@@ -19,35 +19,24 @@ def dedupe_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("tick_id", "product_id", "tick_time", "price", "copies")
 
 
-def encode_ticks(ticks: DataFrame, time: str = "tick_time", price: str = "price") -> DataFrame:
-    """Add ``frame``, a JSON tick ``{"date": <epoch seconds>, "price": "<decimal text>"}``.
-
-    ``date`` is written in plain notation with six decimals, so multiplying by
-    one million gives back the timestamp's microseconds exactly; ``price`` is
-    the decimal's plain text with its full scale.
-    """
-    seconds = (F.unix_micros(F.col(time)).cast("decimal(38,0)") / F.lit(1_000_000)).cast("decimal(38,6)")
-    price_text = F.col(price).cast("string")
-    return ticks.withColumn(
-        "frame",
-        F.concat(F.lit('{"date":'), seconds.cast("string"), F.lit(',"price":"'), price_text, F.lit('"}')),
-    )
-
-
-def key_by_literal(df: DataFrame, key: str) -> DataFrame:
-    """Give every row the same record key."""
-    return df.withColumn("key", F.lit(key))
-
-
 def publish_price_ticks(
-    spark: SparkSession, data_dir: str, topic: str = "mkt.sim-ticks", store: TopicStore | None = None
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = "mkt.sim-ticks",
+    store: TopicStore | None = None,
+    key: str | None = None,
 ) -> DataFrame:
-    """Append each tick with a time and a price to a topic, keyed by its product id as stored."""
+    """Append each tick with a time and a price to a topic as a JSON tick record.
+
+    Records are keyed by the product id exactly as stored, or by the fixed
+    ``key`` when one is given.
+    """
     store = store or TopicStore.parquet(f"{scratch_dir(spark, 'ticks')}/topics")
     t = read_table(spark, data_dir, "price_ticks").filter(F.col("tick_time").isNotNull() & F.col("price").isNotNull())
+    t = t.withColumn("key", F.col("product_id")) if key is None else key_by_literal(t, key)
     recs = encode_ticks(t).select(
         "tick_id",
-        utf8_bytes(F.col("product_id")).alias("key"),
+        utf8_bytes(F.col("key")).alias("key"),
         utf8_bytes(F.col("frame")).alias("value"),
         F.lit(topic).alias("topic"),
     )

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.json import is_number, kind_of_variant, member, plain_decimal_pattern
-from feedlake.functions.text import utf8_length, utf8_text
 from feedlake.functions.time import utc_date, utc_floor
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.operators.ordered import integer_bucket, ordered_scan, time_bucket
 from feedlake.operators.records import decode_records as decode_record_columns
 from feedlake.operators.records import require_valid
@@ -121,7 +121,7 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)
     )
-    a, b = r.alias("a"), firsts.alias("b")
+    a, b = r.alias("a"), broadcast_if_small(firsts).alias("b")
     cond = (
         (F.col("a.topic") == F.col("b.topic"))
         & (F.col("a.partition") == F.col("b.partition"))
@@ -213,7 +213,7 @@ def resume_group_from_commits(
     starts = latest_commits(commits).select("topic", "partition", F.col("committed").alias("start"))
     topics = commits.select("topic").distinct()
     recs = records_table(spark, data_dir).join(topics, "topic", "left_semi")
-    pending = recs.join(starts, ["topic", "partition"], "left").filter(
+    pending = recs.join(broadcast_if_small(starts), ["topic", "partition"], "left").filter(
         F.col("offset") >= F.coalesce(F.col("start"), F.lit(0).cast("long"))
     )
     out = pending.select(F.lit(group).alias("group_id"), "topic", "partition", "offset", "key", "value", "timestamp")

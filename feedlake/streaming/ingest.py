@@ -8,11 +8,12 @@ price of not writing the two outputs from one non-idempotent callback.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators import messages as msg
 from feedlake.operators.records import encode_records
+from feedlake.operators.subscriptions import filter_subscribed
 from feedlake.schemas import FRAMES
 from feedlake.sources.frames import read_frames
 from feedlake.sources.topics import TopicStore, stream_rejects, stream_to_topic
@@ -31,10 +32,19 @@ def start_ingest(
     format: str = "parquet",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    subscriptions: DataFrame | None = None,
+    keep_unscoped: bool = True,
 ) -> list[StreamingQuery]:
-    """Start the topic query and the rejects query over frames arriving under ``source``."""
+    """Start the topic query and the rejects query over frames arriving under ``source``.
+
+    With ``subscriptions`` (a static table of conn_id, channel, product_id
+    pairs) only messages a connection asked for reach the topic, plus those
+    naming no product when ``keep_unscoped``; rejects are kept either way.
+    """
     frames = read_frames(spark, source, format=format, streaming=True, max_files_per_trigger=max_files_per_trigger)
     accepted, rejected = msg.split_rejects(msg.classify_frames(frames))
+    if subscriptions is not None:
+        accepted = filter_subscribed(accepted, subscriptions, keep_unscoped)
     topic_q = stream_to_topic(encode_records(accepted, topic), store, topic, topic_checkpoint, trigger).start()
     try:
         rejects_q = stream_rejects(rejected.select(*FRAME_COLUMNS, "reason"), rejects_path, rejects_checkpoint, trigger).start()

@@ -291,3 +291,17 @@ def test_approx_heavy_products(spark, case):
             assert p not in out
     for p, est in out.items():
         assert abs(est - n[p]) <= 0.005 * total
+
+
+def test_heartbeat_gaps(spark, case):
+    d, frames, _ = case
+    seen = defaultdict(dict)
+    for c, s, t, f, k, v in market(frames, types=("heartbeat",)):
+        key = (c, product(v))
+        q = v["sequence"]
+        seen[key][q] = min(t, seen[key].get(q, t))
+    exp = []
+    for (c, p), m in seen.items():
+        qs = sorted(m)
+        exp += [(c, p, a, b, b - a - 1, m[a], m[b]) for a, b in zip(qs, qs[1:]) if b - a > 1]
+    expect(feed.heartbeat_gaps(spark, d), exp)
