@@ -88,9 +88,31 @@ def split_rejects(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return messages.filter(F.col("reason").isNull()), messages.filter(F.col("reason").isNotNull())
 
 
-def accepted_messages(frames: DataFrame) -> DataFrame:
-    """Accepted frames with ``payload`` and ``key``, dropping the bookkeeping columns."""
+def may_have_type(text: Column, types) -> Column:
+    """Cheap necessary condition for a frame to decode to one of ``types``.
+
+    A JSON string equal to ``t`` is written either as the literal ``t`` or
+    with backslash escapes, so a frame whose text contains neither cannot
+    have that type.  Evaluated before the parse, it skips most frames of
+    other types without changing the result.
+    """
+    cond = text.contains("\\")
+    for t in types:
+        cond = cond | text.contains(t)
+    return cond
+
+
+def accepted_messages(frames: DataFrame, types=None, text: str = "frame") -> DataFrame:
+    """Accepted frames with ``payload`` and ``key``, dropping the bookkeeping columns.
+
+    With ``types``, only messages of those exact types are returned, and
+    frames that cannot be of them are skipped before parsing.
+    """
+    if types is not None:
+        frames = frames.filter(may_have_type(F.col(text), types))
     accepted, _ = split_rejects(classify_frames(frames))
+    if types is not None:
+        accepted = accepted.filter(F.col("key").isin(*types))
     return accepted.drop("kind", "reason")
 
 
@@ -117,7 +139,7 @@ def market_messages(frames: DataFrame, types=("ticker", "l2update")) -> DataFram
 
     Columns: conn_id, seq, received_at, frame, payload, key, product_id, sequence.
     """
-    acc = accepted_messages(frames).filter(F.col("key").isin(*types))
+    acc = accepted_messages(frames, types)
     acc = acc.withColumn("product_id", product_of(F.col("payload"))).withColumn(
         "sequence", sequence_of(F.col("payload"))
     )

@@ -166,7 +166,7 @@ def json_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error messages the venue sent, by message and reason text."""
-    acc = msg.accepted_messages(frames_table(spark, data_dir)).filter(F.col("key") == "error")
+    acc = msg.accepted_messages(frames_table(spark, data_dir), types=("error",))
     d = msg.distinct_captures(
         acc.select(
             "conn_id",

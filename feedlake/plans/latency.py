@@ -21,7 +21,7 @@ from feedlake.session import materialize
 
 def ticker_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """latency_ms per distinct (conn_id, seq) ticker message with a string product and ISO time."""
-    acc = msg.accepted_messages(frames_table(spark, data_dir)).filter(F.col("key") == "ticker")
+    acc = msg.accepted_messages(frames_table(spark, data_dir), types=("ticker",))
     d = acc.select(
         "conn_id",
         "seq",

@@ -119,3 +119,9 @@ def test_parse_runs_once_per_row(spark):
     accepted, _ = msg.split_rejects(msg.classify_frames(frames))
     plan = accepted.select("key", "payload")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_type_prefilter_keeps_escaped_types(spark):
+    texts = ['{"type":"\\u0074icker","x":1}', '{"type":"ticker"}', '{"type":"l2update"}', '{"type":"tick"}', "[1]"]
+    out = msg.accepted_messages(frames_of(spark, texts), types=("ticker",)).select("seq", "key").collect()
+    assert sorted((r.seq, r.key) for r in out) == [(0, "ticker"), (1, "ticker")]
