@@ -12,8 +12,9 @@ replay: a level's size is its last change after the latest snapshot, one
 aggregation per (connection, product, side, price).  Which updates a book
 applies is a running maximum of sequences, computed by the bucketed
 ordered scan.  Only the quote after every update needs the book state in
-order; that replay runs per (connection, product, snapshot) group in
-``applyInPandas``.
+order; that replay runs in ``applyInPandas`` per (connection, product,
+snapshot, chunk of updates), each chunk starting from a book computed
+without replay.
 """
 
 from __future__ import annotations
@@ -192,12 +193,20 @@ def _replay_quotes(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=QUOTE_COLUMNS)
 
 
-def quote_series(frames: DataFrame) -> DataFrame:
+def quote_series(frames: DataFrame, chunk_updates: int = 50_000) -> DataFrame:
     """Best bid and ask after every l2update a connection's book applied.
 
     An update is applied when it follows a snapshot (by seq) and its
     sequence exceeds every sequence since that snapshot, the snapshot's
     included; the bucketed scans find these without a sequential pass.
+
+    Each snapshot epoch is cut into chunks of ``chunk_updates`` applied
+    updates, and each chunk is replayed on its own from the book at its
+    start.  That book is computed without replaying: a price level is
+    present at the start of chunk c when its last change before c (the
+    snapshot counts as chunk -1) left a size above zero.  A replay group is
+    therefore bounded by the book depth plus one chunk of updates, however
+    long a connection goes without a new snapshot.
     """
     rows = book_rows(frames)
     keys = ["conn_id", "product_id"]
@@ -210,9 +219,44 @@ def quote_series(frames: DataFrame) -> DataFrame:
         with_epoch, keys + ["epoch"], ["seq"], integer_bucket("seq"),
         prefix_max={"book_sequence": ("sequence", False)},
     )
-    kept = scanned.filter(F.col("is_snapshot") | (F.col("sequence") > F.col("book_sequence")))
-    replay = rows.join(kept.select("conn_id", "product_id", "seq", "epoch"), ["conn_id", "product_id", "seq"])
-    quotes = replay.groupBy("conn_id", "product_id", "epoch").applyInPandas(_replay_quotes, QUOTE_SCHEMA)
+    applied = scanned.filter(~F.col("is_snapshot") & (F.col("sequence") > F.col("book_sequence")))
+    ranked = ordered_scan(
+        applied.select(*keys, "epoch", "seq", F.lit(1).alias("one")), keys + ["epoch"], ["seq"], integer_bucket("seq"),
+        prefix_sum={"rank": "one"},
+    )
+    chunks = materialize(
+        ranked.select(*keys, "epoch", "seq", ((F.col("rank") - 1) / F.lit(chunk_updates)).cast("long").alias("chunk")),
+        "book-chunks",
+    )
+    epochs = scanned.filter("is_snapshot").select(*keys, "epoch").distinct()
+    last_chunk = chunks.groupBy(*keys, "epoch").agg(F.max("chunk").alias("last_chunk"))
+
+    snap_levels = rows.filter((F.col("idx") > 0) & F.col("is_snapshot")).join(
+        epochs.withColumn("seq", F.col("epoch")), [*keys, "seq"], "left_semi"
+    ).select(*keys, F.col("seq").alias("epoch"), "seq", "idx", "side", "price", "size", F.lit(-1).cast("long").alias("chunk"))
+    changes = rows.filter((F.col("idx") > 0) & ~F.col("is_snapshot")).join(chunks, [*keys, "seq"]).select(
+        *keys, "epoch", "seq", "idx", "side", "price", "size", "chunk"
+    )
+    level = [*keys, "epoch", "side", "price"]
+    order = F.col("seq").cast("decimal(38,0)") * F.lit(10**9) + F.col("idx")
+    per_chunk = snap_levels.unionByName(changes).groupBy(*level, "chunk").agg(F.max_by("size", order).alias("size"))
+    nxt = ordered_scan(
+        per_chunk.withColumn("neg_chunk", -F.col("chunk")), level, ["neg_chunk"], integer_bucket("neg_chunk", 1 << 10),
+        prev=["chunk"],
+    )
+    alive = nxt.filter(F.col("size") != 0).join(last_chunk, [*keys, "epoch"])
+    upto = F.least(F.coalesce(F.col("prev_chunk"), F.col("last_chunk")), F.col("last_chunk"))
+    base = alive.filter(F.col("chunk") + 1 <= upto).select(
+        *keys, "epoch", F.explode(F.sequence(F.col("chunk") + 1, upto)).alias("chunk"), "side", "price", "size",
+    ).select(
+        *keys, "epoch", "chunk", F.lit(-1).cast("long").alias("seq"), F.lit(0).cast("long").alias("sequence"),
+        F.lit(False).alias("is_snapshot"), F.lit(1).alias("idx"), "side", "price", "size",
+    )
+    updates = rows.filter(~F.col("is_snapshot")).join(chunks, [*keys, "seq"]).select(
+        *keys, "epoch", "chunk", "seq", "sequence", "is_snapshot", "idx", "side", "price", "size"
+    )
+    replay = base.unionByName(updates)
+    quotes = replay.groupBy(*keys, "epoch", "chunk").applyInPandas(_replay_quotes, QUOTE_SCHEMA)
     return quotes.select(
         "conn_id", "seq", "product_id", "sequence", _to_decimal("best_bid"), _to_decimal("best_bid_size"),
         _to_decimal("best_ask"), _to_decimal("best_ask_size"),
