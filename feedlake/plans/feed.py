@@ -364,7 +364,7 @@ def feed_topic_roundtrip(
     return out.select("key", "value", "conn_id", "seq")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for
+# Check SQL (DuckDB, tables registered as views under their names) for
 # the jobs whose result plain SQL over the stored columns can state.
 DEDUPE_CAPTURED_FRAMES = """
 SELECT conn_id, seq, any_value(received_at) AS received_at, any_value(frame) AS frame

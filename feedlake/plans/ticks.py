@@ -44,7 +44,7 @@ def publish_price_ticks(
     return read_topic(spark, store, [topic]).select("tick_id", "key", "value", "topic")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 DEDUPE_PRICE_TICKS = """
 SELECT min(tick_id) AS tick_id, product_id, tick_time, price, count(*) AS copies
 FROM price_ticks GROUP BY product_id, tick_time, price

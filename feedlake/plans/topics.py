@@ -247,7 +247,7 @@ def require_valid_records(spark: SparkSession, data_dir: str, topics: list[str]
     return require_valid(r)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 CONSUMER_LAG = """
 WITH c AS (SELECT group_id, topic, "partition", arg_max("offset", committed_at) AS committed,
                   max(committed_at) AS last_commit_at

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from conftest import data_dir
 from feedlake.operators import messages as msg
 from feedlake.plans import feed
-from reference import classify, kind, parsed
+from rules import classify, kind, parsed
 
 # Hand-written edge frames: text and expected (key, reason).
 EDGE_FRAMES = [

@@ -8,7 +8,7 @@ import pytest
 from conftest import data_dir
 from feedlake.plans import feed, latency
 from helpers import expect
-from reference import classify, iso_time, is_int, kind, micros, parsed
+from rules import classify, iso_time, is_int, kind, micros, parsed
 
 SCALES = ["odd", "sf0.01"]
 

@@ -8,7 +8,7 @@ from conftest import data_dir
 from feedlake.operators import subscriptions as subs
 from feedlake.plans import feed, requests
 from helpers import expect
-from reference import classify, parsed
+from rules import classify, parsed
 
 SCALES = ["odd", "sf0.01"]
 

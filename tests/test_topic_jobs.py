@@ -10,12 +10,12 @@ from pyspark.sql.utils import AnalysisException
 from conftest import data_dir
 from feedlake.plans import feed, ticks, topics
 from helpers import expect
-from reference import micros, strict_loads, NotJson
+from rules import micros, strict_loads, NotJson
 
 SCALES = ["odd", "sf0.01"]
 TABLES = ["frames", "connections", "feed_requests", "records", "offset_commits", "price_ticks"]
 
-REFERENCE_SQL = {
+CHECK_SQL = {
     "dedupe_captured_frames": (feed.dedupe_captured_frames, feed.DEDUPE_CAPTURED_FRAMES),
     "capture_seq_gaps": (feed.capture_seq_gaps, feed.CAPTURE_SEQ_GAPS),
     "connection_activity_sessions": (feed.connection_activity_sessions, feed.CONNECTION_ACTIVITY_SESSIONS),
@@ -44,9 +44,9 @@ def _plain(v):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, scale, name):
-    job, sql = REFERENCE_SQL[name]
+@pytest.mark.parametrize("name", sorted(CHECK_SQL))
+def test_job_matches_check_sql(spark, scale, name):
+    job, sql = CHECK_SQL[name]
     d = data_dir(scale)
     df = job(spark, d)
     con = duck(d)
