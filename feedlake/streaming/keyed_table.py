@@ -1,10 +1,15 @@
 """A keyed Parquet table that streaming batches merge into, exactly once.
 
-Each merge writes a complete new version ``v=<n>`` computed from the
-latest complete version before ``n`` plus the batch.  Writing version
-``n`` again (a retried micro-batch) reproduces the same rows, so a restart
-from a streaming checkpoint neither loses nor double-applies a batch.  A
-version is complete once its ``_SUCCESS`` marker exists.
+Each merge writes complete new versions ``v=<n>`` computed from the latest
+complete version before ``n`` plus the batch.  Writing version ``n`` again
+(a retried micro-batch) reproduces the same rows, so a restart from a
+streaming checkpoint neither loses nor double-applies a batch.  A version
+is complete once its ``_SUCCESS`` marker exists.
+
+With ``partition_by`` the table is split by the values of one column (a
+day, say) and versioned per partition: a batch rewrites only the
+partitions it touches, so the cost of a merge follows the batch, not the
+whole history.
 """
 
 from __future__ import annotations
@@ -20,33 +25,63 @@ Combine = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.partition_by = partition_by
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
+    def _part_dir(self, value) -> str:
+        return self.path if self.partition_by is None else f"{self.path}/{self.partition_by}={value}"
 
-    def versions(self) -> list[int]:
+    def _versions(self, part_dir: str) -> list[int]:
         out = []
-        for name in fs.list_dirs(self.spark, self.path):
-            if name.startswith("v=") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+        for name in fs.list_dirs(self.spark, part_dir):
+            if name.startswith("v=") and fs.exists(self.spark, f"{part_dir}/{name}/_SUCCESS"):
                 out.append(int(name[2:]))
         return sorted(out)
 
+    def versions(self) -> list[int]:
+        """Complete versions (for a partitioned table, of any partition)."""
+        if self.partition_by is None:
+            return self._versions(self.path)
+        vs = set()
+        for name in fs.list_dirs(self.spark, self.path):
+            if name.startswith(f"{self.partition_by}="):
+                vs.update(self._versions(f"{self.path}/{name}"))
+        return sorted(vs)
+
+    def _latest(self, part_dir: str, before: int | None) -> str | None:
+        vs = [v for v in self._versions(part_dir) if before is None or v < before]
+        return f"{part_dir}/v={vs[-1]:012d}" if vs else None
+
     def read(self, before: int | None = None) -> DataFrame | None:
-        """The latest complete version (below ``before`` when given), or None if there is none."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return None
-        return self.spark.read.parquet(self._version_path(vs[-1]))
+        """The latest complete rows (below version ``before`` when given), or None if there are none."""
+        if self.partition_by is None:
+            p = self._latest(self.path, before)
+            return None if p is None else self.spark.read.parquet(p)
+        paths = []
+        for name in fs.list_dirs(self.spark, self.path):
+            if name.startswith(f"{self.partition_by}="):
+                p = self._latest(f"{self.path}/{name}", before)
+                if p is not None:
+                    paths.append(p)
+        return self.spark.read.parquet(*paths) if paths else None
 
     def merge(self, batch: DataFrame, version: int, combine: Combine) -> None:
-        """Write version ``version`` = ``combine``(previous version rows + batch rows)."""
-        base = self.read(before=version)
-        rows = batch if base is None else base.unionByName(batch)
-        combine(rows).write.mode("overwrite").parquet(self._version_path(version))
+        """Write version ``version`` = ``combine``(previous rows + batch rows), per touched partition."""
+        if self.partition_by is None:
+            self._merge_into(self.path, batch, version, combine)
+            return
+        touched = [r[0] for r in batch.select(self.partition_by).distinct().collect()]
+        for value in touched:
+            part = batch.filter(F.col(self.partition_by) == F.lit(value))
+            self._merge_into(self._part_dir(value), part, version, combine)
+
+    def _merge_into(self, part_dir: str, batch: DataFrame, version: int, combine: Combine) -> None:
+        base = self._latest(part_dir, version)
+        rows = batch if base is None else self.spark.read.parquet(base).unionByName(batch)
+        combine(rows).write.mode("overwrite").parquet(f"{part_dir}/v={version:012d}")
 
 
 def add_counts(keys: list[str], counts: list[str]) -> Combine:

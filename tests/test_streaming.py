@@ -11,7 +11,6 @@ from feedlake.sources.topics import TopicStore, read_topic, write_topic
 from feedlake.streaming import analytics
 from feedlake.streaming.consumer import consume_available, replay_topics
 from feedlake.streaming.ingest import await_all, start_ingest
-from feedlake.streaming.keyed_table import KeyedTable
 from helpers import expect, rows_of
 
 ONCE = {"availableNow": True}
@@ -139,7 +138,7 @@ def test_type_counts_and_last_trade_streams(spark, work):
 
     acc = msg.accepted_messages(feed.frames_table(spark, data_dir("odd")))
     want = acc.groupBy(utc_floor(F.col("received_at"), "minute").alias("minute"), F.col("key").alias("msg_type")).count()
-    counts = KeyedTable(spark, f"{work}/counts", ["minute", "msg_type"]).read()
+    counts = analytics.read_type_counts(spark, f"{work}/counts")
     expect(counts, [tuple(r) for r in want.collect()], ["minute", "msg_type", "frames"])
     last = analytics.read_last_trades(spark, f"{work}/last")
     expect(last, [tuple(r) for r in trades.last_trade_upsert(spark, data_dir("odd"), f"{work}/lt").collect()])
