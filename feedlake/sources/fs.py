@@ -55,3 +55,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def length(spark: SparkSession, path: str) -> int:
     fs, p = _fs(spark, path)
     return int(fs.getFileStatus(p).getLen())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath().getName()) for s in fs.listStatus(p)]

@@ -70,6 +70,10 @@ def bind_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
         return
     if is_stream_sink(spark, sink):
         raise RuntimeError(f"sink {sink} was written by a streaming query with an unknown checkpoint")
+    if any(not n.startswith(("_", ".")) for n in fs.list_names(spark, sink)):
+        # A file sink reads back only the files in its own log, so rows a
+        # batch job wrote here before would silently disappear for readers.
+        raise RuntimeError(f"sink {sink} already holds rows written outside a streaming query")
     fs.write_text(spark, owner, mine)
 
 

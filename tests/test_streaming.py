@@ -65,6 +65,11 @@ def test_sink_bound_to_other_checkpoint_is_refused(spark, work):
                      f"{work}/other/rejects", trigger=ONCE)
     with pytest.raises(RuntimeError, match="streaming"):
         write_topic(spark.read.parquet(store.topic_path("mkt.feed")), store, "mkt.feed")
+    batch_store = TopicStore.parquet(f"{work}/batch-topics")
+    write_topic(spark.read.parquet(store.topic_path("mkt.feed")), batch_store, "mkt.feed")
+    with pytest.raises(RuntimeError, match="outside a streaming query"):
+        start_ingest(spark, source + "/*", batch_store, "mkt.feed", f"{work}/third/topic", f"{work}/third/rejects",
+                     f"{work}/third/ck", trigger=ONCE)
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "json"])
