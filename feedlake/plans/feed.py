@@ -367,12 +367,12 @@ def feed_topic_roundtrip(
 # Check SQL (DuckDB, tables registered as views under their names) for
 # the jobs whose result plain SQL over the stored columns can state.
 DEDUPE_CAPTURED_FRAMES = """
-SELECT conn_id, seq, any_value(received_at) AS received_at, any_value(frame) AS frame
+SELECT conn_id, seq, any_value(received_at AT TIME ZONE 'UTC') AS received_at, any_value(frame) AS frame
 FROM frames GROUP BY conn_id, seq
 """
 
 CAPTURE_SEQ_GAPS = """
-WITH d AS (SELECT conn_id, seq, min(received_at) AS received_at FROM frames GROUP BY conn_id, seq),
+WITH d AS (SELECT conn_id, seq, min(received_at AT TIME ZONE 'UTC') AS received_at FROM frames GROUP BY conn_id, seq),
 n AS (SELECT conn_id, seq, received_at,
              lag(seq) OVER (PARTITION BY conn_id ORDER BY seq) AS prev_seq,
              lag(received_at) OVER (PARTITION BY conn_id ORDER BY seq) AS prev_at
@@ -383,7 +383,7 @@ FROM n WHERE seq - prev_seq > 1
 """
 
 CONNECTION_ACTIVITY_SESSIONS = """
-WITH d AS (SELECT conn_id, seq, min(received_at) AS received_at FROM frames GROUP BY conn_id, seq),
+WITH d AS (SELECT conn_id, seq, min(received_at AT TIME ZONE 'UTC') AS received_at FROM frames GROUP BY conn_id, seq),
 m AS (SELECT *, CASE WHEN lag(received_at) OVER w IS NULL
                        OR received_at - lag(received_at) OVER w >= INTERVAL 30 SECOND THEN 1 ELSE 0 END AS start
       FROM d WINDOW w AS (PARTITION BY conn_id ORDER BY received_at, seq)),

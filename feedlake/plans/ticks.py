@@ -46,6 +46,6 @@ def publish_price_ticks(
 
 # Check SQL (DuckDB, tables registered as views under their names).
 DEDUPE_PRICE_TICKS = """
-SELECT min(tick_id) AS tick_id, product_id, tick_time, price, count(*) AS copies
+SELECT min(tick_id) AS tick_id, product_id, tick_time AT TIME ZONE 'UTC' AS tick_time, price, count(*) AS copies
 FROM price_ticks GROUP BY product_id, tick_time, price
 """

@@ -250,7 +250,7 @@ def require_valid_records(spark: SparkSession, data_dir: str, topics: list[str]
 # Check SQL (DuckDB, tables registered as views under their names).
 CONSUMER_LAG = """
 WITH c AS (SELECT group_id, topic, "partition", arg_max("offset", committed_at) AS committed,
-                  max(committed_at) AS last_commit_at
+                  max(committed_at) AT TIME ZONE 'UTC' AS last_commit_at
            FROM offset_commits GROUP BY group_id, topic, "partition"),
 e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM records GROUP BY topic, "partition")
 SELECT c.group_id, c.topic, c."partition", c.committed, c.last_commit_at,
@@ -261,29 +261,30 @@ FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition"
 OFFSET_RESETS = """
 WITH o AS (SELECT *, lag("offset") OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at) AS prev_offset
            FROM offset_commits)
-SELECT group_id, topic, "partition", committed_at, "offset", prev_offset, prev_offset - "offset" AS rewind
+SELECT group_id, topic, "partition", committed_at AT TIME ZONE 'UTC' AS committed_at, "offset", prev_offset,
+       prev_offset - "offset" AS rewind
 FROM o WHERE "offset" < prev_offset
 """
 
 REDELIVERED_RECORDS = """
 WITH r AS (SELECT *, min("offset") OVER (PARTITION BY topic, "partition", key, value) AS first_offset FROM records)
-SELECT topic, "partition", "offset", first_offset, "timestamp" FROM r WHERE "offset" > first_offset
+SELECT topic, "partition", "offset", first_offset, "timestamp" AT TIME ZONE 'UTC' AS "timestamp"
+FROM r WHERE "offset" > first_offset
 """
 
 COMPACT_TOPIC_LATEST_PER_KEY = """
-WITH w AS (SELECT topic, "partition", key, arg_max("offset", "offset") AS "offset",
-                  arg_max("timestamp", "offset") AS "timestamp"
+WITH w AS (SELECT topic, "partition", key, max("offset") AS "offset"
            FROM records WHERE key IS NOT NULL GROUP BY topic, "partition", key),
-last AS (SELECT r.topic, r."partition", r.key, r."offset", r.value, r."timestamp"
+last AS (SELECT r.topic, r."partition", r.key, r."offset", r.value, r."timestamp" AT TIME ZONE 'UTC' AS "timestamp"
          FROM records r JOIN w ON r.topic = w.topic AND r."partition" = w."partition"
                                 AND r.key = w.key AND r."offset" = w."offset")
 SELECT topic, "partition", key, "offset", value, "timestamp" FROM last WHERE value IS NOT NULL
 """
 
 RECORDS_PER_KEY_HOURLY = """
-WITH h AS (SELECT topic, key, date_trunc('hour', "timestamp") AS hour, count(*) AS records,
+WITH h AS (SELECT topic, key, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour, count(*) AS records,
                   sum(coalesce(octet_length(value), 0)) AS value_bytes
-           FROM records GROUP BY topic, key, date_trunc('hour', "timestamp"))
+           FROM records GROUP BY topic, key, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC'))
 SELECT topic, key, hour, records, value_bytes,
        records / sum(records) OVER (PARTITION BY topic, hour) AS share
 FROM h
@@ -296,7 +297,14 @@ WITH r AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDE
 SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
        max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
        count(DISTINCT key) AS distinct_keys, count(*) FILTER (WHERE key IS NULL) AS null_keys,
-       count(*) FILTER (WHERE value IS NULL) AS null_values, min("timestamp") AS min_ts, max("timestamp") AS max_ts,
+       count(*) FILTER (WHERE value IS NULL) AS null_values, min("timestamp") AT TIME ZONE 'UTC' AS min_ts,
+       max("timestamp") AT TIME ZONE 'UTC' AS max_ts,
        count(*) FILTER (WHERE "timestamp" < prior_max) AS ts_regressions
 FROM r GROUP BY topic, "partition"
 """
+
+ARCHIVE_TOPIC_BY_DAY = """
+SELECT key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp",
+       CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day
+FROM records
+"""

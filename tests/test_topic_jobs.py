@@ -26,20 +26,20 @@ CHECK_SQL = {
     "compact_topic_latest_per_key": (topics.compact_topic_latest_per_key, topics.COMPACT_TOPIC_LATEST_PER_KEY),
     "records_per_key_hourly": (topics.records_per_key_hourly, topics.RECORDS_PER_KEY_HOURLY),
     "partition_health": (topics.partition_health, topics.PARTITION_HEALTH),
+    "archive_topic_by_day": (topics.archive_topic_by_day, topics.ARCHIVE_TOPIC_BY_DAY),
 }
 
 
 def duck(d):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/New_York'")  # the SQL must not depend on the session zone
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
     return con
 
 
 def _plain(v):
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
+    assert getattr(v, "tzinfo", None) is None, "check SQL must return plain UTC timestamps"
     return v
 
 
