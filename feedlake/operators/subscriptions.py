@@ -159,17 +159,22 @@ def subscribed_channels(pairs: DataFrame) -> DataFrame:
     )
 
 
-def with_subscription_match(messages: DataFrame, pairs: DataFrame) -> DataFrame:
+def with_subscription_match(
+    messages: DataFrame, pairs: DataFrame, channel: Column | None = None, product: Column | None = None
+) -> DataFrame:
     """Add ``channel``, ``product_id`` and ``subscribed`` to accepted messages.
 
-    A message matches a subscription of its connection with exactly its
-    product_id and a NULL or equal channel.  The lookup has one row per
-    (conn_id, product_id), so the join never duplicates a message.
+    ``channel`` and ``product`` say how a message reveals them; by default
+    the channel follows the venue's message type and the product is the
+    string member ``product_id``.  A message matches a subscription of its
+    connection with exactly its product and a NULL or equal channel.  The
+    lookup has one row per (conn_id, product_id), so the join never
+    duplicates a message, and it is broadcast only after counting it.
     """
+    channel = channel if channel is not None else channel_of(F.col("key"))
+    product = product if product is not None else product_of(F.col("payload"))
     subs = broadcast_if_small(subscribed_channels(pairs))
-    m = messages.withColumn("channel", channel_of(F.col("key"))).withColumn(
-        "product_id", product_of(F.col("payload"))
-    )
+    m = messages.withColumn("channel", channel).withColumn("product_id", product)
     j = m.join(subs, ["conn_id", "product_id"], "left")
     matched = F.coalesce(F.col("any_channel"), F.lit(False)) | F.coalesce(
         F.array_contains(F.col("channels"), F.col("channel")), F.lit(False)
@@ -177,9 +182,19 @@ def with_subscription_match(messages: DataFrame, pairs: DataFrame) -> DataFrame:
     return j.withColumn("subscribed", matched).drop("any_channel", "channels")
 
 
-def filter_subscribed(messages: DataFrame, pairs: DataFrame, keep_unscoped: bool = True) -> DataFrame:
-    """Messages a connection asked for; with ``keep_unscoped`` also those naming no product."""
-    m = with_subscription_match(messages, pairs)
+def filter_subscribed(
+    messages: DataFrame,
+    pairs: DataFrame,
+    keep_unscoped: bool = True,
+    channel: Column | None = None,
+    product: Column | None = None,
+) -> DataFrame:
+    """Messages a connection asked for; with ``keep_unscoped`` also those naming no product.
+
+    ``pairs`` holds conn_id, channel and product_id per subscription (from
+    ``subscription_pairs``); it may be static while ``messages`` streams.
+    """
+    m = with_subscription_match(messages, pairs, channel, product)
     keep = F.col("subscribed")
     if keep_unscoped:
         keep = keep | F.col("product_id").isNull()
