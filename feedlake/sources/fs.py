@@ -62,3 +62,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [str(s.getPath().getName()) for s in fs.listStatus(p)]
+
+
+def parquet_row_groups(spark: SparkSession, path: str) -> int:
+    """Number of row groups in a Parquet file, read from its footer."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(path), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return int(reader.getRowGroups().size())
+    finally:
+        reader.close()

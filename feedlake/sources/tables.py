@@ -23,20 +23,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than there are cores.
+    """Spread a Parquet scan over all cores when its files hold fewer row groups than there are cores.
 
     A Parquet file splits only at row-group boundaries, so a large file
     written as one row group is scanned by a single task and every
     per-row step after it (JSON parsing above all) runs on one core.  A
     round-robin repartition then costs one shuffle of the input and buys
-    full parallelism.  Inputs with enough splits, as any large table has,
-    are returned unchanged, so at scale this adds nothing to the plan.
+    full parallelism.  Row groups are counted from the file footers, and
+    only when there are fewer files than cores; inputs with enough files
+    or row groups, as any large table has, are returned unchanged, so at
+    scale this adds nothing to the plan.
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    files = df.inputFiles()
+    if len(files) >= target:
         return df
-    size = sum(fs.length(spark, f) for f in df.inputFiles())
-    if size < SPREAD_MIN_BYTES:
+    if sum(fs.length(spark, f) for f in files) < SPREAD_MIN_BYTES:
+        return df
+    if sum(fs.parquet_row_groups(spark, f) for f in files) >= target:
         return df
     return df.repartition(target)
