@@ -15,6 +15,7 @@ whole history.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +75,15 @@ class KeyedTable:
             self._merge_into(self.path, batch, version, combine)
             return
         touched = [r[0] for r in batch.select(self.partition_by).distinct().collect()]
-        for value in touched:
+
+        def merge_one(value) -> None:
             part = batch.filter(F.col(self.partition_by) == F.lit(value))
             self._merge_into(self._part_dir(value), part, version, combine)
 
+        # Partitions are independent, so their small merge jobs run concurrently.
+        with ThreadPoolExecutor(max_workers=min(8, max(1, len(touched)))) as pool:
+            list(pool.map(merge_one, touched))
+
     def _merge_into(self, part_dir: str, batch: DataFrame, version: int, combine: Combine) -> None:
         base = self._latest(part_dir, version)
         rows = batch if base is None else self.spark.read.parquet(base).unionByName(batch)
