@@ -274,26 +274,21 @@ def unique_market_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (product_id, sequence) market message, merged over connections and repeats.
 
     The text and type come from the earliest received copy (ties: smallest
-    conn_id, then seq).  Merged per connection first and then per message,
-    so both steps are partial aggregations.
+    conn_id, then seq).  A message's copies are few (one per connection
+    and capture repeat), so one window partitioned by the message ranks
+    them without skew.
     """
-    m = msg.market_messages(frames_table(spark, data_dir)).select(
-        "product_id", "sequence", "conn_id", "seq", "received_at", "key", "frame"
+    m = msg.market_messages(frames_table(spark, data_dir))
+    w = Window.partitionBy("product_id", "sequence")
+    ranked = m.select(
+        "product_id", "sequence", F.col("key").alias("msg_type"), F.col("received_at").alias("first_received_at"),
+        "frame",
+        F.row_number().over(w.orderBy("received_at", "conn_id", "seq")).alias("_rank"),
+        F.size(F.collect_set("conn_id").over(w)).cast("long").alias("connections"),
+        F.count(F.lit(1)).over(w).alias("copies"),
     )
-    order = F.struct("received_at", "conn_id", "seq")
-    per_conn = m.groupBy("product_id", "sequence", "conn_id").agg(
-        F.min_by(F.struct(F.col("key").alias("msg_type"), "frame", "received_at"), order).alias("v"),
-        F.min(order).alias("o"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    per_msg = per_conn.groupBy("product_id", "sequence").agg(
-        F.min_by("v", "o").alias("v"),
-        F.count(F.lit(1)).alias("connections"),
-        F.sum("n").alias("copies"),
-    )
-    return per_msg.select(
-        "product_id", "sequence", F.col("v.msg_type").alias("msg_type"),
-        F.col("v.received_at").alias("first_received_at"), "connections", "copies", F.col("v.frame").alias("frame"),
+    return ranked.filter(F.col("_rank") == 1).select(
+        "product_id", "sequence", "msg_type", "first_received_at", "connections", "copies", "frame"
     )
 
 
