@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 # White space allowed around a JSON value by RFC 8259.
 JSON_WHITESPACE = " \t\n\r"
 
-# JSON kinds as reported by the jobs, in the order of RFC 8259's grammar.
-KINDS = ("object", "array", "string", "number", "boolean", "null")
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -308,3 +308,14 @@ SELECT key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC'
        CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day
 FROM records
 """
+
+RESUME_GROUP_FROM_COMMITS = """
+WITH c AS (SELECT topic, "partition", arg_max("offset", committed_at) AS start
+           FROM offset_commits WHERE group_id = 'risk-monitor' GROUP BY topic, "partition"),
+t AS (SELECT DISTINCT topic FROM offset_commits WHERE group_id = 'risk-monitor')
+SELECT 'risk-monitor' AS group_id, r.topic, r."partition", r."offset", r.key, r.value,
+       r."timestamp" AT TIME ZONE 'UTC' AS "timestamp"
+FROM records r JOIN t ON r.topic = t.topic
+LEFT JOIN c ON r.topic = c.topic AND r."partition" = c."partition"
+WHERE r."offset" >= coalesce(c.start, 0)
+"""
