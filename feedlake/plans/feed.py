@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.json import iso_utc_timestamp, kind_of_variant, string_member
 from feedlake.functions.text import code_points, utf8_length
-from feedlake.functions.time import millis_between, seconds_between, utc_floor
+from feedlake.functions.time import millis_between, seconds_between, utc_date, utc_floor
 from feedlake.operators import messages as msg
 from feedlake.operators.ordered import integer_bucket, ordered_scan, time_bucket, value_gaps
 from feedlake.operators.records import encode_records
@@ -344,6 +344,38 @@ def heartbeat_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_quality_daily(spark: SparkSession, data_dir: str, late_seconds: float = 60) -> DataFrame:
+    """Per connection and UTC day of arrival: captured, rejected, late and lost frames.
+
+    ``frames`` counts distinct (conn_id, seq); ``rejected`` those failing
+    the acceptance rule; ``late`` accepted ones whose member ``time`` is more
+    than ``late_seconds`` before arrival; ``lost`` the capture sequence
+    numbers missing from holes that end on that day.  One row per
+    (conn_id, day) with at least one frame.
+    """
+    d = msg.classify_frames(frames_table(spark, data_dir))
+    event_time = iso_utc_timestamp(string_member(F.col("payload"), "time"))
+    late_us = int(round(float(late_seconds) * 1_000_000))
+    narrow = d.select(
+        "conn_id",
+        "seq",
+        "received_at",
+        F.col("reason").isNotNull().alias("rejected"),
+        (F.col("reason").isNull() & (F.unix_micros("received_at") - F.unix_micros(event_time) > late_us)).alias("late"),
+    )
+    caps = materialize(msg.distinct_captures(narrow), "quality")
+    per_day = caps.groupBy("conn_id", utc_date(F.col("received_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.sum(F.col("rejected").cast("long")).alias("rejected"),
+        F.sum(F.coalesce(F.col("late"), F.lit(False)).cast("long")).alias("late"),
+    )
+    gaps = value_gaps(caps.select("conn_id", "seq", "received_at"), ["conn_id"], "seq", carry=["received_at"])
+    lost = gaps.groupBy("conn_id", utc_date(F.col("before_received_at")).alias("day")).agg(F.sum("missing").alias("lost"))
+    return per_day.join(lost, ["conn_id", "day"], "left").select(
+        "conn_id", "day", "frames", "rejected", "late", F.coalesce(F.col("lost"), F.lit(0)).cast("long").alias("lost")
+    )
+
+
 def feed_topic_roundtrip(
     spark: SparkSession, data_dir: str, topic: str = "mkt.feed", work_dir: str | None = None
 ) -> DataFrame:

@@ -305,3 +305,30 @@ def test_heartbeat_gaps(spark, case):
         qs = sorted(m)
         exp += [(c, p, a, b, b - a - 1, m[a], m[b]) for a, b in zip(qs, qs[1:]) if b - a > 1]
     expect(feed.heartbeat_gaps(spark, d), exp)
+
+
+def test_feed_quality_daily(spark, case):
+    d, frames, _ = case
+    caps = {}
+    for c, s, t, f in frames:
+        k, reason = classify(f)
+        late = False
+        if reason is None:
+            et = iso_time(parsed(f).get("time"))
+            late = et is not None and micros(t) - micros(et) > 60_000_000
+        caps[(c, s)] = (t, reason is not None, late)
+    g = defaultdict(lambda: [0, 0, 0, 0])
+    for (c, s), (t, bad, late) in caps.items():
+        row = g[(c, t.date())]
+        row[0] += 1
+        row[1] += bad
+        row[2] += late
+    by_conn = defaultdict(list)
+    for (c, s), (t, _, _) in caps.items():
+        by_conn[c].append((s, t))
+    for c, rows in by_conn.items():
+        rows.sort()
+        for (a, _), (b, tb) in zip(rows, rows[1:]):
+            if b - a > 1:
+                g[(c, tb.date())][3] += b - a - 1
+    expect(feed.feed_quality_daily(spark, d), [(c, day, *v) for (c, day), v in g.items()])
