@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,15 +52,30 @@ def ingest_subscribed_feed(
     store: TopicStore | None = None,
     rejects_path: str | None = None,
 ) -> DataFrame:
-    """Ingest only messages a connection subscribed to, plus unscoped ones; keep all rejects."""
+    """Ingest only messages a connection subscribed to, plus unscoped ones; keep all rejects.
+
+    As in ``ingest_frames``, frames are parsed once and the classified rows
+    kept on executor disk for the topic and reject writes.
+    """
     base = scratch_dir(spark, "ingest-subscribed")
     store = store or TopicStore.parquet(f"{base}/topics")
     rejects_path = rejects_path or f"{base}/rejects"
     pairs = subs.subscription_pairs(requests_table(spark, data_dir))
-    accepted, rejected = msg.split_rejects(msg.classify_frames(frames_table(spark, data_dir)))
-    selected = subs.filter_subscribed(accepted, pairs, keep_unscoped=True)
-    write_topic(encode_records(selected, topic), store, topic)
-    write_rejects(rejected.select(*FRAME_COLUMNS, "reason"), rejects_path)
+    classified = msg.classify_frames(frames_table(spark, data_dir))
+    classified = classified.withColumn("channel", msg.channel_of(F.col("key"))).withColumn(
+        "product_id", msg.product_of(F.col("payload"))
+    )
+    classified = classified.select(*FRAME_COLUMNS, "key", "reason", "channel", "product_id")
+    classified = classified.persist(StorageLevel.DISK_ONLY)
+    try:
+        accepted, rejected = msg.split_rejects(classified)
+        selected = subs.filter_subscribed(
+            accepted, pairs, keep_unscoped=True, channel=F.col("channel"), product=F.col("product_id")
+        )
+        write_topic(encode_records(selected, topic), store, topic)
+        write_rejects(rejected.select(*FRAME_COLUMNS, "reason"), rejects_path)
+    finally:
+        classified.unpersist()
     return read_topic(spark, store, [topic]).select(*[f.name for f in FEED_TOPIC.fields])
 
 
