@@ -161,3 +161,20 @@ def test_candles_and_dedupe_streams_run(spark, work):
     assert joined.count() > 0.9 * candles.count()
     d = spark.read.parquet(f"{work}/dedupe")
     assert d.select("product_id", "sequence").distinct().count() == d.count()
+
+
+def test_subscribed_stream_ingest_equals_batch(spark, work):
+    from feedlake.operators.subscriptions import subscription_pairs
+    from feedlake.plans import requests
+
+    d = data_dir("odd")
+    source = f"{work}/in"
+    waves(spark, "odd", source, n=1)(0)
+    pairs = subscription_pairs(requests.requests_table(spark, d))
+    store = TopicStore.parquet(f"{work}/topics")
+    qs = start_ingest(spark, source + "/*", store, "mkt.feed", f"{work}/ck/t", f"{work}/rejects", f"{work}/ck/r",
+                      max_files_per_trigger=1, trigger=ONCE, subscriptions=pairs)
+    await_all(qs)
+    cols = ["key", "value", "topic", "conn_id", "seq", "received_at"]
+    batch = requests.ingest_subscribed_feed(spark, d, store=TopicStore.parquet(f"{work}/bt"), rejects_path=f"{work}/br")
+    assert rows_of(read_topic(spark, store, ["mkt.feed"]), cols) == rows_of(batch, cols)
