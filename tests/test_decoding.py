@@ -125,3 +125,24 @@ def test_type_prefilter_keeps_escaped_types(spark):
     texts = ['{"type":"\\u0074icker","x":1}', '{"type":"ticker"}', '{"type":"l2update"}', '{"type":"tick"}', "[1]"]
     out = msg.accepted_messages(frames_of(spark, texts), types=("ticker",)).select("seq", "key").collect()
     assert sorted((r.seq, r.key) for r in out) == [(0, "ticker"), (1, "ticker")]
+
+
+def test_ingest_plan_has_no_shuffle(spark):
+    from feedlake.operators.records import encode_records
+
+    frames = feed.frames_table(spark, data_dir("odd"))
+    accepted, _ = msg.split_rejects(msg.classify_frames(frames))
+    plan = encode_records(accepted, "mkt.feed")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_subscription_selection_broadcasts_small_lookup(spark):
+    from feedlake.operators.subscriptions import filter_subscribed, subscription_pairs
+    from feedlake.plans import requests
+
+    d = data_dir("odd")
+    acc = msg.accepted_messages(feed.frames_table(spark, d))
+    sel = filter_subscribed(acc, subscription_pairs(requests.requests_table(spark, d)))
+    plan = sel._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
