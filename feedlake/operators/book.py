@@ -193,6 +193,81 @@ def _replay_quotes(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=QUOTE_COLUMNS)
 
 
+def _epoch_headers(rows: DataFrame) -> DataFrame:
+    """Message headers after a snapshot, with ``epoch`` (seq of the latest snapshot at or
+    before them) and ``book_sequence`` (highest sequence since that snapshot, before them)."""
+    keys = ["conn_id", "product_id"]
+    headers = rows.filter(F.col("idx") == 0).select("conn_id", "product_id", "seq", "sequence", "is_snapshot")
+    with_epoch = ordered_scan(
+        headers.withColumn("snap_at", F.when(F.col("is_snapshot"), F.col("seq"))),
+        keys, ["seq"], integer_bucket("seq"), last_value={"epoch": ("snap_at", True)}, materialize_input=False,
+    ).filter(F.col("epoch").isNotNull())
+    return ordered_scan(
+        with_epoch, keys + ["epoch"], ["seq"], integer_bucket("seq"),
+        prefix_max={"book_sequence": ("sequence", False)},
+    )
+
+
+def snapshot_drift(frames: DataFrame) -> DataFrame:
+    """How far each replayed book had drifted when the next snapshot of it arrived.
+
+    For every snapshot after a connection's first one for a product, the
+    book replayed from the previous snapshot and the updates applied since
+    (the rule of ``quote_series``) is compared level by level with the new
+    snapshot.  One row per such snapshot: conn_id, product_id, snapshot_seq,
+    rebuilt_levels, snapshot_levels and mismatched (levels missing on one
+    side or with another size).  Built by aggregation per price level, so no
+    replay is needed.
+    """
+    rows = book_rows(frames)
+    keys = ["conn_id", "product_id"]
+    scanned = _epoch_headers(rows)
+    applied = scanned.filter(~F.col("is_snapshot") & (F.col("sequence") > F.col("book_sequence"))).select(
+        *keys, "epoch", "seq"
+    )
+    snaps = scanned.filter("is_snapshot").select(*keys, "seq")
+    order = F.col("seq").cast("decimal(38,0)") * F.lit(10**9) + F.col("idx")
+    snap_rows = rows.filter((F.col("idx") > 0) & F.col("is_snapshot")).join(snaps, [*keys, "seq"], "left_semi")
+    changes = rows.filter((F.col("idx") > 0) & ~F.col("is_snapshot")).join(applied, [*keys, "seq"])
+    level = [*keys, "epoch", "side", "price"]
+    rebuilt = (
+        snap_rows.withColumn("epoch", F.col("seq")).select(*level, "size", order.alias("o"))
+        .unionByName(changes.select(*level, "size", order.alias("o")))
+        .groupBy(*level).agg(F.max_by("size", "o").alias("size"))
+        .filter(F.col("size") != 0)
+    )
+    following = ordered_scan(
+        snaps.withColumn("neg_seq", -F.col("seq")), keys, ["neg_seq"], integer_bucket("neg_seq"), prev=["seq"]
+    ).filter(F.col("prev_seq").isNotNull()).select(*keys, F.col("seq").alias("epoch"), F.col("prev_seq").alias("snapshot_seq"))
+    expected = (
+        snap_rows.groupBy(*keys, F.col("seq").alias("snapshot_seq"), "side", "price")
+        .agg(F.max_by("size", order).alias("size"))
+        .filter(F.col("size") != 0)
+        .join(following, [*keys, "snapshot_seq"])
+    )
+    got = rebuilt.join(following, [*keys, "epoch"])
+    cmp = got.alias("g").join(
+        expected.alias("e"),
+        [*keys, "epoch", "snapshot_seq", "side", "price"],
+        "full_outer",
+    )
+    per_level = cmp.select(
+        *keys, "snapshot_seq",
+        F.col("g.size").isNotNull().cast("long").alias("r"),
+        F.col("e.size").isNotNull().cast("long").alias("s"),
+        (~F.col("g.size").eqNullSafe(F.col("e.size"))).cast("long").alias("m"),
+    )
+    summary = per_level.groupBy(*keys, "snapshot_seq").agg(
+        F.sum("r").alias("rebuilt_levels"), F.sum("s").alias("snapshot_levels"), F.sum("m").alias("mismatched")
+    )
+    return following.join(summary, [*keys, "snapshot_seq"], "left").select(
+        *keys, "snapshot_seq",
+        F.coalesce("rebuilt_levels", F.lit(0).cast("long")).alias("rebuilt_levels"),
+        F.coalesce("snapshot_levels", F.lit(0).cast("long")).alias("snapshot_levels"),
+        F.coalesce("mismatched", F.lit(0).cast("long")).alias("mismatched"),
+    )
+
+
 def quote_series(frames: DataFrame, chunk_updates: int = 50_000) -> DataFrame:
     """Best bid and ask after every l2update a connection's book applied.
 
@@ -210,15 +285,7 @@ def quote_series(frames: DataFrame, chunk_updates: int = 50_000) -> DataFrame:
     """
     rows = book_rows(frames)
     keys = ["conn_id", "product_id"]
-    headers = rows.filter(F.col("idx") == 0).select("conn_id", "product_id", "seq", "sequence", "is_snapshot")
-    with_epoch = ordered_scan(
-        headers.withColumn("snap_at", F.when(F.col("is_snapshot"), F.col("seq"))),
-        keys, ["seq"], integer_bucket("seq"), last_value={"epoch": ("snap_at", True)}, materialize_input=False,
-    ).filter(F.col("epoch").isNotNull())
-    scanned = ordered_scan(
-        with_epoch, keys + ["epoch"], ["seq"], integer_bucket("seq"),
-        prefix_max={"book_sequence": ("sequence", False)},
-    )
+    scanned = _epoch_headers(rows)
     applied = scanned.filter(~F.col("is_snapshot") & (F.col("sequence") > F.col("book_sequence")))
     ranked = ordered_scan(
         applied.select(*keys, "epoch", "seq", F.lit(1).alias("one")), keys + ["epoch"], ["seq"], integer_bucket("seq"),
