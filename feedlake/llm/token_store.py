@@ -146,7 +146,7 @@ def _write_shard(folder: str, tokenizer: str, end_id: int):
         keys, counts = [], []
         with store.open_output_stream(f"{path}/{name}") as out:
             for batch in batches:
-                first = len(keys)
+                first, done = len(keys), len(counts)
                 for ids, sizes in encode.encode(batch.column("text")):
                     ids = np.insert(ids, np.cumsum(sizes), end_id)
                     out.write(ids.astype(f"<u{width}").tobytes())
@@ -154,8 +154,11 @@ def _write_shard(folder: str, tokenizer: str, end_id: int):
                 keys += batch.column("doc_id").to_pylist()
                 rows = np.arange(first, len(keys))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(np.full(len(rows), shard, np.int32)), pa.array(rows), pa.array([name] * len(rows), pa.string())],
-                    names=["doc_id", "shard", "row", "file"],
+                    [
+                        batch.column("doc_id"), pa.array(np.full(len(rows), shard, np.int32)), pa.array(rows),
+                        pa.array(np.concatenate(counts[done:] or [np.zeros(0, np.int64)])), pa.array([name] * len(rows), pa.string()),
+                    ],
+                    names=["doc_id", "shard", "row", "n_tokens", "file"],
                 )
             _write_index(out, width, keys, np.cumsum(np.concatenate(counts)) if counts else np.zeros(0, np.int64))
 
@@ -176,7 +179,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int) -> N
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .drop("_tie")
-        .mapInArrow(_write_shard(folder, tokenizer, end_id), "doc_id long, shard int, row long, file string")
+        .mapInArrow(_write_shard(folder, tokenizer, end_id), "doc_id long, shard int, row long, n_tokens long, file string")
     )
     listed.write.parquet(f"{folder}/documents")
 
@@ -210,14 +213,16 @@ def read_token_summary(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it, and ``ids_crc32`` covers
     its ids as little-endian unsigned 32-bit integers.
     """
+    listed = spark.read.parquet(f"{folder}/documents")
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = listed.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
+    sizes = sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    shards = (listed.agg(F.max("shard")).first()[0] or 0) + 1
     read = (
-        spark.read.parquet(f"{folder}/documents")
+        listed.repartition(shards, "shard")  # the list is short, but each shard is worth a task
         .groupBy("shard")
         .applyInArrow(_read_shard(folder), "doc_id long, shard int, start long, n_tokens long, ids_crc32 long")
     )
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = read.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
-    sizes = sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     return read.join(sizes, "shard").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32")
 
 

@@ -8,6 +8,7 @@ token there, so the ids of the pieces put together are the ids of the text.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from feedlake.llm import words as W
 
 #: Pieces in each half of a worker's cache, about 200 bytes each.
-CACHE_PIECES = 350_000
+CACHE_PIECES = 450_000
 
 VISIBLE = np.zeros(256, dtype=bool)
 VISIBLE[33:127] = True
@@ -38,14 +39,20 @@ class Encoder:
         self.old: dict[bytes, bytes] = {}
 
     def _pieces(self, pieces: list[bytes]) -> list[bytes]:
-        found = [self.young.get(p) or self.old.get(p) for p in pieces]
-        fresh = [i for i, ids in enumerate(found) if ids is None]
-        texts = [pieces[i].decode("utf-8", "replace") for i in fresh]
+        """The ids of each distinct piece as bytes. Pieces not met for long leave the cache."""
+        found = list(map(self.young.get, pieces))
+        absent = [i for i, ids in enumerate(found) if ids is None]
+        fresh = []
+        for i in absent:
+            found[i] = self.old.get(pieces[i])
+            if found[i] is None:
+                fresh.append(i)
+        texts = [str(pieces[i], "utf-8", "replace") for i in fresh]
         for i, encoded in zip(fresh, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            found[i] = np.array(encoded.ids, dtype=np.uint32).tobytes()
+            found[i] = array("I", encoded.ids).tobytes()
         if len(self.young) > CACHE_PIECES:
             self.young, self.old = {}, self.young
-        self.young.update(zip(pieces, found))
+        self.young.update((pieces[i], found[i]) for i in absent)
         return found
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -63,8 +70,10 @@ class Encoder:
             seen = VISIBLE[part]
             before, after = seen.copy(), seen | LETTER[part]
             before[1:] |= LETTER[part[:-1]]
-            cut = np.flatnonzero((part[1:-1] == 32) & before[:-2] & after[2:]) + 1
-            starts = np.unique(np.concatenate([cut, edges[:-1][np.diff(edges) > 0]]))
+            begins = np.zeros(len(part), dtype=bool)
+            begins[1:-1] = (part[1:-1] == 32) & before[:-2] & after[2:]
+            begins[edges[:-1][np.diff(edges) > 0]] = True
+            starts = np.flatnonzero(begins)
             ends = np.append(starts[1:], len(part))
             _, first, piece = np.unique(W.hash_spans(part, starts, ends, W.EXACT_VALUES), return_index=True, return_inverse=True)
             body = part.tobytes()
