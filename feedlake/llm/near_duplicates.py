@@ -40,19 +40,6 @@ def short_keys(threshold: float) -> int:
     return math.ceil(math.log(MISS_RATE / 2) / math.log(1 - threshold**HASHES_PER_KEY))
 
 
-def _sets(run: W.Run, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """(distinct shingles in ascending order, count) for each row of a run."""
-    found, counts = W.shingles(run, size)
-    edge = np.concatenate([[0], np.cumsum(counts)])
-    for low, high in zip(edge[:-1], edge[1:]):
-        found[low:high].sort()
-    fresh = np.ones(len(found), dtype=bool)
-    fresh[1:] = found[1:] != found[:-1]
-    fresh[edge[:-1][counts > 0]] = True
-    owner = np.repeat(np.arange(len(counts)), counts)[fresh]
-    return found[fresh], np.bincount(owner, minlength=len(counts))
-
-
 def _classes(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """A 64-bit name of each row's set; rows without shingles get 0."""
     full = counts > 0
@@ -79,7 +66,7 @@ def _sign(size: int, n_keys: int):
         for batch in batches:
             for run in W.runs(batch.column("text")):
                 rows = batch.slice(run.first_row, len(run.counts))
-                found, counts = _sets(run, size)
+                found, counts = W.distinct(*W.shingles(run, size))
                 full = counts > 0
                 keys = np.zeros((len(counts), 2 * n_keys), dtype=np.uint64)
                 if full.any():
@@ -102,7 +89,7 @@ def _shingle_sets(size: int):
         for batch in batches:
             for run in W.runs(batch.column("text")):
                 rows = batch.slice(run.first_row, len(run.counts))
-                found, counts = _sets(run, size)
+                found, counts = W.distinct(*W.shingles(run, size))
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32) * 8
                 body = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(found)])
                 yield pa.RecordBatch.from_arrays(

@@ -46,14 +46,12 @@ def aspects(run: W.Run) -> np.ndarray:
     """(rows, labellers) values behind the votes; 0 for texts of under ``MIN_WORDS`` words."""
     per_byte = lambda table: np.diff(np.concatenate([[0], np.cumsum(table[run.data])])[run.row_start])
     words = np.maximum(run.counts, 1)
-    first = run.first_word
     row = np.repeat(np.arange(len(run.counts)), run.counts)
     same = np.zeros(len(row), dtype=bool)
     same[1:] = (run.hashes[1:] == run.hashes[:-1]) & (row[1:] == row[:-1])
     found, counts = W.shingles(run, 5, short=False)
-    edge = np.concatenate([[0], np.cumsum(counts)])
-    distinct = np.array([len(np.unique(found[a:b])) for a, b in zip(edge[:-1], edge[1:])])
-    different = np.array([len(np.unique(run.hashes[a:b])) for a, b in zip(first[:-1], first[1:])])
+    distinct = W.distinct(found, counts)[1]
+    different = W.distinct(run.hashes.copy(), run.counts)[1]
     out = np.stack(
         [
             per_byte(SYMBOL) / words,

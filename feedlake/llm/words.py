@@ -158,3 +158,14 @@ def shingles(run: Run, size: int, short: bool = True) -> tuple[np.ndarray, np.nd
         for i in np.flatnonzero(lacking)
     ]
     return out, counts
+
+
+def distinct(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct values of each row in ascending order, their count); ``values`` is sorted in place."""
+    edge = np.concatenate([[0], np.cumsum(counts)])
+    for low, high in zip(edge[:-1], edge[1:]):
+        values[low:high].sort()
+    fresh = np.ones(len(values), dtype=bool)
+    fresh[1:] = values[1:] != values[:-1]
+    fresh[edge[:-1][counts > 0]] = True
+    return values[fresh], np.bincount(np.repeat(np.arange(len(counts)), counts)[fresh], minlength=len(counts))
