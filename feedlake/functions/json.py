@@ -158,7 +158,7 @@ def string_array(m: Column) -> Column:
 
 
 # ISO-8601 instant in UTC: date, time, up to six fraction digits and Z or +00:00.
-ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)$"
+ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|\+00:00)\z"
 
 
 def iso_utc_timestamp(s: Column) -> Column:
@@ -168,7 +168,7 @@ def iso_utc_timestamp(s: Column) -> Column:
 
 def plain_decimal_pattern(max_scale: int | None) -> str:
     frac = r"(\.[0-9]+)?" if max_scale is None else r"(\.[0-9]{1,%d})?" % max_scale
-    return r"^-?[0-9]+" + frac + "$"
+    return r"^-?[0-9]+" + frac + r"\z"
 
 
 def plain_decimal(s: Column, precision: int = 24, scale: int = 8, max_scale: int | None = 8) -> Column:

@@ -34,24 +34,22 @@ from feedlake.operators.ordered import integer_bucket, ordered_scan
 from feedlake.session import materialize
 
 DECIMAL = "decimal(24,8)"
-UNITS = 100_000_000  # prices and sizes are carried as integers of 1e-8
 
 # The replay function is shipped to Python workers by value, so executors do
 # not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEVEL = "struct<side:string,price:bigint,size:bigint>"
+LEVEL = "struct<side:string,price:decimal(24,8),size:decimal(24,8)>"
 
 
-def _units(e: Column, i: int) -> Column:
-    d = plain_decimal(as_string(F.try_variant_get(e, f"$[{i}]", "variant")), 24, 8, None)
-    return (d * F.lit(UNITS)).cast("long")
+def _number(e: Column, i: int) -> Column:
+    return plain_decimal(as_string(F.try_variant_get(e, f"$[{i}]", "variant")), 24, 8, None)
 
 
 def _snapshot_levels(payload: Column) -> Column:
     def side(name: str, label: str) -> Column:
         entries = F.coalesce(F.try_variant_get(member(payload, name), "$", "array<variant>"), F.array().cast("array<variant>"))
-        return F.transform(entries, lambda e: F.struct(F.lit(label).alias("side"), _units(e, 0).alias("price"), _units(e, 1).alias("size")))
+        return F.transform(entries, lambda e: F.struct(F.lit(label).alias("side"), _number(e, 0).alias("price"), _number(e, 1).alias("size")))
 
     return F.concat(side("bids", "buy"), side("asks", "sell"))
 
@@ -62,7 +60,7 @@ def _update_changes(payload: Column) -> Column:
     def change(e: Column) -> Column:
         side = as_string(F.try_variant_get(e, "$[0]", "variant"))
         ok = side.isin("buy", "sell") & F.try_variant_get(e, "$[3]", "variant").isNull()
-        return F.struct(F.when(ok, side).alias("side"), _units(e, 1).alias("price"), _units(e, 2).alias("size"))
+        return F.struct(F.when(ok, side).alias("side"), _number(e, 1).alias("price"), _number(e, 2).alias("size"))
 
     return F.transform(entries, change)
 
@@ -90,10 +88,6 @@ def book_rows(frames: DataFrame) -> DataFrame:
     return materialize(rows.filter(valid).distinct(), "book-rows")
 
 
-def _to_decimal(c: str) -> Column:
-    return (F.col(c).cast("decimal(20,0)") / F.lit(UNITS).cast("decimal(9,0)")).cast(DECIMAL).alias(c)
-
-
 def final_books(frames: DataFrame) -> DataFrame:
     """Each (conn_id, product_id) book after its latest snapshot and the newer updates after it."""
     rows = book_rows(frames)
@@ -119,13 +113,13 @@ def final_books(frames: DataFrame) -> DataFrame:
         "conn_id", "product_id", F.coalesce("last_sequence", "snap_sequence").alias("book_sequence")
     )
     return levels.join(seqs, ["conn_id", "product_id"]).select(
-        "conn_id", "product_id", "side", _to_decimal("price"), _to_decimal("size"), "book_sequence"
+        "conn_id", "product_id", "side", "price", "size", "book_sequence"
     )
 
 
 QUOTE_SCHEMA = (
-    "conn_id long, seq long, product_id string, sequence long, best_bid long, "
-    "best_bid_size long, best_ask long, best_ask_size long"
+    f"conn_id long, seq long, product_id string, sequence long, best_bid {DECIMAL}, "
+    f"best_bid_size {DECIMAL}, best_ask {DECIMAL}, best_ask_size {DECIMAL}"
 )
 QUOTE_COLUMNS = ["conn_id", "seq", "product_id", "sequence", "best_bid", "best_bid_size", "best_ask", "best_ask_size"]
 
@@ -143,8 +137,8 @@ def _replay_quotes(pdf: pd.DataFrame) -> pd.DataFrame:
     snaps = pdf["is_snapshot"].to_numpy()
     seqnos = pdf["sequence"].to_numpy()
     sides = pdf["side"].to_numpy()
-    prices = pdf["price"].to_numpy(dtype="int64", na_value=0)
-    sizes = pdf["size"].to_numpy(dtype="int64", na_value=0)
+    prices = pdf["price"].to_numpy()
+    sizes = pdf["size"].to_numpy()
     conn = int(pdf["conn_id"].iloc[0])
     product = pdf["product_id"].iloc[0]
     bids: dict = {}
@@ -173,7 +167,7 @@ def _replay_quotes(pdf: pd.DataFrame) -> pd.DataFrame:
             else:
                 pending = (int(seqs[i]), int(seqnos[i]))
             continue
-        price, size = int(prices[i]), int(sizes[i])
+        price, size = prices[i], sizes[i]
         if sides[i] == "buy":
             if size == 0:
                 bids.pop(price, None)
@@ -324,7 +318,4 @@ def quote_series(frames: DataFrame, chunk_updates: int = 50_000) -> DataFrame:
     )
     replay = base.unionByName(updates)
     quotes = replay.groupBy(*keys, "epoch", "chunk").applyInPandas(_replay_quotes, QUOTE_SCHEMA)
-    return quotes.select(
-        "conn_id", "seq", "product_id", "sequence", _to_decimal("best_bid"), _to_decimal("best_bid_size"),
-        _to_decimal("best_ask"), _to_decimal("best_ask_size"),
-    )
+    return quotes.select(*QUOTE_COLUMNS)

@@ -114,7 +114,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         .when(action == "subscribe", F.lit("action_subscribe"))
         .when(action == "auth", F.lit("auth"))
     )
-    pairs = F.coalesce(F.size(_channel_pairs(req)), F.lit(0)) + F.coalesce(F.size(_action_pairs(req)), F.lit(0))
+    count = lambda found: F.when(found.isNotNull(), F.size(found)).otherwise(0)  # size(NULL) is -1 without ANSI mode
+    pairs = count(_channel_pairs(req)) + count(_action_pairs(req))
     p = p.select("request_id", "conn_id", "req", kind.alias("kind"), pairs.cast("long").alias("pairs"))
     reason = (
         F.when(F.col("req").isNull(), F.lit("malformed_json"))

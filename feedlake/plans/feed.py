@@ -8,7 +8,6 @@ arguments and otherwise use a fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,19 +33,13 @@ def frames_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_frames(frames: DataFrame, store: TopicStore, topic: str, rejects_path: str) -> None:
     """Append accepted frames to ``topic`` keyed by type; append the rest to ``rejects_path``.
 
-    Accepted and rejected rows together are exactly the input rows.  The
-    frames are parsed once: the classified rows (frame columns, key and
-    reason, no parsed value) are kept on executor disk for the two writes,
-    and blocks lost with an executor are recomputed from the input.
+    Accepted and rejected rows together are exactly the input rows.  Each
+    write reads and parses the frames on its own: neither shuffles, and no
+    second copy of the capture has to be kept between them.
     """
-    classified = msg.classify_frames(frames).select(*FRAME_COLUMNS, "key", "reason")
-    classified = classified.persist(StorageLevel.DISK_ONLY)
-    try:
-        accepted, rejected = msg.split_rejects(classified)
-        write_topic(encode_records(accepted, topic), store, topic)
-        write_rejects(rejected.select(*FRAME_COLUMNS, "reason"), rejects_path)
-    finally:
-        classified.unpersist()
+    accepted, rejected = msg.split_rejects(msg.classify_frames(frames).select(*FRAME_COLUMNS, "key", "reason"))
+    write_topic(encode_records(accepted, topic), store, topic)
+    write_rejects(rejected.select(*FRAME_COLUMNS, "reason"), rejects_path)
 
 
 def ingest_feed_to_topic(

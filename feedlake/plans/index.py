@@ -19,6 +19,10 @@ from feedlake.operators.joins import broadcast_if_small
 from feedlake.sources.tables import read_table
 
 
+# End of the year 9999; a larger number isn't in milliseconds.
+LATEST_MILLI = 253_402_300_799_999
+
+
 def index_events(frames: DataFrame) -> DataFrame:
     """One row per object element of each frame that is exactly one JSON array."""
     parsed = with_strict_json(frames, "frame", "payload")
@@ -28,6 +32,7 @@ def index_events(frames: DataFrame) -> DataFrame:
         F.posexplode(F.try_variant_get(F.col("payload"), "$", "array<variant>")).alias("pos", "el"),
     )
     el = el.filter(kind_of_variant(F.col("el")) == "object")
+    millis = as_integer(member(F.col("el"), "t"))
     return el.select(
         "conn_id",
         "seq",
@@ -37,7 +42,7 @@ def index_events(frames: DataFrame) -> DataFrame:
         string_member(F.col("el"), "sym").alias("sym"),
         string_member(F.col("el"), "status").alias("status"),
         as_double(member(F.col("el"), "val")).alias("val"),
-        F.timestamp_millis(as_integer(member(F.col("el"), "t"))).alias("event_time"),
+        F.timestamp_millis(F.when(millis.between(0, LATEST_MILLI), millis)).alias("event_time"),
     )
 
 

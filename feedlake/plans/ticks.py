@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.text import utf8_bytes
 from feedlake.operators.ticks import encode_ticks, key_by_literal
 from feedlake.session import scratch_dir
-from feedlake.sources.tables import read_table
+from feedlake.sources.tables import read_table, table_path
 from feedlake.sources.topics import TopicStore, read_topic, write_topic
 
 def dedupe_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +44,31 @@ def publish_price_ticks(
     return read_topic(spark, store, [topic]).select("tick_id", "key", "value", "topic")
 
 
+def publish_fixed_key_ticks(
+    spark: SparkSession,
+    data_dir: str,
+    key: str = "BTC-USD",
+    topic: str = "mkt.sim-ticks",
+    store: TopicStore | None = None,
+) -> DataFrame:
+    """Append the price series in ``events`` (ts, value), which names no product, to a topic under one key.
+
+    Rows without a time or a finite value are not published.
+    """
+    store = store or TopicStore.parquet(f"{scratch_dir(spark, 'fixed-key-ticks')}/topics")
+    finite = F.col("price").isNotNull() & ~F.isnan("price") & (F.abs("price") < float("inf"))
+    t = spark.read.parquet(table_path(data_dir, "events"))
+    t = t.select("event_id", F.col("ts").cast("timestamp").alias("tick_time"), F.col("value").cast("double").alias("price"))
+    recs = encode_ticks(key_by_literal(t.filter(F.col("tick_time").isNotNull() & finite), key)).select(
+        F.col("event_id").cast("long"),
+        utf8_bytes(F.col("key")).alias("key"),
+        utf8_bytes(F.col("frame")).alias("value"),
+        F.lit(topic).alias("topic"),
+    )
+    write_topic(recs, store, topic)
+    return read_topic(spark, store, [topic]).select("event_id", "key", "value", "topic")
+
+
 # Check SQL (DuckDB, tables registered as views under their names).
 DEDUPE_PRICE_TICKS = """
 SELECT min(tick_id) AS tick_id, product_id, tick_time AT TIME ZONE 'UTC' AS tick_time, price, count(*) AS copies

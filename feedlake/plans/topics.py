@@ -19,7 +19,7 @@ from feedlake.operators.records import require_valid
 from pyspark.sql.types import DateType, StructField, StructType
 
 from feedlake.schemas import OFFSET_COMMITS, RECORDS
-from feedlake.session import scratch_dir
+from feedlake.session import materialize, scratch_dir
 from feedlake.sources import fs
 from feedlake.sources.tables import read_table
 
@@ -36,6 +36,11 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("topic", "partition", "offset", "key_text", "value_text", "reason")
 
 
+# Years 1 to 9999, the times that a TIMESTAMP should hold.
+EARLIEST_SECOND = -62_135_596_800
+LATEST_SECOND = 253_402_300_799
+
+
 def decode_tick_records(spark: SparkSession, data_dir: str, topic: str = "mkt.sim-ticks") -> DataFrame:
     """Typed product, time and price of each simulated tick record, with the first decoding problem."""
     r = records_table(spark, data_dir).filter(F.col("topic") == topic)
@@ -46,7 +51,10 @@ def decode_tick_records(spark: SparkSession, data_dir: str, topic: str = "mkt.si
     price = member(F.col("obj"), "price")
     price_text = F.when(F.schema_of_variant(price) == "STRING", F.try_variant_get(price, "$", "string"))
     price_ok = price_text.rlike(plain_decimal_pattern(None))
-    micros = F.round(F.try_variant_get(date, "$", "decimal(38,12)") * F.lit(1_000_000), 0).cast("long")
+    seconds = F.try_variant_get(date, "$", "decimal(38,12)")
+    micros = F.when(
+        seconds.between(EARLIEST_SECOND, LATEST_SECOND), F.round(seconds.cast("decimal(24,12)") * F.lit(1_000_000), 0).cast("long")
+    )
     d = d.select(
         "partition",
         "offset",
@@ -55,7 +63,7 @@ def decode_tick_records(spark: SparkSession, data_dir: str, topic: str = "mkt.si
         F.when(price_ok, price_text.try_cast("decimal(18,8)")).alias("price"),
         F.when(F.col("key_text").isNull(), F.lit("bad_key"))
         .when(F.col("obj").isNull(), F.lit("bad_json"))
-        .when(~is_number(date) | date.isNull(), F.lit("bad_date"))
+        .when(~is_number(date) | micros.isNull(), F.lit("bad_date"))
         .when(price_text.isNull() | ~price_ok, F.lit("bad_price"))
         .alias("reason"),
     )
@@ -217,17 +225,17 @@ def resume_group_from_commits(
         F.col("offset") >= F.coalesce(F.col("start"), F.lit(0).cast("long"))
     )
     out = pending.select(F.lit(group).alias("group_id"), "topic", "partition", "offset", "key", "value", "timestamp")
+    out = materialize(out, f"resumed-{group}")
     out.write.mode("append").parquet(sink)
-    written = spark.read.parquet(sink)
     latest = commits.agg(F.max("committed_at").alias("t")).collect()[0]["t"]
     now = F.current_timestamp()
     if latest is not None:
         now = F.greatest(now, F.lit(latest) + F.expr("INTERVAL 1 MICROSECOND"))
-    progress = written.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
+    progress = out.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
     progress.select(F.lit(group).alias("group_id"), "topic", "partition", "offset", now.alias("committed_at")).write.mode(
         "append"
     ).parquet(progress_path)
-    return spark.read.parquet(sink)
+    return out
 
 
 def archive_topic_by_day(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
