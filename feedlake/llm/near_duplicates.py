@@ -178,7 +178,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: in
         F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_CLASSES)).cast("int").alias("blocks")
     )
     members = members.join(sizes, "family").select("row_key", "class", "family", "blocks")
-    full = texts.select("row_key", "text").join(members, "row_key").mapInArrow(
+    # A merge join at every size: the members grow with the corpus and are not for broadcasting.
+    full = texts.select("row_key", "text").join(members.hint("merge"), "row_key").mapInArrow(
         _shingle_sets(shingle_words), "class long, family long, blocks int, shingles binary"
     )
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
