@@ -138,7 +138,8 @@ def mix_sources(docs: DataFrame, weights: dict, block_words: int = 2048, most: f
         .withColumn("first_word", F.greatest(F.lit(0), F.col("block") * length - F.col("begin")))
         .withColumn("n_words", F.least("size", (F.col("block") + 1) * length - F.col("begin")) - F.col("first_word"))
     )
-    pieces = packed.join(drawn, ["source_no", "block"]).select("shard", "draw", "row", "first_word", "n_words")
+    # Spark takes the draws for tiny, as they come from a short range, but they grow with the corpus.
+    pieces = packed.join(drawn.hint("merge"), ["source_no", "block"]).select("shard", "draw", "row", "first_word", "n_words")
     return pieces, known.drop("start", "source_start", "source_no")
 
 
