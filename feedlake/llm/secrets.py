@@ -10,8 +10,10 @@ ordinary samples don't reach, the string counts as a secret.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -93,9 +95,11 @@ def spans(text: str, model: RandomnessModel) -> list[tuple[int, int, int]]:
     for start, end in strings:
         for kind, pattern in ((1, ACCESS), (2, HEX)):
             found += [(m.start(), kind, m.end()) for m in pattern.finditer(text, start, end)]
-    base = list(found)
+    found.sort()
+    starts, reach = [a for a, _, _ in found], list(accumulate((b for _, _, b in found), max))
     for start, end in strings:
-        free = not any(a < end and start < b for a, _, b in base)
+        before = bisect_left(starts, end)
+        free = not before or reach[before - 1] <= start
         if free and MIXED.search(text, start, end) and model.score(text[start:end]) > model.margin:
             found.append((start, 3, end))
     return sorted(found)
