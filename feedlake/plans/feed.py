@@ -20,7 +20,7 @@ from feedlake.operators.records import encode_records
 from feedlake.schemas import FEED_TOPIC, FRAMES
 from feedlake.session import materialize, scratch_dir
 from feedlake.sources.tables import read_table
-from feedlake.sources.topics import TopicStore, read_topic, write_rejects, write_topic
+from feedlake.sources.topics import TopicStore, published_columns, read_topic, write_rejects, write_topic
 from feedlake.streaming.consumer import consume_available
 
 FRAME_COLUMNS = [f.name for f in FRAMES.fields]
@@ -57,7 +57,7 @@ def ingest_feed_to_topic(
     store = store or TopicStore.parquet(f"{base}/topics")
     rejects_path = rejects_path or f"{base}/rejects"
     ingest_frames(frames_table(spark, data_dir), store, topic, rejects_path)
-    return read_topic(spark, store, [topic]).select(*[f.name for f in FEED_TOPIC.fields])
+    return read_topic(spark, store, [topic]).select(*published_columns(store, FEED_TOPIC.names))
 
 
 def decode_frames(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from feedlake.plans.feed import FRAME_COLUMNS, frames_table
 from feedlake.schemas import FEED_TOPIC
 from feedlake.session import scratch_dir
 from feedlake.sources.tables import read_table
-from feedlake.sources.topics import TopicStore, read_topic, write_rejects, write_topic
+from feedlake.sources.topics import TopicStore, published_columns, read_topic, write_rejects, write_topic
 
 
 def requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def ingest_subscribed_feed(
     )
     write_topic(encode_records(selected, topic), store, topic)
     write_rejects(rejected.select(*FRAME_COLUMNS, "reason"), rejects_path)
-    return read_topic(spark, store, [topic]).select(*[f.name for f in FEED_TOPIC.fields])
+    return read_topic(spark, store, [topic]).select(*published_columns(store, FEED_TOPIC.names))
 
 
 def unsubscribed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from feedlake.functions.text import utf8_bytes
 from feedlake.operators.ticks import encode_ticks, key_by_literal
 from feedlake.session import scratch_dir
 from feedlake.sources.tables import read_table, table_path
-from feedlake.sources.topics import TopicStore, read_topic, write_topic
+from feedlake.sources.topics import TopicStore, published_columns, read_topic, write_topic
 
 def dedupe_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (product_id, tick_time, price), NULL equal to NULL, with the smallest tick_id."""
@@ -41,7 +41,7 @@ def publish_price_ticks(
         F.lit(topic).alias("topic"),
     )
     write_topic(recs, store, topic)
-    return read_topic(spark, store, [topic]).select("tick_id", "key", "value", "topic")
+    return read_topic(spark, store, [topic]).select(*published_columns(store, ["tick_id", "key", "value", "topic"]))
 
 
 def publish_fixed_key_ticks(
@@ -66,7 +66,7 @@ def publish_fixed_key_ticks(
         F.lit(topic).alias("topic"),
     )
     write_topic(recs, store, topic)
-    return read_topic(spark, store, [topic]).select("event_id", "key", "value", "topic")
+    return read_topic(spark, store, [topic]).select(*published_columns(store, ["event_id", "key", "value", "topic"]))
 
 
 # Check SQL (DuckDB, tables registered as views under their names).

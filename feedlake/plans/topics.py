@@ -81,18 +81,26 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
         prefix_max={"max_prior_ts": ("timestamp", False)},
     )
     regress = scanned.groupBy("topic", "partition").agg(
-        F.sum((F.col("timestamp") < F.col("max_prior_ts")).cast("long")).alias("ts_regressions")
-    )
-    stats = r.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"),
+        F.sum((F.col("timestamp") < F.col("max_prior_ts")).cast("long")).alias("ts_regressions"),
         F.count_distinct("offset").alias("distinct_offsets"),
-        F.count_distinct("key").alias("distinct_keys"),
-        F.sum(F.col("key").isNull().cast("long")).alias("null_keys"),
-        F.sum(F.col("value").isNull().cast("long")).alias("null_values"),
-        F.min("timestamp").alias("min_ts"),
-        F.max("timestamp").alias("max_ts"),
+    )
+    per_key = r.groupBy("topic", "partition", "key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("offset").alias("first"),
+        F.max("offset").alias("last"),
+        F.sum(F.col("value").isNull().cast("long")).alias("nulls"),
+        F.min("timestamp").alias("earliest"),
+        F.max("timestamp").alias("latest"),
+    )
+    stats = per_key.groupBy("topic", "partition").agg(
+        F.sum("n").alias("records"),
+        F.min("first").alias("min_offset"),
+        F.max("last").alias("max_offset"),
+        F.count("key").alias("distinct_keys"),
+        F.sum(F.when(F.col("key").isNull(), F.col("n")).otherwise(0)).alias("null_keys"),
+        F.sum("nulls").alias("null_values"),
+        F.min("earliest").alias("min_ts"),
+        F.max("latest").alias("max_ts"),
     )
     return stats.join(regress, ["topic", "partition"]).select(
         "topic",
@@ -122,22 +130,18 @@ def records_per_key_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose key and value bytes already appeared at a smaller offset of the same partition."""
-    r = records_table(spark, data_dir).select("topic", "partition", "key", "value", "offset", "timestamp")
-    firsts = (
-        r.groupBy("topic", "partition", "key", "value")
-        .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-    )
-    a, b = r.alias("a"), broadcast_if_small(firsts).alias("b")
-    cond = (
-        (F.col("a.topic") == F.col("b.topic"))
-        & (F.col("a.partition") == F.col("b.partition"))
-        & F.col("a.key").eqNullSafe(F.col("b.key"))
-        & F.col("a.value").eqNullSafe(F.col("b.value"))
-    )
-    j = a.join(b, cond).filter(F.col("a.offset") > F.col("b.first_offset"))
-    return j.select("a.topic", "a.partition", "a.offset", "b.first_offset", "a.timestamp")
+    """Records whose key and value bytes already appeared at a smaller offset of the same partition.
+
+    Bytes are compared by their SHA-256 digests, so no record value is shuffled. A NULL has an empty digest.
+    """
+    digest = lambda column: F.coalesce(F.sha2(column, 256), F.lit("")).alias(f"{column}_digest")
+    r = records_table(spark, data_dir).select("topic", "partition", digest("key"), digest("value"), "offset", "timestamp")
+    r = materialize(r, "record-digests")
+    same = ["topic", "partition", "key_digest", "value_digest"]
+    firsts = r.groupBy(*same).agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+    firsts = firsts.filter(F.col("last_offset") > F.col("first_offset"))
+    j = r.join(firsts, same).filter(F.col("offset") > F.col("first_offset"))
+    return j.select("topic", "partition", "offset", "first_offset", "timestamp")
 
 
 def compact_topic_latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

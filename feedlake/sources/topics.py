@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedlake.schemas import RECORDS
 from feedlake.sources import fs
 
 OWNER_FILE = "_feedlake_checkpoint"
@@ -45,6 +46,15 @@ class TopicStore:
         return f"{self.location}/{topic}"
 
 
+def published_columns(store: TopicStore, columns: list[str]) -> list[str]:
+    """Columns to return for records published to ``store``.
+
+    A Parquet store keeps the writer's own ``columns``, such as where a record came
+    from. A broker keeps none but key and value, and adds its own positions.
+    """
+    return [f.name for f in RECORDS.fields] if store.format == "kafka" else columns
+
+
 def _kafka_options(store: TopicStore) -> dict:
     opts = {"kafka.bootstrap.servers": store.location}
     opts.update(store.options)
@@ -134,7 +144,7 @@ def read_topic(
             .option("subscribe", ",".join(topics))
             .option("startingOffsets", starting_offsets)
             .load()
-            .select("key", "value", "topic", "partition", "offset", "timestamp")
+            .select(*published_columns(store, []))
         )
     parts = []
     for topic in topics:
