@@ -99,9 +99,13 @@ def kind_of_text(text: Column | str, parsed: Column) -> Column:
 
 def kind_of_variant(v: Column) -> Column:
     """JSON kind of a VARIANT value, NULL for SQL NULL (an absent member)."""
-    s = F.schema_of_variant(v)
+    return kind_of_schema(F.schema_of_variant(v))
+
+
+def kind_of_schema(s: Column) -> Column:
+    """JSON kind named by the text that ``schema_of_variant`` gives, NULL for NULL."""
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(s.isNull(), F.lit(None).cast("string"))
         .when(s.startswith("OBJECT"), "object")
         .when(s.startswith("ARRAY"), "array")
         .when(s == "STRING", "string")

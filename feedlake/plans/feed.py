@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.json import iso_utc_timestamp, kind_of_variant, string_member
+from feedlake.functions.json import iso_utc_timestamp, kind_of_schema, string_member
 from feedlake.functions.text import code_points, utf8_length
 from feedlake.functions.time import millis_between, seconds_between, utc_date, utc_floor
 from feedlake.operators import messages as msg
@@ -141,21 +141,20 @@ def sliding_message_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-level members per message type: how many messages carry each, and their JSON kinds."""
+    """Top-level members per message type: how many messages carry each, and their JSON kinds.
+
+    Repeated captures are removed while a message is still one row with the list of
+    its members; the list is unfolded only after that shuffle.
+    """
     acc = msg.accepted_messages(frames_table(spark, data_dir))
-    members = acc.select(
-        "conn_id",
-        "seq",
-        F.col("key").alias("msg_type"),
-        F.explode_outer(F.try_variant_get(F.col("payload"), "$", "map<string,variant>")).alias("field", "value"),
-    )
-    members = members.select("conn_id", "seq", "msg_type", "field", kind_of_variant(F.col("value")).alias("kind"))
-    members = materialize(members.distinct(), "members")
-    totals = members.select("conn_id", "seq", "msg_type").distinct().groupBy("msg_type").agg(
-        F.count(F.lit(1)).alias("messages")
-    )
+    entries = F.map_entries(F.try_variant_get(F.col("payload"), "$", "map<string,variant>"))
+    schemas = F.transform(entries, lambda e: F.struct(e["key"].alias("field"), F.schema_of_variant(e["value"]).alias("schema")))
+    members = F.transform(schemas, lambda m: F.struct(m["field"].alias("field"), kind_of_schema(m["schema"]).alias("kind")))
+    messages = acc.select("conn_id", "seq", F.col("key").alias("msg_type"), members.alias("members"))
+    messages = materialize(msg.distinct_captures(messages).select("msg_type", "members"), "members")
+    totals = messages.groupBy("msg_type").agg(F.count(F.lit(1)).alias("messages"))
     per = (
-        members.filter(F.col("field").isNotNull())
+        messages.select("msg_type", F.inline("members"))
         .groupBy("msg_type", "field")
         .agg(F.count(F.lit(1)).alias("frames"), F.sort_array(F.collect_set("kind")).alias("kinds"))
     )

@@ -52,6 +52,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def length(spark: SparkSession, path: str) -> int:
     fs, p = _fs(spark, path)
     return int(fs.getFileStatus(p).getLen())

@@ -10,6 +10,10 @@ With ``partition_by`` the table is split by the values of one column (a
 day, say) and versioned per partition: a batch rewrites only the
 partitions it touches, so the cost of a merge follows the batch, not the
 whole history.
+
+A table object removes versions that it has written itself once
+``KEEP_VERSIONS`` newer ones are complete. That leaves a reader of a recent
+version time to finish. Versions of earlier runs stay.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from feedlake.sources import fs
 
 Combine = Callable[[DataFrame], DataFrame]
 
+KEEP_VERSIONS = 5
+
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], partition_by: str | None = None):
@@ -31,6 +37,7 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.partition_by = partition_by
+        self._written: dict[str, list[str]] = {}
 
     def _part_dir(self, value) -> str:
         return self.path if self.partition_by is None else f"{self.path}/{self.partition_by}={value}"
@@ -74,6 +81,13 @@ class KeyedTable:
         if self.partition_by is None:
             self._merge_into(self.path, batch, version, combine)
             return
+        batch = batch.persist()  # computed once for all partitions
+        try:
+            self._merge_partitions(batch, version, combine)
+        finally:
+            batch.unpersist()
+
+    def _merge_partitions(self, batch: DataFrame, version: int, combine: Combine) -> None:
         touched = [r[0] for r in batch.select(self.partition_by).distinct().collect()]
 
         def merge_one(value) -> None:
@@ -87,7 +101,13 @@ class KeyedTable:
     def _merge_into(self, part_dir: str, batch: DataFrame, version: int, combine: Combine) -> None:
         base = self._latest(part_dir, version)
         rows = batch if base is None else self.spark.read.parquet(base).unionByName(batch)
-        combine(rows).write.mode("overwrite").parquet(f"{part_dir}/v={version:012d}")
+        path = f"{part_dir}/v={version:012d}"
+        combine(rows).write.mode("overwrite").parquet(path)
+        written = self._written.setdefault(part_dir, [])
+        if path not in written:
+            written.append(path)
+        while len(written) > KEEP_VERSIONS:
+            fs.delete(self.spark, written.pop(0))
 
 
 def add_counts(keys: list[str], counts: list[str]) -> Combine:

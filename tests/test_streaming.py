@@ -11,6 +11,7 @@ from feedlake.sources.topics import TopicStore, read_topic, write_topic
 from feedlake.streaming import analytics
 from feedlake.streaming.consumer import consume_available, replay_topics
 from feedlake.streaming.ingest import await_all, start_ingest
+from feedlake.streaming.keyed_table import KEEP_VERSIONS, KeyedTable, add_counts
 from helpers import expect, rows_of
 
 ONCE = {"availableNow": True}
@@ -178,3 +179,18 @@ def test_subscribed_stream_ingest_equals_batch(spark, work):
     cols = ["key", "value", "topic", "conn_id", "seq", "received_at"]
     batch = requests.ingest_subscribed_feed(spark, d, store=TopicStore.parquet(f"{work}/bt"), rejects_path=f"{work}/br")
     assert rows_of(read_topic(spark, store, ["mkt.feed"]), cols) == rows_of(batch, cols)
+
+
+@pytest.mark.parametrize("partition_by, folder", [(None, "whole"), ("day", "by-day")])
+def test_keyed_table_removes_only_its_own_old_versions(spark, tmp_path, partition_by, folder):
+    keys = ["day", "k"]
+    batch = spark.createDataFrame([("d1", "a", 1)], "day string, k string, n long")
+    path = f"{tmp_path}/{folder}"
+    table = KeyedTable(spark, path, keys, partition_by)
+    for version in range(1, KEEP_VERSIONS + 3):
+        table.merge(batch, version, add_counts(keys, ["n"]))
+    assert table.versions() == list(range(3, KEEP_VERSIONS + 3))
+    restarted = KeyedTable(spark, path, keys, partition_by)
+    restarted.merge(batch, KEEP_VERSIONS + 3, add_counts(keys, ["n"]))
+    assert restarted.versions() == list(range(3, KEEP_VERSIONS + 4))
+    assert [r["n"] for r in restarted.read().collect()] == [KEEP_VERSIONS + 3]
