@@ -140,6 +140,32 @@ def _link(threshold: int):
     return link
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """Rows of ``keys`` (class, key) whose key several classes have, with the smallest of these as ``head``."""
+    heads = keys.groupBy("key").agg(F.min("class").alias("head"), F.max("class").alias("tail")).where("head < tail")
+    return keys.join(heads.select("key", "head"), "key")
+
+
+def _table_keys(signed: DataFrame, n_keys: int) -> DataFrame:
+    """(class, key) for each table in which a class can meet another.
+
+    Two classes share a table key only if they share both of its short keys. So short keys that no
+    other class has are dropped first, and most texts, which have no copies, never reach the n * n tables.
+    """
+    short = signed.select("class", "first_keys", "second_keys").distinct()
+    short = short.select("class", F.posexplode(F.concat("first_keys", "second_keys")).alias("place", "key"))
+    side = lambda own: F.collect_list(F.when(own, F.col("key")))
+    met = _shared(short).groupBy("class").agg(
+        side(F.col("place") < n_keys).alias("first_keys"), side(F.col("place") >= n_keys).alias("second_keys")
+    )
+    return (
+        materialize(met, "shared-keys")
+        .select("class", "first_keys", F.explode("second_keys").alias("s"))
+        .select("class", "s", F.explode("first_keys").alias("f"))
+        .select("class", F.xxhash64("f", "s").alias("key"))
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: int = 80) -> DataFrame:
     """(row_key, doc_id, n_shingles, group, component_id) for each row of ``docs`` (doc_id, text).
 
@@ -160,14 +186,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: in
         "row_key long, doc_id long, n_shingles long, class long, first_keys array<long>, second_keys array<long>",
     )
     signed = materialize(signed, "signatures")
-    classes = signed.where("n_shingles > 0").dropDuplicates(["class"])
-    keyed = (
-        classes.select("class", "first_keys", F.explode("second_keys").alias("s"))
-        .select("class", "s", F.explode("first_keys").alias("f"))
-        .select("class", F.xxhash64("f", "s").alias("key"))
-    )
-    shared = keyed.groupBy("key").agg(F.min("class").alias("head"), F.max("class").alias("tail")).where("head < tail")
-    families = connected_components(keyed.join(shared.select("key", "head"), "key").select("class", "head"))
+    shingled = signed.where("n_shingles > 0")
+    classes = shingled.groupBy("class").agg(F.min("row_key").alias("row_key"), F.max("n_shingles").alias("n_shingles"))
+    families = connected_components(_shared(_table_keys(shingled, n_keys)).select("class", "head"))
 
     members = families.select(F.col("node").alias("class"), F.col("component").alias("family"))
     members = members.union(families.select("component", "component").distinct())
