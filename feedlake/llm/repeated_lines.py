@@ -1,10 +1,11 @@
 """Lines that repeat across the corpus: the earliest stays, later ones go.
 
-A unit is a line, cut further where a sentence of at least ``min_words`` words
+A unit is a whole line of any length, so headings and footers count, or a piece
+of a line: lines are cut where a sentence of at least ``min_words`` words
 begins, so that a passage pasted into the middle of a line is still found. Units
 compare by their words alone: case A-Z and white space don't matter. Their
-digests are grouped over all documents. Units with fewer than ``min_words``
-words ("Yes.", page numbers) repeat by chance and always stay.
+digests are grouped over all documents. Pieces with fewer than ``min_words``
+words repeat by chance and stay, unless they are the whole line.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm import words as W
@@ -22,8 +23,8 @@ from feedlake.session import materialize
 SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 
 
-def _unit_starts(run: W.Run, min_words: int) -> np.ndarray:
-    """Index of the first word of every unit."""
+def _units_of(run: W.Run, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first word of every unit, and of the word behind its last."""
     n = len(run.starts)
     line = np.searchsorted(np.flatnonzero(run.data == ord("\n")), run.starts)
     text = np.repeat(np.arange(len(run.counts)), run.counts)
@@ -33,7 +34,20 @@ def _unit_starts(run: W.Run, min_words: int) -> np.ndarray:
     sentence[1:] |= SENTENCE_END[run.data[run.ends[:-1] - 1]]
     first = np.flatnonzero(sentence)
     long = np.diff(np.append(first, n)) >= min_words
-    return first[long | new_line[first]]
+    first = first[long | new_line[first]]
+    stop = np.append(first[1:], n)
+    long = stop - first >= min_words
+    lines = np.flatnonzero(new_line)
+    low, high = np.concatenate([lines, first[long]]), np.concatenate([lines[1:], [n], stop[long]])
+    return np.divmod(np.unique(low * (n + 1) + high), n + 1)
+
+
+def _digests(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, factor: np.uint64) -> np.ndarray:
+    """A hash of the words ``low`` to ``high`` of each unit; units may overlap."""
+    powers = np.cumprod(np.full(len(hashes), factor, dtype=np.uint64))
+    inverse = np.cumprod(np.full(len(hashes), pow(int(factor), -1, 1 << 64), dtype=np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
+    return W.mix((total[high] - total[low]) * inverse[low]).view(np.int64)
 
 
 def _units(min_words: int):
@@ -42,23 +56,17 @@ def _units(min_words: int):
             for run in W.runs(batch.column("text")):
                 if not len(run.starts):
                     continue
-                first = _unit_starts(run, min_words)
-                size = np.diff(np.append(first, len(run.starts)))
-                place = np.arange(len(run.starts)) - np.repeat(first, size)
-                digests = []
-                for factor in W.seeds(2, 7):
-                    powers = np.cumprod(np.full(int(size.max()), factor, dtype=np.uint64))
-                    digests.append(W.mix(np.add.reduceat(run.hashes * powers[place], first)).view(np.int64))
-                row = np.repeat(np.arange(len(run.counts)), run.counts)[first]
+                low, high = _units_of(run, min_words)
+                digests = [_digests(run.hashes, low, high, factor) for factor in W.seeds(2, 7)]
+                row = np.repeat(np.arange(len(run.counts)), run.counts)[low]
                 points = np.concatenate([[0], np.cumsum((run.data & 0xC0) != 0x80)])  # code points before each byte
-                begin = points[run.starts[first]] - points[run.row_start[row]]
-                end = points[run.ends[first + size - 1]] - points[run.row_start[row]]
-                keep = np.flatnonzero(size >= min_words)
-                source = pa.array(row[keep] + run.first_row)
+                begin = points[run.starts[low]] - points[run.row_start[row]]
+                end = points[run.ends[high - 1]] - points[run.row_start[row]]
+                source = pa.array(row + run.first_row)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").take(source), batch.column("row_key").take(source),
-                        *(pa.array(x[keep].astype(np.int64)) for x in (begin, end, *digests)),
+                        *(pa.array(x.astype(np.int64)) for x in (begin, end, *digests)),
                     ],
                     names=["doc_id", "row_key", "start", "end", "digest", "digest2"],
                 )
@@ -66,9 +74,25 @@ def _units(min_words: int):
     return units
 
 
+def _join_overlaps(found: DataFrame) -> DataFrame:
+    """One row for units of a text that overlap, with the first occurrence of the one that begins first."""
+    by_text = Window.partitionBy("row_key").orderBy("start", F.desc("end"))
+    before = F.max("end").over(by_text.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("start") >= before, F.lit(True))
+    first = F.min_by(F.struct("first_doc_id", "first_start"), F.struct("start", -F.col("end")))
+    return (
+        found.withColumn("apart", apart.cast("int"))
+        .withColumn("span", F.sum("apart").over(by_text))
+        .groupBy("doc_id", "row_key", "span")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), first.alias("first"))
+        .select("doc_id", "row_key", "start", "end", "first.first_doc_id", "first.first_start")
+    )
+
+
 def find_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
     """(doc_id, row_key, start, end, first_doc_id, first_start) for each unit seen earlier.
 
+    Units that overlap are joined to one row, which names the first occurrence of the one that begins first.
     ``start`` and ``end`` are code points of the original text, end exclusive.
     Earlier means a smaller doc_id (NULL comes last), then a smaller hash of the text, then a
     smaller start. Rows that agree in doc_id and text are the same
@@ -86,7 +110,7 @@ def find_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
         .where("n > 1")
         .select("digest", "digest2", "first")
     )
-    return (
+    found = (
         units.join(first, ["digest", "digest2"])
         .where((F.col("row_key") != F.col("first.row_key")) | (F.col("start") != F.col("first.start")))
         .select(
@@ -94,6 +118,7 @@ def find_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
             F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"),
         )
     )
+    return _join_overlaps(found)
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
@@ -115,5 +140,5 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
 
 
 def repeated_line_report(spark, data_dir: str) -> DataFrame:
-    """Every line or long sentence to remove, with its place in the original text and its first occurrence."""
+    """Every line or piece of a line to remove, with its place in the original text and its first occurrence."""
     return find_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("row_key")

@@ -78,9 +78,17 @@ def test_repeated_lines(spark):
     line = prose(14, 5)
     docs = table(spark, [f"{prose(20, 1)}\n{line}\nshort line", f"{line.upper()}\nshort line", f"{prose(12, 3)}. {line}", *ODD[:5]])
     got = sorted((r["doc_id"], r["first_doc_id"]) for r in repeated_lines.find_repeated_lines(docs).collect())
-    assert got == [(1, 0), (2, 0)]
+    assert got == [(1, 0), (1, 0), (2, 0)]
     texts = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(docs).collect()}
-    assert texts[1] == "\nshort line" and texts[2] == f"{prose(12, 3)}. " and texts[4] == "" and texts[3] is None
+    assert texts[1] == "\n" and texts[2] == f"{prose(12, 3)}. " and texts[4] == "" and texts[3] is None
+
+
+def test_short_repeated_lines(spark):
+    long = prose(15, 6)
+    docs = table(spark, [f"Home\n{prose(20, 1)}", f"{prose(12, 2)}. home\nHOME \n{prose(9, 3)}", f"Yes. {long}\n3", f"3\nyes. {long}\nYes."])
+    got = sorted((r["doc_id"], r["start"], r["end"], r["first_doc_id"]) for r in repeated_lines.find_repeated_lines(docs).collect())
+    at = len(f"{prose(12, 2)}. home\n")
+    assert got == [(1, at, at + 4, 0), (3, 0, 1, 2), (3, 2, 7 + len(long), 2)]
 
 
 def test_repeated_passages(spark):
