@@ -1,11 +1,15 @@
 """Lines that repeat across the corpus: the earliest stays, later ones go.
 
-A unit is a whole line of any length, so headings and footers count, or a piece
-of a line: lines are cut where a sentence of at least ``min_words`` words
-begins, so that a passage pasted into the middle of a line is still found. Units
-compare by their words alone: case A-Z and white space don't matter. Their
-digests are grouped over all documents. Pieces with fewer than ``min_words``
-words repeat by chance and stay, unless they are the whole line.
+A unit is a whole line of any length, so headings and footers count, or a run of
+whole sentences inside a line. Lines are cut at every sentence end. From each
+sentence the shortest run of at least ``min_words`` words is taken forwards and
+backwards, so the runs inside a passage pasted into a line cover all its whole
+sentences, however short, and none holds words of the text around it. A few
+short sentences that each occur somewhere, but never in a row, stay.
+
+Units compare by their words alone: case A-Z and white space don't matter. Their
+digests are grouped over all documents. The parts of sentences at the ends of a
+passage that begins or ends within one are not found; ``repeated_passages`` finds those.
 """
 
 from __future__ import annotations
@@ -33,12 +37,15 @@ def _units_of(run: W.Run, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     sentence = new_line.copy()
     sentence[1:] |= SENTENCE_END[run.data[run.ends[:-1] - 1]]
     first = np.flatnonzero(sentence)
-    long = np.diff(np.append(first, n)) >= min_words
-    first = first[long | new_line[first]]
     stop = np.append(first[1:], n)
-    long = stop - first >= min_words
     lines = np.flatnonzero(new_line)
-    low, high = np.concatenate([lines, first[long]]), np.concatenate([lines[1:], [n], stop[long]])
+    line_stop = np.append(lines[1:], n)
+    nth = np.cumsum(new_line)[first] - 1
+    ahead = np.append(stop, n + 1)[np.searchsorted(stop, first + min_words)]
+    behind = first[np.maximum(np.searchsorted(first, stop - min_words, side="right") - 1, 0)]
+    fits, fits_back = ahead <= line_stop[nth], (behind >= lines[nth]) & (stop - behind >= min_words)
+    low = np.concatenate([lines, first[fits], behind[fits_back]])
+    high = np.concatenate([line_stop, ahead[fits], stop[fits_back]])
     return np.divmod(np.unique(low * (n + 1) + high), n + 1)
 
 
@@ -110,6 +117,7 @@ def find_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
         .where("n > 1")
         .select("digest", "digest2", "first")
     )
+    first = materialize(first, "repeated-units")  # read back, so that Spark can split the join at a very common unit
     found = (
         units.join(first, ["digest", "digest2"])
         .where((F.col("row_key") != F.col("first.row_key")) | (F.col("start") != F.col("first.start")))

@@ -91,6 +91,19 @@ def test_short_repeated_lines(spark):
     assert got == [(1, at, at + 4, 0), (3, 0, 1, 2), (3, 2, 7 + len(long), 2)]
 
 
+def test_repeated_sentences_inside_lines(spark):
+    said = [prose(n, 30 + n) + "." for n in (4, 12, 3, 5, 6, 2)]
+    passage = " ".join(said)
+    texts = [f"{prose(8, 1)}. {passage} {prose(5, 2)}.", f"{prose(3, 3)}. {passage} {prose(14, 4)}.",
+             f"{said[3]} {said[0]} {said[5]} {said[2]} {prose(9, 5)}.", f"{prose(7, 6)}.\n{said[0]} {prose(9, 7)}."]
+    docs = table(spark, texts)
+    got = [(r["doc_id"], r["start"], r["end"], r["first_doc_id"], r["first_start"]) for r in repeated_lines.find_repeated_lines(docs).collect()]
+    at = texts[1].index(passage)
+    assert got == [(1, at, at + len(passage), 0, texts[0].index(passage))]
+    kept = {r["doc_id"]: r["text"] for r in repeated_lines.drop_repeated_lines(docs).collect()}
+    assert kept == {**dict(enumerate(texts)), 1: texts[1].replace(passage, "")}
+
+
 def test_repeated_passages(spark):
     passage = prose(60, 77)
     docs = table(spark, [f"{prose(100, 1)} {passage} {prose(40, 2)}", f"{prose(33, 3)} {passage}", prose(150, 4), prose(30, 1), *ODD[:5]])
