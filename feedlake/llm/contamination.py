@@ -8,7 +8,11 @@ an item always lies whole within some window not much longer than itself. An
 item and a window that share a minhash are candidates, and the item's shingles
 are then looked up in the window one by one.
 
-Window minhashes outnumber those of the items by far. A Bloom filter of fixed size, built from
+An item of a few shingles is too small a part of its window to rely on minhashes.
+Its keys are shingles themselves: so many that a window which holds enough of
+the item must hold one of them.
+
+Window keys outnumber those of the items by far. A Bloom filter of fixed size, built from
 the items, drops nearly all of them before anything is shuffled. It may let
 some through for nothing but drops none that match, so the join behind it
 decides alike for a small benchmark and a huge one.
@@ -26,10 +30,12 @@ from pyspark.sql import functions as F
 from feedlake.llm import words as W
 from feedlake.session import materialize
 
-#: Minhashes per window: an item whole in a window shares each with a chance above 1/4.
+#: Minhashes per window: an item of more than FEW shingles, whole in a window, shares each with a chance above 1/4.
 HASHES = 64
 #: Shingles in a block of the smallest size class.
 BLOCK = 16
+#: Items of up to so many distinct shingles are looked up by shingles instead of minhashes.
+FEW = BLOCK // 2
 #: Size classes; the last holds items of up to BLOCK * 2 ** (CLASSES - 1) shingles, and longer ones are cut.
 CLASSES = 8
 FILTER_BITS = 24
@@ -42,18 +48,31 @@ def _keys(least: np.ndarray, level: int) -> np.ndarray:
     return W.mix(least ^ (np.arange(HASHES, dtype=np.uint64) + np.uint64(level * HASHES)))
 
 
+def _shingle_keys(shingles: np.ndarray) -> np.ndarray:
+    """Join keys of single shingles, apart from those of minhashes."""
+    return W.mix(shingles ^ np.uint64(CLASSES * HASHES))
+
+
 def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     low = np.uint64(64 - FILTER_BITS)
     return (keys >> low).astype(np.int64), ((keys << np.uint64(FILTER_BITS)) >> low).astype(np.int64)
 
 
+def _known(keys: np.ndarray, filled: np.ndarray) -> np.ndarray:
+    """Which keys the Bloom filter may hold."""
+    first, second = _slots(keys)
+    hit = filled[first]
+    hit[hit] = filled[second[hit]]
+    return hit
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
     flat = np.concatenate(rows) if rows else np.zeros(0, np.uint64)
     return pa.ListArray.from_arrays(ends, flat.astype(np.uint64).view(np.int64))
 
 
-def _index_items(size: int):
+def _index_items(size: int, containment: float):
     longest = BLOCK << (CLASSES - 1)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,10 +84,16 @@ def _index_items(size: int):
                     for low in range(0, len(own), longest):
                         part = own[low : low + longest]
                         level = max(0, int(np.ceil(np.log2(len(part) / BLOCK))))
-                        least = np.array([(part * f).min() for f in FACTORS])
+                        held = np.unique(part)
+                        own_keys = []
+                        if len(held) <= FEW:  # a window may lack all but the last of these and still hold enough
+                            enough = np.arange(1, len(held) + 1) / len(held) >= containment
+                            own_keys.append(_shingle_keys(held[: np.count_nonzero(enough)]))
+                        if len(part) > FEW:
+                            own_keys.append(_keys(np.array([(part * f).min() for f in FACTORS]), level))
+                        keys.append(np.concatenate(own_keys))
                         ids.append(batch.column("item_id")[run.first_row + i].as_py())
-                        parts.append(np.unique(part))
-                        keys.append(_keys(least, level))
+                        parts.append(held)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), _lists(parts), _lists(keys)], names=["item_id", "item_shingles", "keys"]
             )
@@ -77,7 +102,7 @@ def _index_items(size: int):
 
 
 def _find_windows(size: int, words: np.ndarray):
-    """Windows of documents with a minhash that may be an item's. ``words`` is the packed Bloom filter."""
+    """Windows of documents with a key that may be an item's. ``words`` is the packed Bloom filter."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
@@ -93,7 +118,19 @@ def _find_windows(size: int, words: np.ndarray):
                 start = edge[owner] + nth * BLOCK
                 least = np.stack([np.minimum.reduceat(found * f, start) for f in FACTORS], axis=1)
                 end = np.append(start[1:], len(found))
+                names = _shingle_keys(found)
+                at = np.flatnonzero(_known(names, known))
+                block = np.searchsorted(start, at, side="right") - 1
+                shared = (block > 0) & (owner[block - 1] == owner[block])  # the window before holds this block too
+                window, at = np.concatenate([block, block[shared] - 1]), np.concatenate([at, at[shared]])
                 rows, low, high, keys = [], [], [], []
+                order = np.argsort(window, kind="stable")
+                hit_windows, edges = np.unique(window[order], return_index=True)
+                for i, inside in zip(hit_windows, np.split(at[order], edges[1:])):
+                    rows.append(int(owner[i]))
+                    low.append(int(start[i]))
+                    high.append(int(end[i + 1] if i + 1 < len(owner) and owner[i + 1] == owner[i] else end[i]))
+                    keys.append(np.unique(names[inside]))
                 for level in range(CLASSES):
                     if level:  # join neighbouring blocks of a row
                         head = nth % 2 == 0
@@ -106,9 +143,7 @@ def _find_windows(size: int, words: np.ndarray):
                     window[pair] = np.minimum(least[pair], least[np.flatnonzero(pair) + 1])
                     stop[pair] = end[np.flatnonzero(pair) + 1]
                     names = _keys(window, level)
-                    first, second = _slots(names)
-                    hit = known[first]
-                    hit[hit] = known[second[hit]]
+                    hit = _known(names, known)
                     for i in np.flatnonzero(hit.any(axis=1)):
                         rows.append(int(owner[i]))
                         low.append(int(start[i]))
@@ -159,7 +194,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, co
     counts. Documents that repeat a doc_id and text give one row per item.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        _index_items(shingle_words), "item_id long, item_shingles array<long>, keys array<long>"
+        _index_items(shingle_words, containment), "item_id long, item_shingles array<long>, keys array<long>"
     )
     items = materialize(items.withColumn("part", F.monotonically_increasing_id()), "benchmark-items")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text")

@@ -74,6 +74,14 @@ def test_leaks(spark):
     assert contamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_short_items(spark):
+    items = [prose(5 + i % 2, 500 + i) for i in range(160)]
+    docs = table(spark, [f"{prose(40 + i, i)} {item} {prose(60, i + 900)}" for i, item in enumerate(items)] + [items[0], *ODD])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in contamination.find_leaks(docs, benchmark).collect()}
+    assert got == {(i, i) for i in range(160)} | {(160, 0)}
+
+
 def test_repeated_lines(spark):
     line = prose(14, 5)
     docs = table(spark, [f"{prose(20, 1)}\n{line}\nshort line", f"{line.upper()}\nshort line", f"{prose(12, 3)}. {line}", *ODD[:5]])
