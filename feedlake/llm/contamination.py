@@ -36,7 +36,7 @@ HASHES = 64
 BLOCK = 16
 #: Items of up to so many distinct shingles are looked up by shingles instead of minhashes.
 FEW = BLOCK // 2
-#: Size classes; the last holds items of up to BLOCK * 2 ** (CLASSES - 1) shingles, and longer ones are cut.
+#: Size classes; the last holds items of up to BLOCK * 2 ** (CLASSES - 1) shingles, and longer ones are cut into equal parts.
 CLASSES = 8
 FILTER_BITS = 24
 
@@ -77,12 +77,14 @@ def _index_items(size: int, containment: float):
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, parts, keys = [], [], []
+            ids, nth, sizes, parts, keys = [], [], [], [], []
             for run in W.runs(batch.column("text")):
                 found, counts = W.shingles(run, size, short=False)
                 for i, own in enumerate(np.split(found, np.cumsum(counts)[:-1])):
-                    for low in range(0, len(own), longest):
-                        part = own[low : low + longest]
+                    if not len(own):
+                        continue
+                    whole = len(np.unique(own))
+                    for k, part in enumerate(np.array_split(own, -(-len(own) // longest))):
                         level = max(0, int(np.ceil(np.log2(len(part) / BLOCK))))
                         held = np.unique(part)
                         own_keys = []
@@ -93,9 +95,12 @@ def _index_items(size: int, containment: float):
                             own_keys.append(_keys(np.array([(part * f).min() for f in FACTORS]), level))
                         keys.append(np.concatenate(own_keys))
                         ids.append(batch.column("item_id")[run.first_row + i].as_py())
+                        nth.append(k)
+                        sizes.append(whole)
                         parts.append(held)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), _lists(parts), _lists(keys)], names=["item_id", "item_shingles", "keys"]
+                [pa.array(ids, pa.int64()), pa.array(nth, pa.int64()), pa.array(sizes, pa.int64()), _lists(parts), _lists(keys)],
+                names=["item_id", "nth", "item_size", "item_shingles", "keys"],
             )
 
     return index
@@ -190,13 +195,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, co
     of the document holds at least ``containment`` of the item's distinct
     ``shingle_words``-word shingles; ``first_word`` is where that window
     begins. Items with fewer words than a shingle, empty and NULL texts match
-    nothing. Items of over 2,048 shingles are searched in parts, and the best part
-    counts. Documents that repeat a doc_id and text give one row per item.
+    nothing. Items of over 2,048 shingles are searched in parts; the distinct shingles
+    found of all parts count together, and ``first_word`` is where the window of the first
+    part found begins. Documents that repeat a doc_id and text give one row per item.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        _index_items(shingle_words, containment), "item_id long, item_shingles array<long>, keys array<long>"
+        _index_items(shingle_words, containment), "item_id long, nth long, item_size long, item_shingles array<long>, keys array<long>"
     )
-    items = materialize(items.withColumn("part", F.monotonically_increasing_id()), "benchmark-items")
+    items = items.withColumn("part", F.monotonically_increasing_id())
+    items = materialize(items.withColumn("item", F.col("part") - F.col("nth")), "benchmark-items")  # parts of an item follow each other
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     windows = texts.mapInArrow(
         _find_windows(shingle_words, _bloom_filter(items)),
@@ -209,11 +216,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, co
         .select("window", "part")
         .distinct()
     )
-    share = F.size(F.array_intersect("item_shingles", "shingles")) / F.size("item_shingles")
-    return (
+    found = F.array_intersect("item_shingles", "shingles")
+    in_parts = F.col("item_size") > F.size("item_shingles")
+    best = (
         candidates.join(windows.drop("keys"), "window")
         .join(items.drop("keys"), "part")
-        .withColumn("containment", share)
+        .withColumn("found", found)
+        .where(in_parts | (F.size("found") / F.col("item_size") >= containment))
+        .groupBy("doc_id", "row_key", "item_id", "item", "item_size", "part")
+        .agg(F.max_by(F.struct("found", "first_word"), F.size("found")).alias("best"))
+    )
+    together = F.size(F.array_distinct(F.flatten(F.collect_list("best.found"))))
+    return (
+        best.groupBy("doc_id", "row_key", "item_id", "item", "item_size")
+        .agg(together.alias("n_found"), F.min_by("best.first_word", "part").alias("first_word"))
+        .withColumn("containment", F.col("n_found") / F.col("item_size"))
         .where(F.col("containment") >= containment)
         .groupBy("doc_id", "row_key", "item_id")
         .agg(F.max("containment").alias("containment"), F.max_by("first_word", "containment").alias("first_word"))

@@ -82,6 +82,15 @@ def test_leaks_of_short_items(spark):
     assert got == {(i, i) for i in range(160)} | {(160, 0)}
 
 
+def test_leaks_of_long_items(spark):
+    item = split(prose(2048 + 4 + 1, 700))  # one shingle more than the longest part
+    longer = split(prose(7000, 701))
+    texts = [f"{prose(50, 1)} {' '.join(part)} {prose(80, 2)}" for part in (item, item[-5:], item[:1200], longer, longer[:4000], longer[:6300])]
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(longer))], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["containment"] for r in contamination.find_leaks(table(spark, texts), benchmark).collect()}
+    assert got == {(0, 0): 1.0, (3, 1): 1.0, (5, 1): pytest.approx(0.9, abs=0.001)}
+
+
 def test_repeated_lines(spark):
     line = prose(14, 5)
     docs = table(spark, [f"{prose(20, 1)}\n{line}\nshort line", f"{line.upper()}\nshort line", f"{prose(12, 3)}. {line}", *ODD[:5]])
