@@ -1,9 +1,9 @@
-"""Encode whole Arrow text columns with a byte-level BPE tokenizer file.
+"""Token ids of whole Arrow text columns, by a tokenizer file.
 
 BPE costs microseconds a word, and a corpus repeats most of its words, so each worker
 encodes a distinct piece of text once. A text may be cut before a single space
-between two visible characters: byte-level tokenizers always begin a new
-token there, so the ids of the pieces put together are the ids of the text.
+between two visible characters: no token holds a space after another character,
+so the ids of the pieces put together are the ids of the text.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from feedlake.llm import words as W
+from feedlake.llm.words import CHUNK_BYTES, text_buffers
 
 #: Pieces in each half of a worker's cache, about 200 bytes each.
 CACHE_PIECES = 450_000
@@ -28,18 +28,27 @@ LETTER[0xC3:0xE0] = True
 
 
 class Encoder:
-    """Ids of texts by the tokenizer file at ``path``; special tokens in a text count as plain text."""
+    """Ids of texts by the byte-level tokenizer file at ``path``.
 
-    def __init__(self, path: str) -> None:
+    The names of special tokens in a text become these tokens, as the tokenizers library does it, or are plain text
+    with ``plain_specials``.
+    """
+
+    def __init__(self, path: str, plain_specials: bool = False) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_specials
         self.young: dict[bytes, bytes] = {}
         self.old: dict[bytes, bytes] = {}
 
-    def _pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each distinct piece as bytes. Pieces not met for long leave the cache."""
+    def token_ids(self, pieces: list[bytes]) -> Iterator[list[int]]:
+        """The ids of each piece."""
+        texts = [str(piece, "utf-8", "replace") for piece in pieces]
+        return (encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def _known(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, as bytes. Pieces not met for long leave the cache."""
         found = list(map(self.young.get, pieces))
         absent = [i for i, ids in enumerate(found) if ids is None]
         fresh = []
@@ -47,9 +56,8 @@ class Encoder:
             found[i] = self.old.get(pieces[i])
             if found[i] is None:
                 fresh.append(i)
-        texts = [str(pieces[i], "utf-8", "replace") for i in fresh]
-        for i, encoded in zip(fresh, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            found[i] = array("I", encoded.ids).tobytes()
+        for i, ids in zip(fresh, self.token_ids([pieces[i] for i in fresh])):
+            found[i] = array("I", ids).tobytes()
         if len(self.young) > CACHE_PIECES:
             self.young, self.old = {}, self.young
         self.young.update((pieces[i], found[i]) for i in absent)
@@ -57,13 +65,10 @@ class Encoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids of some rows one after another, number of ids of each), for all rows in order."""
-        data, offsets = W.text_buffers(column)
-        row = 0
-        while row < len(column):
-            stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + 4 * W.CHUNK_BYTES, side="right")) - 1)
+        data, offsets = text_buffers(column)
+        for row, stop in slices(offsets):
             part = data[offsets[row] : offsets[stop]]
             edges = offsets[row : stop + 1] - offsets[row]
-            row = stop
             if not len(part):
                 yield np.zeros(0, np.uint32), np.zeros(len(edges) - 1, np.int64)
                 continue
@@ -74,10 +79,10 @@ class Encoder:
             begins[1:-1] = (part[1:-1] == 32) & before[:-2] & after[2:]
             begins[edges[:-1][np.diff(edges) > 0]] = True
             starts = np.flatnonzero(begins)
-            ends = np.append(starts[1:], len(part))
-            _, first, piece = np.unique(W.hash_spans(part, starts, ends, W.EXACT_VALUES), return_index=True, return_inverse=True)
-            body = part.tobytes()
-            found = self._pieces([body[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+            bounds = pa.py_buffer(np.append(starts, len(part)))
+            pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(part)]).dictionary_encode()
+            found = self._known(pieces.dictionary.to_pylist())
+            piece = pieces.indices.to_numpy()
             sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
             known = np.frombuffer(b"".join(found), dtype=np.uint32)
             counts = sizes[piece]
@@ -87,7 +92,34 @@ class Encoder:
             yield ids, np.diff(total[np.searchsorted(starts, edges)])
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """The worker's encoder; it and its cache outlive a task."""
-    return Encoder(path)
+class PieceEncoder(Encoder):
+    """Ids of texts by the SentencePiece model at ``path``, which puts a space before each text.
+
+    ``encode`` takes texts that already begin with this space.
+    """
+
+    def __init__(self, path: str) -> None:
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = SentencePieceProcessor(model_file=path)
+        if any("\u2581" in self.model.id_to_piece(i).lstrip("\u2581") for i in range(self.model.get_piece_size())):
+            raise ValueError(f"{path} has tokens that span words")
+        self.young, self.old = {}, {}
+
+    def token_ids(self, pieces: list[bytes]) -> Iterator[list[int]]:
+        return iter(self.model.encode([str(piece[1:], "utf-8", "replace") for piece in pieces], num_threads=1))
+
+
+def slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(first row, row after the last) of runs of whole rows of about 2 MB, given the rows' byte positions."""
+    row = 0
+    while row < len(offsets) - 1:
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + 4 * CHUNK_BYTES, side="right")) - 1)
+        yield row, stop
+        row = stop
+
+
+@lru_cache(maxsize=4)
+def encoder(path: str, plain_specials: bool = False) -> Encoder:
+    """The worker's encoder for a tokenizer file; it and its cache outlive a task."""
+    return PieceEncoder(path) if path.endswith(".model") else Encoder(path, plain_specials)

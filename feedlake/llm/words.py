@@ -71,10 +71,10 @@ class Run:
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(bytes, offsets) of a string column; NULL counts as an empty text."""
+    """(bytes, offsets) of a string or binary column; NULL counts as an empty text."""
     if column.null_count:
         column = column.fill_null("")
-    column = column.cast(pa.large_string())
+    column = column.cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     body = column.buffers()[2]
     return np.frombuffer(body, dtype=np.uint8) if body else np.zeros(0, np.uint8), offsets
@@ -95,6 +95,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_valu
         powers = np.full(int(size.max()), POSITION_FACTOR, dtype=np.uint64)
         np.cumprod(powers, out=powers)
         values = byte_values[data[offset + np.repeat(starts[low:high], size)]] * powers[offset]
+        # A plain sum of these products gives some different words the same hash, whatever the factor.
+        values ^= values >> np.uint64(32)
+        values ^= values << np.uint64(31)
         out[low:high] = np.add.reduceat(values, first)
         low = high
     return mix(out)
