@@ -4,7 +4,8 @@ Known shapes are assignments to names like ``password``, access keys and long he
 numbers. Any other long string is judged by two Markov models of characters, one
 of random strings and one of ordinary identifiers, both trained from labelled samples. If the
 first explains the string's character pairs better than the second by a margin that
-ordinary samples don't reach, the string counts as a secret.
+ordinary samples don't reach, the string counts as a secret. The texts that are scanned play no part
+in the training, so many secrets don't hide each other.
 """
 
 from __future__ import annotations
@@ -31,8 +32,21 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 STRING = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 #: Keys mix letters and digits; numbers and words in capitals aren't secrets.
 MIXED = re.compile(r"[A-Za-z][^A-Za-z]*[0-9]|[0-9][^0-9]*[A-Za-z]")
-#: Ordinary strings in the training sample, those with the smallest hash.
-SAMPLE_ROWS = 20_000
+#: Words that ordinary identifiers, file names and addresses are made of.
+ORDINARY_WORDS = """
+account address album archive author balance batch border browser build cache camera category change chapter child
+class cloud collection column common compare contact context convert course create customer date delete detail dialog
+discount document download driver element employee entry event export feature file folder format frame gallery general
+graph handler height history host image index input invoice java kernel label layout library limit list location mail
+market media memory method model monitor music network notes object online order owner page parent pattern person
+photo player policy position price privacy product program property query queue record release request response review
+route schedule school screen search select series service setting share shop site socket space stage state status
+storage stream string style subscribe support system target team test theme thumbnail time tools total traffic
+transfer tree university upload utility vector version view volume website width word world year
+abteilung anzeige bericht bestellung bild datei einstellung ergebnis kunde nachricht rechnung seite strasse suche verein
+annonce bibliotheque compte dossier ecole fichier ligne mairie nouvelle panier recherche utilisateur ville voyage
+archivo ayuda biblioteca busqueda ciudad cuenta escuela fecha mensaje noticia pagina pedido proyecto usuario
+""".split()
 #: Share of ordinary sample strings that may reach the margin.
 FALSE_RATE = 0.0005
 ALPHABETS = (
@@ -77,12 +91,21 @@ def random_strings(n: int, seed: int = 5) -> list[str]:
     return ["".join(draw.choice(list(ALPHABETS[i % len(ALPHABETS)]), draw.integers(16, 49))) for i in range(n)]
 
 
-def ordinary_strings(docs: DataFrame, rows: int = SAMPLE_ROWS) -> list[str]:
-    """A bounded sample of long strings in ``docs`` that have no known secret shape."""
-    string = F.explode(F.regexp_extract_all("text", F.lit("([A-Za-z0-9+/_.=-]{10,})")))
-    known = r"(?i)AKIA[A-Z0-9]{16}|[0-9a-f]{16}|(password|passwd|secret|token|api_?key)"
-    found = docs.select(string.alias("string")).where(~F.col("string").rlike(known)).distinct()
-    return [r["string"][:200] for r in found.orderBy(F.xxhash64("string"), "string").limit(rows).collect()]
+def ordinary_strings(n: int, seed: int = 6) -> list[str]:
+    """``n`` identifiers as people write them: words joined in the usual ways, with numbers, dates and versions among them."""
+    draw = np.random.default_rng(seed)
+    styles = ("_".join, "-".join, "/".join, ".".join, "".join, lambda w: "".join(x.capitalize() for x in w), lambda w: "_".join(w).upper())
+    found = []
+    while len(found) < n:
+        words = [ORDINARY_WORDS[i] for i in draw.integers(len(ORDINARY_WORDS), size=draw.integers(2, 6))]
+        day = f"20{draw.integers(10, 40)}-{draw.integers(1, 13):02}-{draw.integers(1, 29):02}"
+        version = ".".join(map(str, draw.integers(0, 20, size=3)))
+        number = str(draw.integers(10 ** draw.integers(1, 7)))
+        words.insert(draw.integers(len(words) + 1), (number, number, "", day, version)[draw.integers(5)])
+        string = styles[draw.integers(len(styles))]([w for w in words if w])
+        if len(string) >= 16:
+            found.append(string)
+    return found
 
 
 def spans(text: str, model: RandomnessModel) -> list[tuple[int, int, int]]:
@@ -133,7 +156,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 def secret_report(spark, data_dir: str) -> DataFrame:
     """Number and places of secrets in every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    model = fit_randomness(random_strings(4000), ordinary_strings(docs))
+    model = fit_randomness(random_strings(4000), ordinary_strings(20_000))
     found = find_secrets(docs, model)
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     written = lambda column: F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -45,6 +45,17 @@ def test_word_hashes_follow_words():
     assert found[0] == found[1] == found[4][::-1] and len(found[2]) == 1 and found[3] == [] and len(set(found[5])) == 2
 
 
+def mirrored_words(n=1024):
+    """Two words of a and b, of which one has an a wherever the other has a b. A polynomial modulo 2^64 can't tell them apart."""
+    word = "".join("ab"[i.bit_count() % 2] for i in range(n))
+    return word, word.translate({97: 98, 98: 97})
+
+
+def test_word_hashes_tell_mirrored_words_apart():
+    hashes = [r.hashes for r in words.runs(pa.array([" ".join(mirrored_words())]))]
+    assert len(set(hashes[0].tolist())) == 2
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 95), (7, 7), (200, 200)]
     got = dict(map(tuple, graph.connected_components(spark.createDataFrame(links, "x long, y long")).collect()))
@@ -155,7 +166,7 @@ def test_tokens_round_trip(spark, work):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    texts = ["a  b", "it's  x 　y", "naïve café — 12 34", prose(500, 1), *ODD[:5], " lead", "trail "]
+    texts = ["a  b", "it's  x 　y", "naïve café — 12 34", prose(500, 1), *ODD[:5], " lead", "trail ", " ".join(mirrored_words()), "a<|endoftext|>b <|endoftext|>"]
     docs = table(spark, texts)
     repeated = docs.union(docs.where("doc_id = 3")).union(docs.where("doc_id = 0").withColumn("doc_id", F.lit(None).cast("long")))
     folder = f"file://{work}/tokens"
@@ -184,16 +195,39 @@ def test_quality_classifier_on_held_out_labels(spark):
 
 
 def test_secrets():
-    ordinary = [w for i in range(300) for w in (f"{VOCABULARY[i]}_{VOCABULARY[i + 1]}_{i}", VOCABULARY[i] * 3)]
-    model = secrets.fit_randomness(secrets.random_strings(2000), ordinary)
+    model = secrets.fit_randomness(secrets.random_strings(2000), secrets.ordinary_strings(5000))
     made_up = "gT7xQ2mZ9pLk4VbN8sRw1YcH"  # not a real key, made up for this test
     text = f"é token: abc password = 'hunter22' AKIA{'Q7' * 8} {'0af3' * 6} {made_up} {VOCABULARY[5]}_{VOCABULARY[9]}_77"
     found = [(secrets.KINDS[k], text[a:b]) for a, k, b in secrets.spans(text, model)]
     assert found == [
         ("assign", "password = 'hunter22"), ("access", "AKIA" + "Q7" * 8), ("hex", "0af3" * 6), ("random", made_up),
     ]
-    held_out = secrets.random_strings(400, seed=99)
-    assert np.mean([model.score(s) > model.margin for s in held_out]) > 0.9
+    ordinary = secrets.ordinary_strings(5000, seed=77) + ["mail7.example.com", "quarterly_report_2026-03-02.final.v2"]
+    assert np.mean([model.score(s) > model.margin for s in ordinary]) < 0.001
+
+
+@pytest.mark.parametrize("share", [0.02, 0.3])
+def test_many_secrets_do_not_hide_each_other(spark, share):
+    keys = secrets.random_strings(int(1000 * share), seed=99)  # random strings, made up for this test
+    texts = [f"{prose(30, i)} {keys[i] if i < len(keys) else ''} {prose(9, i + 5000)}" for i in range(1000)] + ODD
+    model = secrets.fit_randomness(secrets.random_strings(2000), secrets.ordinary_strings(5000))
+    found = {r["doc_id"] for r in secrets.find_secrets(table(spark, texts), model).collect() if r["spans"]}
+    long = {i for i, key in enumerate(keys) if len(key) >= 24}
+    assert len(found & long) >= 0.9 * len(long) and found <= set(range(len(keys)))
+
+
+def test_known_secret_shapes_equal_a_plain_search():
+    """The three fixed patterns, searched one after another over whole texts."""
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    model = secrets.fit_randomness(secrets.random_strings(500), secrets.ordinary_strings(500))
+    draw = random.Random(12)
+    parts = ["password", "PASSWD", "Secret", "apikey", "api_key", "token", '"', "'", " ", ":", "=", "AKIA", "AKIAAKIA", "Z9" * 8, "0af3" * 3, "f" * 12, "x", "é", "ſecret", "\n", "abc123"]
+    for _ in range(3000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 14)))
+        want = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6]
+        want += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if m.end() - m.start() >= 20]
+        want += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if m.end() - m.start() >= 24]
+        assert [s for s in secrets.spans(text, model) if s[1] < 3] == sorted(want), text
 
 
 def test_url_verdicts(spark):
