@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +30,24 @@ from feedlake.session import materialize
 TABLES, ROTATIONS, PROBES = 12, 2, 2
 #: Classes of one side of a comparison, rows compared at a time, and numbers hashed at a time.
 BLOCK, STRIP, SLICE = 2048, 256, 1 << 20
+#: Rows of small buckets that one task compares, on average.
+TASK_ROWS = 10_000
 #: Axes per rotation that probes choose from.
-NEXT_AXES = 3
+NEXT_AXES = 2
 
 
-def _turn(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Each row turned by sign flips and a fast Hadamard transform, three times. Lengths grow by one factor for all rows."""
+def _hadamard(vectors: np.ndarray) -> np.ndarray:
+    """Fast Hadamard transform of each row, up to 64 numbers of a row in one step; lengths stay as they are."""
     rows, size = vectors.shape
-    for flip in signs:
-        vectors, half = vectors * flip, 1
-        while half < size:
-            pairs = vectors.reshape(rows, -1, 2, half)
-            vectors = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2).reshape(rows, size)
-            half *= 2
+    done = 1
+    while done < size:
+        step = min(64, size // done)
+        matrix = np.ones((1, 1), dtype=vectors.dtype)
+        while len(matrix) < step:
+            matrix = np.block([[matrix, matrix], [matrix, -matrix]]) / np.sqrt(vectors.dtype.type(2))
+        # The numbers just transformed go last, so that the next step meets the others.
+        vectors = (vectors.reshape(-1, step) @ matrix).reshape(rows, -1, step).swapaxes(1, 2).reshape(rows, size)
+        done *= step
     return vectors
 
 
@@ -49,22 +55,28 @@ def bucket_keys(vectors: np.ndarray) -> np.ndarray:
     """(rows, TABLES * PROBES) bucket names of unit vectors; the first of each table's is the vector's own."""
     rows, width = vectors.shape
     size = 1 << max(1, (width - 1).bit_length())
-    padded = np.zeros((rows, size))
+    padded = np.zeros((rows, size), dtype=np.float32)
     padded[:, :width] = vectors
+    flips = np.where(seeds(TABLES * ROTATIONS * 3 * size, 100) >> np.uint64(40) & np.uint64(1), np.float32(1), np.float32(-1))
     choices = np.array(list(itertools.product(range(min(NEXT_AXES, size)), repeat=ROTATIONS)))
     keys = np.empty((rows, TABLES, PROBES), dtype=np.uint64)
-    for table in range(TABLES):
-        loss = np.zeros((rows, len(choices)))
+    every = np.arange(rows)
+    for table, table_flips in enumerate(flips.reshape(TABLES, ROTATIONS, 3, size)):
+        loss = np.zeros((rows, len(choices)), dtype=np.float32)
         name = np.full((rows, len(choices)), table + 1, dtype=np.uint64)
         for turn in range(ROTATIONS):
-            bits = seeds(3 * size, 100 + table * ROTATIONS + turn) >> np.uint64(40) & np.uint64(1)
-            turned = _turn(padded, np.where(bits == 0, 1.0, -1.0).reshape(3, size))
-            far = np.argsort(-np.abs(turned), axis=1, kind="stable")[:, :NEXT_AXES]
-            reach = np.take_along_axis(turned, far, axis=1)
-            axis = (2 * far + (reach < 0)).astype(np.uint64)
-            short = np.abs(reach[:, :1]) - np.abs(reach)
-            loss += (short * short)[:, choices[:, turn]]
-            name = mix(name * np.uint64(2 * size + 1) + axis[:, choices[:, turn]])
+            turned = padded
+            for flip in table_flips[turn]:
+                turned = _hadamard(turned * flip)
+            reach, axes, lengths = np.abs(turned), [], []
+            for _ in range(min(NEXT_AXES, size)):
+                far = reach.argmax(axis=1)
+                axes.append(2 * far + (turned[every, far] < 0))
+                lengths.append(reach[every, far])
+                reach[every, far] = -1
+            short = lengths[0] - np.array(lengths)
+            loss += (short * short)[choices[:, turn]].T
+            name = mix(name * np.uint64(2 * size + 1) + np.array(axes, dtype=np.uint64)[choices[:, turn]].T)
         best = np.argsort(loss, axis=1, kind="stable")[:, :PROBES]
         keys[:, table] = np.take_along_axis(name, best, axis=1)
     return keys.reshape(rows, -1)
@@ -104,38 +116,51 @@ def _roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
+def _links(key: np.uint64, unit: np.ndarray, names: np.ndarray, copies: np.ndarray, blocks: np.ndarray | None, threshold: float):
+    """(number of links, root) of the members of a bucket, or of two blocks of one; members with equal roots are connected."""
+    at = int(np.flatnonzero((names[0] == key).any(axis=1))[0])
+    home = names[:, at, 0] == key
+    links, root = np.zeros(len(unit), dtype=np.int64), np.arange(len(unit))
+    for low in range(0, len(unit), STRIP):
+        a, b = np.nonzero(unit[low : low + STRIP] @ unit.T >= threshold)
+        a += low
+        kept = (a < b) & (home[a] | home[b])
+        if blocks is not None:
+            kept &= blocks[a] != blocks[b]
+        a, b = a[kept], b[kept]
+        if not len(a):
+            continue
+        # Each may lie in a bucket that the other probes; the pair then counts in the one with the smaller name.
+        mine, other = np.where(home[a], a, b), np.where(home[a], b, a)
+        back = names[other, at, 0]
+        once = ~(names[mine, at] == back[:, None]).any(axis=1) | (back >= key)
+        a, b = a[once], b[once]
+        for earlier in range(at):
+            met = ((names[a, earlier, :1] == names[b, earlier]) | (names[a, earlier] == names[b, earlier, :1])).any(axis=1)
+            a, b = a[~met], b[~met]
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
+        root = _roots(root, a, b)
+    return links, root
+
+
 def _compare(threshold: float):
     def compare(table: pa.Table) -> pa.Table:
-        """Links between two blocks of a bucket, or within one, by class: how many vectors, and one class to connect to."""
-        key = np.uint64(table["key"][0].as_py() & (1 << 64) - 1)
-        blocks, classes, copies = (table[c].to_numpy() for c in ("own", "class", "copies"))
-        unit = np.frombuffer(b"".join(table["unit"].to_pylist())).reshape(len(table), -1)
-        names = np.frombuffer(b"".join(table["names"].to_pylist()), dtype=np.uint64).reshape(len(table), TABLES, PROBES)
-        at = int(np.flatnonzero((names[0] == key).any(axis=1))[0])
-        home = names[:, at, 0] == key
+        """Links within some buckets, or between two blocks of one, by class: how many vectors, and one class to connect to."""
+        width = pc.binary_length(table["unit"])
+        table = table.append_column("width", width).sort_by([("key", "ascending"), ("width", "ascending")])
+        keys, widths = table["key"].to_numpy(), table["width"].to_numpy()
+        edges = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (widths[1:] != widths[:-1]), [True]]))
+        classes, copies, own = (table[c].to_numpy() for c in ("class", "copies", "own"))
         apart = table["low"][0].as_py() != table["high"][0].as_py()
-        links, root = np.zeros(len(table), dtype=np.int64), np.arange(len(table))
-        for low in range(0, len(table), STRIP):
-            close = unit[low : low + STRIP] @ unit.T >= threshold
-            a, b = np.nonzero(close)
-            a += low
-            kept = (a < b) & (home[a] | home[b])
-            if apart:
-                kept &= blocks[a] != blocks[b]
-            a, b = a[kept], b[kept]
-            # Each may lie in a bucket that the other probes; the pair then counts in the one with the smaller name.
-            mine, other = np.where(home[a], a, b), np.where(home[a], b, a)
-            back = names[other, at, 0]
-            both = (names[mine, at] == back[:, None]).any(axis=1)
-            a, b = a[~both | (back >= key)], b[~both | (back >= key)]
-            for earlier in range(at):
-                met = ((names[a, earlier, :1] == names[b, earlier]) | (names[a, earlier] == names[b, earlier, :1])).any(axis=1)
-                a, b = a[~met], b[~met]
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            root = _roots(root, a, b)
-        found = links > 0
-        return pa.table({"class": classes[found], "links": links[found], "tie": classes[root[found]]})
+        units, names = table["unit"].to_pylist(), np.frombuffer(b"".join(table["names"].to_pylist()), dtype=np.uint64)
+        names, found = names.reshape(-1, TABLES, PROBES), []
+        for i, j in zip(edges, edges[1:]):
+            unit = np.frombuffer(b"".join(units[i:j])).reshape(j - i, -1)
+            links, root = _links(keys[i].astype(np.uint64), unit, names[i:j], copies[i:j], own[i:j] if apart else None, threshold)
+            linked = np.flatnonzero(links)
+            found.append((classes[i:j][linked], links[linked], classes[i:j][root[linked]]))
+        return pa.table(dict(zip(("class", "links", "tie"), map(np.concatenate, zip(*found)))))
 
     return compare
 
@@ -169,6 +194,7 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     )
     signed = materialize(signed, "signed-vectors")
 
+    tasks = 1 + signed.count() * TABLES * PROBES // TASK_ROWS
     keys = signed.select("class", F.posexplode("keys").alias("place", "key"))
     own = F.max(F.when(F.col("place") % PROBES == 0, 1).otherwise(0))
     shared = keys.groupBy("key").agg(F.count(number).alias("n"), own.alias("own")).where("n > 1 and own = 1")
@@ -179,7 +205,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     found = (
         members.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-        .groupBy("key", "low", "high")
+        .withColumn("task", F.when(F.col("blocks") > 1, F.xxhash64("key")).otherwise(F.pmod(F.xxhash64("key"), F.lit(tasks))))
+        .groupBy("task", "low", "high")
         .applyInArrow(_compare(threshold), "class long, links long, tie long")
     )
     found = materialize(found, "vector-links")

@@ -1,25 +1,21 @@
 """Token ids of whole Arrow text columns, by a tokenizer file.
 
-BPE costs microseconds a word, and a corpus repeats most of its words, so each worker
-encodes a distinct piece of text once. A text may be cut before a single space
-between two visible characters: no token holds a space after another character,
-so the ids of the pieces put together are the ids of the text.
+A corpus repeats most of its words, so each distinct piece of some megabytes of text is
+encoded once. A text may be cut before a single space between two visible characters: no token
+holds a space after another character, so the ids of the pieces put together are the ids of the text.
 """
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
 from feedlake.llm.words import CHUNK_BYTES, text_buffers
 
-#: Pieces in each half of a worker's cache, about 200 bytes each.
-CACHE_PIECES = 450_000
-
 VISIBLE = np.zeros(256, dtype=bool)
 VISIBLE[33:127] = True
 #: First bytes of two-byte characters, without those that also begin a space character.
@@ -39,30 +35,12 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
-        self.young: dict[bytes, bytes] = {}
-        self.old: dict[bytes, bytes] = {}
 
     def token_ids(self, pieces: list[bytes]) -> Iterator[list[int]]:
         """The ids of each piece."""
         texts = [str(piece, "utf-8", "replace") for piece in pieces]
         return (encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    def _known(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece, as bytes. Pieces not met for long leave the cache."""
-        found = list(map(self.young.get, pieces))
-        absent = [i for i, ids in enumerate(found) if ids is None]
-        fresh = []
-        for i in absent:
-            found[i] = self.old.get(pieces[i])
-            if found[i] is None:
-                fresh.append(i)
-        for i, ids in zip(fresh, self.token_ids([pieces[i] for i in fresh])):
-            found[i] = array("I", ids).tobytes()
-        if len(self.young) > CACHE_PIECES:
-            self.young, self.old = {}, self.young
-        self.young.update((pieces[i], found[i]) for i in absent)
-        return found
-
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids of some rows one after another, number of ids of each), for all rows in order."""
         data, offsets = text_buffers(column)
@@ -81,10 +59,12 @@ class Encoder:
             starts = np.flatnonzero(begins)
             bounds = pa.py_buffer(np.append(starts, len(part)))
             pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(part)]).dictionary_encode()
-            found = self._known(pieces.dictionary.to_pylist())
+            body, ends = text_buffers(pieces.dictionary)
+            body, ends = body.tobytes(), ends.tolist()
+            found = list(self.token_ids([body[i:j] for i, j in zip(ends, ends[1:])]))
             piece = pieces.indices.to_numpy()
-            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            known = np.frombuffer(b"".join(found), dtype=np.uint32)
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            known = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
             counts = sizes[piece]
             at = np.cumsum(counts) - counts
             ids = known[np.arange(int(counts.sum())) + np.repeat((np.cumsum(sizes) - sizes)[piece] - at, counts)]
@@ -104,7 +84,6 @@ class PieceEncoder(Encoder):
         self.model = SentencePieceProcessor(model_file=path)
         if any("\u2581" in self.model.id_to_piece(i).lstrip("\u2581") for i in range(self.model.get_piece_size())):
             raise ValueError(f"{path} has tokens that span words")
-        self.young, self.old = {}, {}
 
     def token_ids(self, pieces: list[bytes]) -> Iterator[list[int]]:
         return iter(self.model.encode([str(piece[1:], "utf-8", "replace") for piece in pieces], num_threads=1))
@@ -121,5 +100,5 @@ def slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
 
 @lru_cache(maxsize=4)
 def encoder(path: str, plain_specials: bool = False) -> Encoder:
-    """The worker's encoder for a tokenizer file; it and its cache outlive a task."""
+    """The worker's encoder for a tokenizer file; it outlives a task."""
     return PieceEncoder(path) if path.endswith(".model") else Encoder(path, plain_specials)
