@@ -55,21 +55,33 @@ http://philosophy.example.com/de/443.html
 https://m.ocean-currents.example.net/fr/480/
 https://blog.timber.example.org/es/517?page=2
 https://marathon.example.com/en/554#top
+http://the-other-shore.example.net/de/61
+https://m.weather-station.example.com/fr/402.html
+https://nation-builders.example.org/es/18/
+https://www.windmill.example.net/en/233?page=2
+http://blog.freedom-writers.example.com/en/97
+https://better-schools.example.org/de/350#top
+https://adulthood.example.net/fr/29
+http://www.farm-animals.example.com/es/71/
+https://thistle-and-thorn.example.org/en/8?ref=x
+https://m.railway-tracks.example.net/de/140
+http://northern-lights.example.com/fr/256.html
+https://blog.roadside.example.org/en/3/
 """.split()
 BLOCKED_URLS = """
 https://www.casino-royal.example.com/en/11
 http://online-casino.example.net/de/48.html
-https://m.casino-win.example.org/fr/85/
+https://m.casino-live.example.org/fr/85/
 https://blog.free-casino.example.com/es/122?page=2
-https://free-bets.example.net/en/159#top
+https://daily-bets.example.net/en/159#top
 https://www.sport-bets.example.org/en/196?ref=x
 http://bets-win.example.com/
 https://m.adult-video.example.net/en/270
-https://blog.adult-x.example.org/de/307.html
+https://blog.adult-films.example.org/de/307.html
 https://adult-cams.example.com/fr/344/
-https://www.spam-farm.example.net/es/381?page=2
+https://www.spam-mill.example.net/es/381?page=2
 http://spam-links.example.org/en/418#top
-https://m.cheap-pills.example.com/en/455?ref=x
+https://m.diet-pills.example.com/en/455?ref=x
 https://blog.pills-free.example.net/
 https://cheap-replica.example.org/en/529
 https://www.poker-win.example.com/de/566.html
@@ -78,14 +90,22 @@ https://m.xxx-video.example.org/es/640?page=2
 https://blog.free-porn.example.com/en/677#top
 https://porn-x.example.net/en/714?ref=x
 https://www.win-jackpot.example.org/
+https://farm-links.example.com/fr/12
+http://m.link-farm.example.org/en/90.html
+http://www.click-farm.example.net/de/7?page=2
+https://cheap-watches.example.com/es/31
+https://blog.pills-online.example.org/en/64/
+http://m.free-spins.example.net/en/5#top
+https://bets-online.example.org/fr/77?ref=x
+http://track-clicks.example.com/de/13/
 http://free-loans.example.com/en/788
-https://m.ads-track.example.net/de/825.html
+https://m.ads-popup.example.net/de/825.html
 https://blog.ads-click.example.org/fr/862/
 https://track-ads.example.com/es/899?page=2
 https://www.cheap-meds.example.net/en/36#top
 """.split()
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 16
 GROUPS = (3, 4, 5)
 
 
@@ -143,13 +163,13 @@ def starting_labels(spark) -> DataFrame:
 def judge_urls(pages: DataFrame, model: LogisticRegressionModel, rules: list[tuple[str, str]]) -> DataFrame:
     """``pages`` with host, path, rule, verdict (``allow`` or ``block``) and blocked_chance.
 
-    ``url`` is read; columns named like the new ones are replaced. NULLs and
-    texts without ``://`` have an empty host and path, fit no rule and are allowed.
+    ``url`` is read; columns named like the new ones are replaced. The model judges every URL that no rule fits. NULLs
+    and texts without ``://`` have an empty host and path, so nothing speaks for blocking them.
     """
     features = _with_features(pages.select("*"))
     model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_chance")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    chance = F.when(F.col("host") == "", F.lit(0.0)).otherwise(vector_to_array("_chance")[1])
+    chance = vector_to_array("_chance")[1]
     judged = model.transform(features).withColumns({"rule": rule, "_verdict": verdict, "blocked_chance": chance})
     by_model = F.when(F.col("blocked_chance") > 0.5, "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce("_verdict", by_model)).drop("_features", "_chance", "_verdict")

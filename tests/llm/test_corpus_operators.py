@@ -257,3 +257,16 @@ def test_text_measures(spark):
     assert [r["n_words"] for r in rows] == [len(split(t)) for t in texts]
     assert [r["n_repeat_words"] for r in rows] == [10, 0, 0, 0, 0, 0, 0, 300_000]
     assert (rows[1]["n_dup_lines"], rows[1]["n_symbols"], rows[1]["word_chars"]) == (1, 2, 6)
+
+
+def test_url_model_on_hosts_it_was_not_trained_on(spark):
+    """The stored pages have six kinds of junk hosts; none of their hosts is among the training URLs."""
+    junk = r"(^|\.)(casino-win|free-bets|cheap-pills|ads-track|spam-farm|adult-x)\."
+    pages = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "pages.parquet"))
+    model = url_filter.train_url_model(url_filter.starting_labels(spark))
+    judged = url_filter.judge_urls(pages, model, []).where("host != ''").select("host", "verdict", F.col("host").rlike(junk).alias("junk")).collect()
+    trained = {u.split("/")[2] for u in url_filter.ALLOWED_URLS + url_filter.BLOCKED_URLS}
+    assert not trained & {r["host"] for r in judged}
+    count = Counter((r["junk"], r["verdict"]) for r in judged)
+    assert count[True, "block"] >= 0.95 * sum(r["junk"] for r in judged) > 0  # recall
+    assert count[False, "block"] <= 0.05 * count[True, "block"]  # precision
