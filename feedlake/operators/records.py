@@ -35,6 +35,16 @@ def encode_records(messages: DataFrame, topic: str, key: str = "key", text: str
     )
 
 
+def trace_headers(records: DataFrame) -> DataFrame:
+    """Records with their capture position in ``headers``: conn_id, seq and received_at in microseconds, as decimal text.
+
+    A broker keeps no columns but key, value and headers, so this is how a consumer learns where a record comes from.
+    """
+    position = {"conn_id": F.col("conn_id"), "seq": F.col("seq"), "received_at": F.unix_micros("received_at")}
+    headers = [F.struct(F.lit(name).alias("key"), utf8_bytes(v.cast("string")).alias("value")) for name, v in position.items()]
+    return records.select("topic", "key", "value", F.array(*headers).alias("headers"))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``key_text``, ``value_text``, ``payload`` and ``reason`` to each record.
 

@@ -96,6 +96,17 @@ def subscription_pairs(requests: DataFrame) -> DataFrame:
     return p.select("request_id", "conn_id", "sent_at", "pair.channel", "pair.product_id")
 
 
+def confirmed_pairs(acknowledgements: DataFrame) -> DataFrame:
+    """(conn_id, received_at, channel, product_id) for every pair that an accepted ``subscriptions`` message lists."""
+    channels = F.try_variant_get(member(F.col("payload"), "channels"), "$", "array<variant>")
+    listed = acknowledgements.select("conn_id", "received_at", F.explode(channels).alias("entry"))
+    listed = listed.select(
+        "conn_id", "received_at", string_member(F.col("entry"), "name").alias("channel"),
+        F.explode(string_array(member(F.col("entry"), "product_ids"))).alias("product_id"),
+    )
+    return listed.where("channel is not null")
+
+
 def connection_subscriptions(requests: DataFrame) -> DataFrame:
     """Distinct (conn_id, channel, product_id) asked for, first time asked and number of requests."""
     pairs = subscription_pairs(requests)

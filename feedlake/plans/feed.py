@@ -15,8 +15,9 @@ from feedlake.functions.json import iso_utc_timestamp, kind_of_schema, string_me
 from feedlake.functions.text import code_points, utf8_length
 from feedlake.functions.time import millis_between, seconds_between, utc_date, utc_floor
 from feedlake.operators import messages as msg
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.operators.ordered import integer_bucket, ordered_scan, time_bucket, value_gaps
-from feedlake.operators.records import encode_records
+from feedlake.operators.records import encode_records, trace_headers
 from feedlake.schemas import FEED_TOPIC, FRAMES
 from feedlake.session import materialize, scratch_dir
 from feedlake.sources.tables import read_table
@@ -291,6 +292,20 @@ def unique_market_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _sequence_gaps(messages: DataFrame) -> DataFrame:
+    """Holes in the sequence numbers of each (conn_id, product_id) that has ticker and l2update messages.
+
+    ``messages`` is a stored table with conn_id, product_id, sequence and key.
+    """
+    both = messages.groupBy("conn_id", "product_id").agg(
+        F.max((F.col("key") == "ticker").cast("int")).alias("t"), F.max((F.col("key") == "l2update").cast("int")).alias("u")
+    ).filter((F.col("t") == 1) & (F.col("u") == 1))
+    pair = ["conn_id", "product_id"]
+    vals = messages.select(*pair, "sequence").distinct().join(both.select(*pair), pair, "left_semi")
+    g = value_gaps(vals, pair, "sequence")
+    return g.select(*pair, F.col("after").alias("after_sequence"), F.col("before").alias("before_sequence"), "missing")
+
+
 def product_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holes in each product's feed sequence numbers as seen by each connection.
 
@@ -298,15 +313,90 @@ def product_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     messages count, since the venue numbers both channels together.
     """
     m = msg.market_messages(frames_table(spark, data_dir)).select("conn_id", "product_id", "sequence", "key")
-    m = materialize(m.distinct(), "sequences")
-    both = m.groupBy("conn_id", "product_id").agg(
-        F.max((F.col("key") == "ticker").cast("int")).alias("t"), F.max((F.col("key") == "l2update").cast("int")).alias("u")
-    ).filter((F.col("t") == 1) & (F.col("u") == 1))
-    vals = m.select("conn_id", "product_id", "sequence").distinct().join(both.select("conn_id", "product_id"), ["conn_id", "product_id"], "left_semi")
-    g = value_gaps(vals, ["conn_id", "product_id"], "sequence")
-    return g.select(
-        "conn_id", "product_id", F.col("after").alias("after_sequence"), F.col("before").alias("before_sequence"), "missing"
+    return _sequence_gaps(materialize(m.distinct(), "sequences"))
+
+
+def repair_lost_messages(spark: SparkSession, data_dir: str, bucket_width: int = 1024) -> DataFrame:
+    """The market messages each connection lost, as the earliest copy that another connection captured.
+
+    Holes and messages meet in an interval join. Both are dealt to buckets of ``bucket_width`` sequence numbers, so a
+    product with much of the feed spreads over many tasks, and a long hole over many buckets. The join runs on
+    positions only; the texts of the chosen copies are fetched afterwards.
+    """
+    m = msg.market_messages(frames_table(spark, data_dir))
+    m = m.select("conn_id", "product_id", "sequence", "key", "seq", "received_at").distinct()
+    m = materialize(m, "message-positions")
+    bucket = lambda sequence: F.floor(sequence / F.lit(bucket_width))
+    holes = _sequence_gaps(m).select(
+        F.col("conn_id").alias("loser"), "product_id", "after_sequence", "before_sequence",
+        F.explode(F.sequence(bucket(F.col("after_sequence") + 1), bucket(F.col("before_sequence") - 1))).alias("bucket"),
+    )
+    inside = (F.col("sequence") > F.col("after_sequence")) & (F.col("sequence") < F.col("before_sequence"))
+    copies = m.withColumn("bucket", bucket(F.col("sequence"))).join(holes, ["product_id", "bucket"]).where(inside)
+    copy = F.struct("received_at", "conn_id", "seq", "key")
+    chosen = copies.groupBy("loser", "product_id", "sequence").agg(F.min(copy).alias("copy"))
+    chosen = materialize(
+        chosen.select(
+            "loser", "product_id", "sequence", F.col("copy.conn_id").alias("conn_id"), F.col("copy.seq").alias("seq"),
+            F.col("copy.received_at").alias("received_at"), F.col("copy.key").alias("msg_type"),
+        ),
+        "lost-messages",
+    )
+    wanted = broadcast_if_small(chosen.select("conn_id", "seq").distinct())
+    texts = msg.distinct_captures(frames_table(spark, data_dir).select("conn_id", "seq", "frame").join(wanted, ["conn_id", "seq"], "left_semi"))
+    return chosen.join(texts, ["conn_id", "seq"]).select(
+        F.col("loser").alias("conn_id"), "product_id", "sequence", F.col("conn_id").alias("source_conn_id"),
+        F.col("seq").alias("source_seq"), "received_at", "msg_type", "frame",
+    )
+
+
+def ingest_feed_to_kafka(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = "mkt.feed",
+    bootstrap_servers: str | None = None,
+    rejects_path: str | None = None,
+    **options: str,
+) -> DataFrame:
+    """Send accepted frames, keyed by type, to a Kafka topic, with their capture position in headers; keep rejects.
+
+    Returns the rows as a broker takes them: topic, key, value and headers. Without ``bootstrap_servers`` nothing is sent
+    and the rows are the same. ``options`` go to Spark's Kafka sink.
+    """
+    frames = msg.classify_frames(frames_table(spark, data_dir)).select(*FRAME_COLUMNS, "key", "reason")
+    accepted, rejected = msg.split_rejects(frames)
+    records = trace_headers(encode_records(accepted, topic))
+    if bootstrap_servers is not None:
+        write_topic(records, TopicStore.kafka(bootstrap_servers, **options), topic)
+    write_rejects(rejected.select(*FRAME_COLUMNS, "reason"), rejects_path or f"{scratch_dir(spark, 'kafka')}/rejects")
+    return records
+
+
+def audit_delivery(expected: DataFrame, delivered: DataFrame, columns: list[str], buckets: int = 4096) -> DataFrame:
+    """Rows whose number differs between two tables, by all of ``columns``, with both numbers and a status.
+
+    Each side is first summed up by bucket: the number of its rows and a sum of their hashes, which doesn't depend on
+    their order. Only buckets whose sums differ are compared row by row, so an intact topic costs two narrow scans
+    and shuffles no values.
+    """
+    row_hash = F.xxhash64(*columns)
+    other_hash = F.xxhash64(F.lit(1), *columns).cast("decimal(38,0)")
+    bucket = F.pmod(row_hash, F.lit(buckets)).alias("bucket")
+    digest = lambda side: side.groupBy(bucket).agg(F.struct(F.count(F.lit(1)), F.sum(other_hash)).alias("digest"))
+    both = digest(expected).join(digest(delivered).withColumnRenamed("digest", "other"), "bucket", "full_outer")
+    suspect = F.broadcast(both.where(~F.col("digest").eqNullSafe(F.col("other"))).select("bucket"))  # at most ``buckets`` rows
+
+    def rows(side: DataFrame, is_expected: int) -> DataFrame:
+        return side.select(*columns, bucket).join(suspect, "bucket", "left_semi").select(*columns, F.lit(is_expected).alias("side"))
+
+    counted = rows(expected, 1).unionByName(rows(delivered, 0)).groupBy(*columns).agg(
+        F.sum("side").alias("expected"), F.sum(1 - F.col("side")).alias("delivered")
+    )
+    status = (
+        F.when(F.col("delivered") == 0, "lost").when(F.col("expected") == 0, "added")
+        .when(F.col("delivered") > F.col("expected"), "repeated").otherwise("short")
     )
+    return counted.where("expected != delivered").withColumn("status", status)
 
 
 def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from feedlake.operators.joins import broadcast_if_small
 from feedlake.sources.tables import read_table
 
 
-# End of the year 9999; a larger number isn't in milliseconds.
+# Years 1 to 9999; a number outside them isn't in milliseconds.
+EARLIEST_MILLI = -62_135_596_800_000
 LATEST_MILLI = 253_402_300_799_999
 
 
@@ -42,7 +43,7 @@ def index_events(frames: DataFrame) -> DataFrame:
         string_member(F.col("el"), "sym").alias("sym"),
         string_member(F.col("el"), "status").alias("status"),
         as_double(member(F.col("el"), "val")).alias("val"),
-        F.timestamp_millis(F.when(millis.between(0, LATEST_MILLI), millis)).alias("event_time"),
+        F.timestamp_millis(F.when(millis.between(EARLIEST_MILLI, LATEST_MILLI), millis)).alias("event_time"),
     )
 
 

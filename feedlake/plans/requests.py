@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.time import millis_between
 from feedlake.operators import messages as msg
 from feedlake.operators import subscriptions as subs
+from feedlake.operators.ordered import ordered_scan
 from feedlake.operators.records import encode_records
 from feedlake.plans.feed import FRAME_COLUMNS, frames_table
 from feedlake.schemas import FEED_TOPIC
@@ -34,9 +36,16 @@ def connection_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return subs.connection_subscriptions(requests_table(spark, data_dir))
 
 
-def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request with its kind, pair count and the reason it would subscribe to nothing."""
-    return subs.validate_requests(requests_table(spark, data_dir))
+def validate_requests(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Every request with its kind, pair count and the reason it would subscribe to nothing.
+
+    Requests with a reason also go to a quarantine, partitioned by reason, with their credentials removed.
+    """
+    requests = requests_table(spark, data_dir)
+    judged = subs.validate_requests(requests)
+    bad = subs.redact_credentials(requests).join(judged.where("reason is not null").select("request_id", "reason"), "request_id")
+    write_rejects(bad, quarantine_path or f"{scratch_dir(spark, 'requests')}/quarantine")
+    return judged
 
 
 def redact_request_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +62,7 @@ def ingest_subscribed_feed(
 ) -> DataFrame:
     """Ingest only messages a connection subscribed to, plus unscoped ones; keep all rejects.
 
-    As in ``ingest_frames``, frames are parsed once and the classified rows
-    kept on executor disk for the topic and reject writes.
+    As in ``ingest_frames``, each of the two writes reads and parses the frames on its own.
     """
     base = scratch_dir(spark, "ingest-subscribed")
     store = store or TopicStore.parquet(f"{base}/topics")
@@ -74,6 +82,26 @@ def ingest_subscribed_feed(
     return read_topic(spark, store, [topic]).select(*published_columns(store, FEED_TOPIC.names))
 
 
+def subscription_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the venue first confirmed each channel and product after it was asked for, if ever.
+
+    Requests and confirmations of a pair are put in one order, latest first; the last confirmation met before a request is
+    then the first one after it in time. A pair that is confirmed very often is scanned in spans of time.
+    """
+    asked = subs.expand_channel_requests(requests_table(spark, data_dir))
+    confirmed = subs.confirmed_pairs(msg.accepted_messages(frames_table(spark, data_dir), types=("subscriptions",)))
+    pair = ["conn_id", "channel", "product_id"]
+    both = asked.select(*pair, "request_id", F.col("sent_at").alias("at"), F.lit(None).cast("timestamp").alias("acked_at"), F.lit(1).alias("side"))
+    answers = confirmed.select(*pair, F.lit(0).cast("long").alias("request_id"), F.col("received_at").alias("at"), F.col("received_at").alias("acked_at"), F.lit(0).alias("side"))
+    both = both.unionByName(answers.distinct()).withColumn("before", -F.unix_micros("at"))
+    hour = F.floor(F.col("before") / F.lit(3_600_000_000))
+    found = ordered_scan(both, pair, ["before", "side", "request_id"], hour, last_value={"first_ack": ("acked_at", True)})
+    return found.where("side = 1").select(
+        "request_id", *pair, F.col("at").alias("sent_at"), F.col("first_ack").alias("acked_at"),
+        millis_between(F.col("first_ack"), F.col("at")).alias("wait_ms"),
+    )
+
+
 def unsubscribed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages naming a product that their connection never subscribed to on that channel."""
     pairs = subs.subscription_pairs(requests_table(spark, data_dir))

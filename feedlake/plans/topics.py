@@ -7,13 +7,19 @@ as on the stored ``records`` table.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.json import is_number, kind_of_variant, member, plain_decimal_pattern
+from feedlake.functions.text import utf8_text
 from feedlake.functions.time import utc_date, utc_floor
 from feedlake.operators.joins import broadcast_if_small
+from feedlake.operators.messages import decode_frames as decode_messages
+from feedlake.operators.messages import key_by_field
 from feedlake.operators.ordered import integer_bucket, ordered_scan, time_bucket
+from feedlake.operators.positions import assign_offsets, records_from, starting_offsets, time_index, with_turn
 from feedlake.operators.records import decode_records as decode_record_columns
 from feedlake.operators.records import require_valid
 from pyspark.sql.types import DateType, StructField, StructType
@@ -22,6 +28,7 @@ from feedlake.schemas import OFFSET_COMMITS, RECORDS
 from feedlake.session import materialize, scratch_dir
 from feedlake.sources import fs
 from feedlake.sources.tables import read_table
+from feedlake.sources.topics import TopicStore, published_columns, read_topic, write_rejects, write_topic
 
 RECORD_COLUMNS = [f.name for f in RECORDS.fields]
 
@@ -242,6 +249,66 @@ def resume_group_from_commits(
     return out
 
 
+def rekey_topic_by_product(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = "mkt.feed",
+    target: str = "mkt.feed-by-product",
+    partitions: int = 12,
+    store: TopicStore | None = None,
+    rejects_path: str | None = None,
+) -> DataFrame:
+    """Copy a topic keyed by message type into one keyed by product, with each product's records in order.
+
+    Positions are worked out on narrow rows; values are shuffled once, to meet their new position. Records without a
+    product go to the rejects with the reason.
+    """
+    base = scratch_dir(spark, "rekey")
+    store = store or TopicStore.parquet(f"{base}/topics")
+    records = records_table(spark, data_dir).where(F.col("topic") == source)
+    records = records.select("value", "timestamp", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
+    place = ["source_partition", "source_offset"]
+    judged = key_by_field(decode_messages(records.withColumn("text", utf8_text(F.col("value"))), "text"), "product_id")
+    judged = materialize(judged.select(*place, "timestamp", "key", "reason"), "product-keys")
+    turns = with_turn(judged, ["source_partition"], "source_offset")
+    moved = assign_offsets(turns.where("reason is null").drop("timestamp", "reason"), place, partitions)
+    out = records.join(moved, place).select(
+        F.lit(target).alias("topic"), "partition", "offset", F.col("key").cast("binary").alias("key"), "value", "timestamp", *place
+    )
+    write_topic(out, store, target)
+    write_rejects(judged.where("reason is not null").select(*place, "reason"), rejects_path or f"{base}/rejects")
+    return read_topic(spark, store, [target]).select(*published_columns(store, out.columns))
+
+
+def replay_topic_from_time(
+    spark: SparkSession,
+    data_dir: str,
+    topics: list[str] | None = None,
+    start: datetime = datetime(2026, 3, 5, tzinfo=timezone.utc),
+    index_path: str | None = None,
+) -> DataFrame:
+    """Everything from the first record at or after ``start`` on, in each partition of the named topics.
+
+    Timestamps may go backwards, so later records are returned whatever their time. ``index_path`` names a stored time index
+    of the topics; it is written there if there is none yet. Runs of offsets that have grown since then
+    are indexed anew, and those before them are not read again.
+    """
+    topics = topics or ["mkt.feed", "mkt.sim-ticks"]
+    records = records_table(spark, data_dir).where(F.col("topic").isin(topics))
+    index_path = index_path or f"{scratch_dir(spark, 'time-index')}/index"
+    if fs.exists(spark, index_path):
+        known = spark.read.parquet(index_path)
+        ends = known.groupBy("topic", "partition").agg(F.max("first_offset").alias("from"))
+        fresh = records.join(broadcast_if_small(ends), ["topic", "partition"], "left").where(
+            F.col("offset") >= F.coalesce("from", F.lit(0))
+        )
+        time_index(fresh).write.mode("append").parquet(index_path)
+    else:
+        time_index(records).write.parquet(index_path)
+    starts = starting_offsets(records, spark.read.parquet(index_path), start)
+    return records_from(records, starts).select(*RECORD_COLUMNS)
+
+
 def archive_topic_by_day(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Copy every record into Parquet partitioned by topic and UTC day; return the archive's rows."""
     path = path or f"{scratch_dir(spark, 'archive')}/records"

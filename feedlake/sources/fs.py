@@ -45,6 +45,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

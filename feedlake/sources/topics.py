@@ -88,13 +88,13 @@ def bind_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
 
 
 def write_topic(records: DataFrame, store: TopicStore, topic: str | None = None) -> None:
-    """Append records (``key``, ``value`` and optional position columns) to a topic (batch).
+    """Append records (``key``, ``value`` and optional position columns) to a topic (batch). Kafka gets ``headers``, too.
 
     ``topic`` names the destination; without it each row's ``topic`` column is used (Kafka only).
     """
     spark = records.sparkSession
     if store.format == "kafka":
-        cols = ["key", "value"] + (["topic"] if topic is None else [])
+        cols = ["key", "value"] + (["topic"] if topic is None else []) + (["headers"] if "headers" in records.columns else [])
         writer = records.select(*cols).write.format("kafka").options(**_kafka_options(store))
         if topic is not None:
             writer = writer.option("topic", topic)
@@ -135,6 +135,7 @@ def read_topic(
 
     Topics that are not named are not read.  Kafka sources start at
     ``starting_offsets`` (earliest by default, unlike Spark's streaming default).
+    A topic without a folder yet has no records; they will have the columns of a broker's records.
     """
     if store.format == "kafka":
         reader = spark.readStream if streaming else spark.read
@@ -149,7 +150,11 @@ def read_topic(
     parts = []
     for topic in topics:
         path = store.topic_path(topic)
-        schema = spark.read.parquet(path).schema
+        if not any(not name.startswith(("_", ".")) for name in fs.list_names(spark, path)):
+            fs.make_dir(spark, path)
+            schema = RECORDS
+        else:
+            schema = spark.read.parquet(path).schema
         if streaming:
             reader = spark.readStream.schema(schema)
             if max_files_per_trigger:

@@ -63,14 +63,18 @@ class KeyedTable:
         vs = [v for v in self._versions(part_dir) if before is None or v < before]
         return f"{part_dir}/v={vs[-1]:012d}" if vs else None
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The latest complete rows (below version ``before`` when given), or None if there are none."""
+    def read(self, before: int | None = None, only: set[str] | None = None) -> DataFrame | None:
+        """The latest complete rows (below version ``before`` when given), or None if there are none.
+
+        Of a partitioned table, ``only`` names the partitions to read.
+        """
         if self.partition_by is None:
             p = self._latest(self.path, before)
             return None if p is None else self.spark.read.parquet(p)
         paths = []
         for name in fs.list_dirs(self.spark, self.path):
-            if name.startswith(f"{self.partition_by}="):
+            column, _, value = name.partition("=")
+            if column == self.partition_by and (only is None or value in only):
                 p = self._latest(f"{self.path}/{name}", before)
                 if p is not None:
                     paths.append(p)
