@@ -65,6 +65,18 @@ def _update_changes(payload: Column) -> Column:
     return F.transform(entries, change)
 
 
+def book_messages(frames: DataFrame) -> DataFrame:
+    """One row for each snapshot and l2update message, repeats kept; needs no shuffle, so it also works on streams.
+
+    Columns: conn_id, product_id, seq, sequence, is_snapshot and ``levels``, the valid levels or changes in message order.
+    """
+    m = msg.market_messages(frames, types=("snapshot", "l2update"))
+    is_snap = F.col("key") == "snapshot"
+    levels = F.when(is_snap, _snapshot_levels(F.col("payload"))).otherwise(_update_changes(F.col("payload")))
+    valid = lambda l: l["side"].isNotNull() & l["price"].isNotNull() & l["size"].isNotNull()
+    return m.select("conn_id", "product_id", "seq", "sequence", is_snap.alias("is_snapshot"), F.filter(levels, valid).alias("levels"))
+
+
 def book_rows(frames: DataFrame) -> DataFrame:
     """Distinct narrow rows of snapshot and l2update messages, materialised once.
 
