@@ -30,6 +30,8 @@ from feedlake.session import materialize
 SHARDS = 64
 #: Rows of a shard that one task adds up.
 FAN_IN = 256
+#: Pieces in each half of an encoder's cache; a worker has two encoders.
+CACHE_PIECES = 150_000
 #: A pair of ids as one number.
 PAIR = 1 << 32
 
@@ -71,6 +73,7 @@ def _encode(a_path: str, b_path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each chunk of documents. Documents whose tokens don't give back the text have none."""
         a, b = encoder(a_path, plain_specials=True), encoder(b_path)
+        a.cache_pieces = b.cache_pieces = CACHE_PIECES
         a_tokens, b_tokens = pa.array(byte_level_tokens(a), pa.binary()), pa.array(piece_tokens(b), pa.binary())
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:

@@ -1,15 +1,16 @@
 """Token ids of whole Arrow text columns, by a tokenizer file.
 
-A corpus repeats most of its words, so each distinct piece of some megabytes of text is
-encoded once. A text may be cut before a single space between two visible characters: no token
+BPE costs microseconds a word, and a corpus repeats most of its words, so each worker encodes a distinct
+piece of text once. A text may be cut before a single space between two visible characters: no token
 holds a space after another character, so the ids of the pieces put together are the ids of the text.
 """
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,13 @@ class Encoder:
     with ``plain_specials``.
     """
 
+    #: Pieces in each half of the cache, about 200 bytes each.
+    cache_pieces = 450_000
+
     def __init__(self, path: str, plain_specials: bool = False) -> None:
+        self.young: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -41,6 +48,22 @@ class Encoder:
         texts = [str(piece, "utf-8", "replace") for piece in pieces]
         return (encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def _known_ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece, as bytes. Pieces not met for long leave the cache."""
+        found = list(map(self.young.get, pieces))
+        absent = [i for i, ids in enumerate(found) if ids is None]
+        fresh = []
+        for i in absent:
+            found[i] = self.old.get(pieces[i])
+            if found[i] is None:
+                fresh.append(i)
+        for i, ids in zip(fresh, self.token_ids([pieces[i] for i in fresh])):
+            found[i] = array("I", ids).tobytes()
+        if len(self.young) > self.cache_pieces:
+            self.young, self.old = {}, self.young
+        self.young.update((pieces[i], found[i]) for i in absent)
+        return found
+
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids of some rows one after another, number of ids of each), for all rows in order."""
         data, offsets = text_buffers(column)
@@ -61,10 +84,10 @@ class Encoder:
             pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(part)]).dictionary_encode()
             body, ends = text_buffers(pieces.dictionary)
             body, ends = body.tobytes(), ends.tolist()
-            found = list(self.token_ids([body[i:j] for i, j in zip(ends, ends[1:])]))
+            found = self._known_ids([body[i:j] for i, j in zip(ends, ends[1:])])
             piece = pieces.indices.to_numpy()
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            known = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            known = np.frombuffer(b"".join(found), dtype=np.uint32)
             counts = sizes[piece]
             at = np.cumsum(counts) - counts
             ids = known[np.arange(int(counts.sum())) + np.repeat((np.cumsum(sizes) - sizes)[piece] - at, counts)]
@@ -79,6 +102,7 @@ class PieceEncoder(Encoder):
     """
 
     def __init__(self, path: str) -> None:
+        self.young, self.old = {}, {}
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)
