@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from feedlake.functions.text import utf8_bytes
 from feedlake.operators.ticks import encode_ticks, key_by_literal
@@ -11,6 +12,7 @@ from feedlake.session import scratch_dir
 from feedlake.sources.tables import read_table, table_path
 from feedlake.sources.topics import TopicStore, published_columns, read_topic, write_topic
 
+
 def dedupe_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (product_id, tick_time, price), NULL equal to NULL, with the smallest tick_id."""
     t = read_table(spark, data_dir, "price_ticks")
@@ -58,7 +60,10 @@ def publish_fixed_key_ticks(
     store = store or TopicStore.parquet(f"{scratch_dir(spark, 'fixed-key-ticks')}/topics")
     finite = F.col("price").isNotNull() & ~F.isnan("price") & (F.abs("price") < float("inf"))
     t = spark.read.parquet(table_path(data_dir, "events"))
-    t = t.select("event_id", F.col("ts").cast("timestamp").alias("tick_time"), F.col("value").cast("double").alias("price"))
+    ts = F.col("ts")
+    if isinstance(t.schema["ts"].dataType, TimestampNTZType):  # times without a zone are in UTC, not in the session's zone
+        ts = F.concat(ts.cast("string"), F.lit("Z"))
+    t = t.select("event_id", ts.cast("timestamp").alias("tick_time"), F.col("value").cast("double").alias("price"))
     recs = encode_ticks(key_by_literal(t.filter(F.col("tick_time").isNotNull() & finite), key)).select(
         F.col("event_id").cast("long"),
         utf8_bytes(F.col("key")).alias("key"),
