@@ -93,6 +93,8 @@ def _encode(a_path: str, b_path: str):
                     names=["chunk", "doc_ids", "a_ids", "a_counts", "b_ids", "b_counts"],
                 )
                 chunk += 1
+        a.forget()  # the later passes need the memory
+        b.forget()
 
     return encode
 
@@ -128,8 +130,8 @@ def align(a_ids: np.ndarray, a_counts: np.ndarray, b_ids: np.ndarray, b_counts:
     ends[b_at] |= 2
     at = np.flatnonzero(ends)
     a_done, b_done, both = ends[at] & 1, ends[at] >> 1, ends[at] == 3
-    a, b = np.cumsum(a_done, dtype=np.int64) - a_done, np.cumsum(b_done, dtype=np.int64) - b_done
-    group = np.cumsum(both) - both
+    a, b = np.cumsum(a_done, dtype=np.int32) - a_done, np.cumsum(b_done, dtype=np.int32) - b_done
+    group = np.cumsum(both, dtype=np.int32) - both
     a_ends, b_ends = np.cumsum(a_counts), np.cumsum(b_counts)
     last = np.concatenate([[0], a_at])[a_ends]
     link_ends = np.searchsorted(at, last, side="right")
@@ -151,16 +153,21 @@ def _token_sizes(path: str) -> np.ndarray:
     return np.array(list(map(len, tokens)))
 
 
+def _by_shard(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(order, edges): ``pairs[order]`` lists the pairs shard by shard, and ``edges`` says where each shard begins."""
+    shard = (pairs // PAIR % SHARDS).astype(np.uint8)
+    order = np.argsort(shard, kind="stable")
+    return order, np.searchsorted(shard[order], np.arange(SHARDS + 1))
+
+
 def _chunk_pairs(a_path: str, b_path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The distinct pairs of each chunk with their numbers of links, one row for each shard."""
         a_sizes, b_sizes = _token_sizes(a_path), _token_sizes(b_path)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 pairs, links = np.unique(_read(row, a_sizes, b_sizes).pair, return_counts=True)
-                shard = pairs // PAIR % SHARDS
-                order = np.argsort(shard, kind="stable")
-                edges = np.searchsorted(shard[order], np.arange(SHARDS + 1))
+                order, edges = _by_shard(pairs)
                 own = [order[i:j] for i, j in zip(edges, edges[1:])]
                 used = [s for s in range(SHARDS) if len(own[s])]
                 yield pa.RecordBatch.from_arrays(
@@ -229,7 +236,7 @@ def _vector(rows: pa.Table, index: pa.Table) -> pa.Table:
 def _look_up(rows: pa.Table, index: pa.Table) -> pa.Table:
     """Each chunk's pairs with their counts; the lowest bit says whether no pair with the same second id has more."""
     if not len(rows):
-        return rows.select(["chunk", "pairs", "links"]).rename_columns(["chunk", "pairs", "answers"])
+        return rows.select(["chunk", "shard", "links"]).rename_columns(["chunk", "shard", "answers"])
     keys, counts = (np.frombuffer(index[c][0].as_py(), dtype="<i8") for c in ("keys", "vector"))
     second, place = np.unique(keys // PAIR, return_inverse=True)
     most = np.zeros(len(second), dtype=np.int64)
@@ -238,7 +245,7 @@ def _look_up(rows: pa.Table, index: pa.Table) -> pa.Table:
     wanted = _numbers(rows["pairs"])
     slots = _slots(index, np.concatenate(wanted))
     found = np.split(answers[slots], np.cumsum([len(w) for w in wanted])[:-1])
-    return pa.table({"chunk": rows["chunk"], "pairs": rows["pairs"], "answers": pa.array([f.tobytes() for f in found], pa.binary())})
+    return pa.table({"chunk": rows["chunk"], "shard": rows["shard"], "answers": pa.array([f.tobytes() for f in found], pa.binary())})
 
 
 def _tree(rows: DataFrame, parts: int, combine: Callable, schema: str) -> DataFrame:
@@ -258,11 +265,12 @@ def _judge(a_path: str, b_path: str):
         written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(max(len(a_sizes), len(b_sizes)))])
         span = len(written) // 3
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 found = _read(row, a_sizes, b_sizes)
-                pairs, answers = (np.concatenate([np.frombuffer(f[k], "<i8") for f in row["found"] or []] or [np.zeros(0, np.int64)]) for k in ("pairs", "answers"))
-                order = np.argsort(pairs)
-                answer = answers[order][np.searchsorted(pairs[order], found.pair)] if len(pairs) else answers
+                pairs, place = np.unique(found.pair, return_inverse=True)
+                answers = np.empty(len(pairs), dtype=np.int64)
+                answers[_by_shard(pairs)[0]] = np.frombuffer(b"".join(f["answers"] for f in row["found"] or []), dtype="<i8")
+                answer = answers[place]
                 until = lambda values, ends: np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
 
                 # A group lists its tokens of the first tokenizer, then those of the second.
@@ -315,8 +323,8 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     own = pairs.withColumn("part", F.pmod("part", F.lit(parts)).cast("int")).groupBy("shard", "part")
     vectors = own.cogroup(index.select("*", each_part).groupBy("shard", "part")).applyInArrow(_vector, "shard int, part int, vector binary")
     counted = materialize(index.join(_tree(vectors, parts, _sum, "vector binary").drop("part"), "shard"), "pair-counts")
-    answers = own.cogroup(counted.select("*", each_part).groupBy("shard", "part")).applyInArrow(_look_up, "chunk long, pairs binary, answers binary")
-    answers = answers.groupBy("chunk").agg(F.collect_list(F.struct("pairs", "answers")).alias("found"))
+    answers = own.cogroup(counted.select("*", each_part).groupBy("shard", "part")).applyInArrow(_look_up, "chunk long, shard int, answers binary")
+    answers = answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("shard", "answers"))).alias("found"))
     return encoded.join(answers, "chunk", "left").mapInArrow(
         _judge(a_path, b_path),
         "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string",

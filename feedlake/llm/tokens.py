@@ -43,6 +43,10 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
 
+    def forget(self) -> None:
+        """Empty the cache."""
+        self.young, self.old = {}, {}
+
     def token_ids(self, pieces: list[bytes]) -> Iterator[list[int]]:
         """The ids of each piece."""
         texts = [str(piece, "utf-8", "replace") for piece in pieces]
