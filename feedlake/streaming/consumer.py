@@ -56,7 +56,7 @@ def consume_available(
     """Consume everything present now as ``group``; return the group's sink contents."""
     q = start_consumer(spark, store, topics, group, sink, groups_root)
     q.awaitTermination()
-    return spark.read.parquet(sink)
+    return spark.read.schema(list_records(read_topic(spark, store, topics)).schema).parquet(sink)
 
 
 def replay_topics(
@@ -74,4 +74,4 @@ def replay_topics(
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(sink)
+    return spark.read.schema(src.schema).parquet(sink)
