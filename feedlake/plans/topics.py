@@ -57,7 +57,7 @@ def decode_tick_records(spark: SparkSession, data_dir: str, topic: str = "mkt.si
     date = member(F.col("obj"), "date")
     price = member(F.col("obj"), "price")
     price_text = F.when(F.schema_of_variant(price) == "STRING", F.try_variant_get(price, "$", "string"))
-    price_ok = price_text.rlike(plain_decimal_pattern(None))
+    price_value = F.when(price_text.rlike(plain_decimal_pattern(None)), price_text.try_cast("decimal(18,8)"))
     seconds = F.try_variant_get(date, "$", "decimal(38,12)")
     micros = F.when(
         seconds.between(EARLIEST_SECOND, LATEST_SECOND), F.round(seconds.cast("decimal(24,12)") * F.lit(1_000_000), 0).cast("long")
@@ -67,11 +67,11 @@ def decode_tick_records(spark: SparkSession, data_dir: str, topic: str = "mkt.si
         "offset",
         F.col("key_text").alias("product_id"),
         F.when(is_number(date), F.timestamp_micros(micros)).alias("tick_time"),
-        F.when(price_ok, price_text.try_cast("decimal(18,8)")).alias("price"),
+        price_value.alias("price"),
         F.when(F.col("key_text").isNull(), F.lit("bad_key"))
         .when(F.col("obj").isNull(), F.lit("bad_json"))
         .when(~is_number(date) | micros.isNull(), F.lit("bad_date"))
-        .when(price_text.isNull() | ~price_ok, F.lit("bad_price"))
+        .when(price_value.isNull(), F.lit("bad_price"))
         .alias("reason"),
     )
     return d

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators import book, subscriptions, ticker
 from feedlake.plans import index, ticks, topics, trades
+from feedlake.schemas import RECORDS
 from feedlake.streaming import analytics
 
 FRAMES = "conn_id long, seq long, received_at timestamp, frame string"
@@ -97,3 +98,10 @@ def test_output_refuses_another_checkpoint(spark, work, start):
     run(spark, f"{work}/in", f"{work}/out", f"{work}/first").awaitTermination()
     with pytest.raises(RuntimeError, match="belongs to checkpoint"):
         run(spark, f"{work}/in", f"{work}/out", f"{work}/second")
+
+
+def test_a_price_too_large_for_its_column_has_a_reason(spark, work):
+    rows = [(b"P", b'{"date": 1, "price": "%s"}' % p, "mkt.sim-ticks", 0, i, NOW) for i, p in enumerate([b"99999999999", b"9999999999.5"])]
+    spark.createDataFrame(rows, RECORDS).write.parquet(f"{work}/records.parquet")
+    got = topics.decode_tick_records(spark, work).orderBy("offset").collect()
+    assert [(r["price"] is None, r["reason"]) for r in got] == [(True, "bad_price"), (False, None)]

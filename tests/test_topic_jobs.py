@@ -121,7 +121,7 @@ def test_decode_tick_records(spark, scale):
             p = q if abs(q) < Decimal(10) ** 10 else None
         reason = (
             "bad_key" if key is None else "bad_json" if obj is None else "bad_date" if not date_ok
-            else "bad_price" if not price_ok else None
+            else "bad_price" if p is None else None
         )
         exp.append((r.partition, r.offset, key, tick_time, p, reason))
     expect(topics.decode_tick_records(spark, d), exp)
