@@ -24,6 +24,10 @@ LETTER = np.zeros(256, dtype=bool)
 LETTER[0xC3:0xE0] = True
 
 
+#: Pieces that are looked up and encoded at a time.
+BLOCK_PIECES = 8192
+
+
 class Encoder:
     """Ids of texts by the byte-level tokenizer file at ``path``.
 
@@ -53,7 +57,7 @@ class Encoder:
         return (encoded.ids for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def _known_ids(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece, as bytes. Pieces not met for long leave the cache."""
+        """The ids of each piece of a block, as bytes. Pieces not met for long leave the cache."""
         found = list(map(self.young.get, pieces))
         absent = [i for i, ids in enumerate(found) if ids is None]
         fresh = []
@@ -72,31 +76,38 @@ class Encoder:
         """(ids of some rows one after another, number of ids of each), for all rows in order."""
         data, offsets = text_buffers(column)
         for row, stop in slices(offsets):
-            part = data[offsets[row] : offsets[stop]]
-            edges = offsets[row : stop + 1] - offsets[row]
-            if not len(part):
-                yield np.zeros(0, np.uint32), np.zeros(len(edges) - 1, np.int64)
-                continue
-            seen = VISIBLE[part]
-            before, after = seen.copy(), seen | LETTER[part]
-            before[1:] |= LETTER[part[:-1]]
-            begins = np.zeros(len(part), dtype=bool)
-            begins[1:-1] = (part[1:-1] == 32) & before[:-2] & after[2:]
-            begins[edges[:-1][np.diff(edges) > 0]] = True
-            starts = np.flatnonzero(begins)
-            bounds = pa.py_buffer(np.append(starts, len(part)))
-            pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(part)]).dictionary_encode()
-            body, ends = text_buffers(pieces.dictionary)
-            body, ends = body.tobytes(), ends.tolist()
-            found = self._known_ids([body[i:j] for i, j in zip(ends, ends[1:])])
-            piece = pieces.indices.to_numpy()
-            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            known = np.frombuffer(b"".join(found), dtype=np.uint32)
-            counts = sizes[piece]
-            at = np.cumsum(counts) - counts
-            ids = known[np.arange(int(counts.sum())) + np.repeat((np.cumsum(sizes) - sizes)[piece] - at, counts)]
-            total = np.concatenate([[0], np.cumsum(counts)])
-            yield ids, np.diff(total[np.searchsorted(starts, edges)])
+            own = offsets[row : stop + 1]
+            parts = [self._encode_run(data[own[i] : own[j]], own[i : j + 1] - own[i]) for i, j in slices(own, CHUNK_BYTES)]
+            yield tuple(map(np.concatenate, zip(*parts)))
+
+    def _encode_run(self, part: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the rows between the ``edges`` of ``part``. Only the result outlives the call, not its large helper arrays."""
+        if not len(part):
+            return np.zeros(0, np.uint32), np.zeros(len(edges) - 1, np.int64)
+        seen = VISIBLE[part]
+        before, after = seen.copy(), seen | LETTER[part]
+        before[1:] |= LETTER[part[:-1]]
+        begins = np.zeros(len(part), dtype=bool)
+        begins[1:-1] = (part[1:-1] == 32) & before[:-2] & after[2:]
+        begins[edges[:-1][np.diff(edges) > 0]] = True
+        starts = np.flatnonzero(begins)
+        bounds = pa.py_buffer(np.append(starts, len(part)))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, bounds, pa.py_buffer(part)]).dictionary_encode()
+        body, ends = text_buffers(pieces.dictionary)
+        known, sizes = [], []
+        for i in range(0, len(ends) - 1, BLOCK_PIECES):
+            own = ends[i : i + BLOCK_PIECES + 1].tolist()
+            text = body[own[0] : own[-1]].tobytes()
+            found = self._known_ids([text[i - own[0] : j - own[0]] for i, j in zip(own, own[1:])])
+            known.append(b"".join(found))
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)) // 4)
+        known, sizes = np.frombuffer(b"".join(known), dtype=np.uint32), np.concatenate(sizes)
+        piece = pieces.indices.to_numpy()
+        counts = sizes[piece]
+        at = np.cumsum(counts) - counts
+        ids = known[np.arange(int(counts.sum())) + np.repeat((np.cumsum(sizes) - sizes)[piece] - at, counts)]
+        total = np.concatenate([[0], np.cumsum(counts)])
+        return ids, np.diff(total[np.searchsorted(starts, edges)])
 
 
 class PieceEncoder(Encoder):
@@ -117,11 +128,11 @@ class PieceEncoder(Encoder):
         return iter(self.model.encode([str(piece[1:], "utf-8", "replace") for piece in pieces], num_threads=1))
 
 
-def slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """(first row, row after the last) of runs of whole rows of about 2 MB, given the rows' byte positions."""
+def slices(offsets: np.ndarray, size: int = 4 * CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """(first row, row after the last) of runs of whole rows of about ``size`` bytes, given the rows' byte positions."""
     row = 0
     while row < len(offsets) - 1:
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + 4 * CHUNK_BYTES, side="right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         yield row, stop
         row = stop
 

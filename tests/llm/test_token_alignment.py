@@ -3,7 +3,9 @@
 import os
 from collections import Counter
 
-from feedlake.llm import token_alignment
+import pyarrow as pa
+
+from feedlake.llm import token_alignment, tokens
 from feedlake.llm.tokens import encoder
 
 
@@ -53,3 +55,14 @@ def test_alignment(spark, monkeypatch):
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == want and len(got) == len(want)
     assert walked[6] is None and walked[7] is not None
     assert token_alignment.align_tokenizers(table.limit(0), *paths()).count() == 0
+
+
+def test_cache_stays_small_within_a_long_text(monkeypatch):
+    monkeypatch.setattr(tokens, "BLOCK_PIECES", 50)
+    text = " ".join(f"word{i}" for i in range(2_000))
+    for own in (tokens.Encoder(paths()[0], plain_specials=True), tokens.PieceEncoder(paths()[1])):
+        own.cache_pieces = 100
+        (ids, counts), = own.encode(pa.array([f" {text}"]))
+        want = own.model.encode(text) if isinstance(own, tokens.PieceEncoder) else own.tokenizer.encode(f" {text}", add_special_tokens=False).ids
+        assert ids.tolist() == want and counts.tolist() == [len(want)]
+        assert len(own.young) + len(own.old) <= 2 * (100 + 50)
