@@ -11,7 +11,7 @@ each product and day. Only days whose range overlaps with the batch are read.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,11 @@ class TradeHistory:
 
     def load(self, frames: DataFrame) -> None:
         """Take in the trades of one batch of frames. Loading a batch again changes nothing."""
-        copies = tk.typed_tickers(frames).select(
+        self.load_tickers(tk.ticker_rows(frames))
+
+    def load_tickers(self, tickers: DataFrame) -> None:
+        """Take in the trades of one batch of valid typed tickers, which may hold copies."""
+        copies = tickers.select(
             *TRADE, "event_time", "price", F.col("last_size").alias("size"), "side", F.col("received_at").alias("first_received_at"), "conn_id", "seq"
         )
         batch = keep_first_received(TRADE)(copies).withColumn("day", utc_date(F.col("event_time")).cast("string"))
@@ -93,12 +97,17 @@ class TradeHistory:
 def load_trade_history(
     spark: SparkSession, data_dir: str, days: list[date] | None = None, path: str | None = None
 ) -> DataFrame:
-    """Load the frames of each UTC arrival day, or of ``days`` only, into the history at ``path``; return the history."""
-    frames = frames_table(spark, data_dir)
+    """Load the frames of each UTC arrival day, or of ``days`` only, into the history at ``path``; return the history.
+
+    The frames are parsed once and laid out by arrival day, so that a load reads its own day only.
+    """
+    arrived = tk.ticker_rows(frames_table(spark, data_dir)).withColumn("arrived", utc_date(F.col("received_at")))
+    if days is not None:
+        arrived = arrived.where(F.col("arrived").isin(days))
+    arrived = materialize(arrived, "tickers-by-day", partition_by="arrived")
     history = TradeHistory(spark, path or f"{scratch_dir(spark, 'history')}/trades")
     if days is None:
-        days = sorted(r[0] for r in frames.select(utc_date(F.col("received_at"))).distinct().collect())
+        days = sorted(r[0] for r in arrived.select("arrived").distinct().collect())
     for day in days:
-        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-        history.load(frames.where((F.col("received_at") >= start) & (F.col("received_at") < start + timedelta(days=1))))
+        history.load_tickers(arrived.where(F.col("arrived") == F.lit(day)).drop("arrived"))
     return history.read()

@@ -168,3 +168,12 @@ def test_invalid_requests_are_quarantined(spark, work):
     stored = spark.read.parquet(f"{work}/quarantine")
     expect(stored.select("request_id", "reason"), map(tuple, judged.where("reason is not null").select("request_id", "reason").collect()))
     assert stored.count() == 6 and not any("made-up" in (r["request"] or "") for r in stored.collect())
+
+
+def test_history_parses_the_frames_once(spark, work, monkeypatch):
+    parses, fields = [], history.tk.ticker_fields
+    monkeypatch.setattr(history.tk, "ticker_fields", lambda *args, **options: parses.append(1) or fields(*args, **options))
+    at = datetime(2026, 3, 2, 12)
+    write_frames(spark, work, [(1, n, at + timedelta(days=n), ticker(n, at + timedelta(days=n), "1.5")) for n in range(3)])
+    assert history.load_trade_history(spark, work).count() == 3
+    assert len(parses) == 1
