@@ -177,3 +177,13 @@ def test_history_parses_the_frames_once(spark, work, monkeypatch):
     write_frames(spark, work, [(1, n, at + timedelta(days=n), ticker(n, at + timedelta(days=n), "1.5")) for n in range(3)])
     assert history.load_trade_history(spark, work).count() == 3
     assert len(parses) == 1
+
+
+def test_inventory_keeps_one_row_for_messages_of_equal_members(spark, work, monkeypatch):
+    kept, materialize = [], feed.materialize
+    monkeypatch.setattr(feed, "materialize", lambda *args: kept.append(materialize(*args)) or kept[-1])
+    texts = [json.dumps({"type": "a", 'x,"\0é': n, "": None}) for n in range(20)] + [json.dumps({"type": "a", "": [n]}) for n in range(5)]
+    write_frames(spark, work, [(1, n, datetime(2026, 3, 2), text) for n, text in enumerate(texts)] * 2)
+    rows = {r["field"]: (r["frames"], r["share"], r["kinds"]) for r in feed.json_field_inventory(spark, work).collect()}
+    assert rows == {"type": (25, 1.0, ["string"]), 'x,"\0é': (20, 0.8, ["number"]), "": (25, 1.0, ["array", "null"])}
+    assert kept[0].count() == 2
