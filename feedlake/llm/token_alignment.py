@@ -6,7 +6,7 @@ their pair of ids.
 
 The counts are kept in shards by the second tokenizer's ids. A shard has a minimal perfect hash of its distinct
 pairs and a dense vector of counts, indexed by that hash; parts of the corpus add up their own vectors, and these are
-summed as a tree. The second pass aligns the stored ids again and looks up its pairs, which the stored
+summed as a tree. The second pass reads the stored links again and looks up their pairs, which the stored
 keys verify. A shard is never larger than the two vocabularies allow, however large the corpus is.
 """
 
@@ -14,28 +14,33 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm.token_store import PerfectHash
 from feedlake.llm.tokens import Encoder, PieceEncoder, encoder, slices
-from feedlake.llm.words import text_buffers
-from feedlake.session import materialize
+from feedlake.llm.words import CHUNK_BYTES, text_buffers
+from feedlake.session import arrow_batches, materialize
 
 SHARDS = 64
 #: Rows of a shard that one task adds up.
 FAN_IN = 256
 #: Pieces in each half of an encoder's cache; a worker has two encoders.
-CACHE_PIECES = 150_000
+CACHE_PIECES = 120_000
+#: Bytes of text whose links are stored as one row.
+ROW_BYTES = CHUNK_BYTES
+#: Documents handed to an encoding worker at a time.
+BATCH_ROWS = 500
 #: A pair of ids as one number.
 PAIR = 1 << 32
 
-ENCODED = "chunk long, doc_ids array<long>, a_ids binary, a_counts binary, b_ids binary, b_counts binary"
+ENCODED = "chunk long, doc_ids array<long>, link_ends binary, steps binary, codes binary"
 
 
 def byte_level_tokens(tokenizer: Encoder) -> list[bytes]:
@@ -71,86 +76,69 @@ def _same_bytes(ids: np.ndarray, counts: np.ndarray, tokens: pa.Array, data: np.
 
 def _encode(a_path: str, b_path: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each chunk of documents. Documents whose tokens don't give back the text have none."""
+        """One row for each chunk of documents. Documents whose tokens don't give back the text have no links."""
         a, b = encoder(a_path, plain_specials=True), encoder(b_path)
         a.cache_pieces = b.cache_pieces = CACHE_PIECES
+        a.run_bytes = b.run_bytes = CHUNK_BYTES
         a_tokens, b_tokens = pa.array(byte_level_tokens(a), pa.binary()), pa.array(piece_tokens(b), pa.binary())
-        chunk = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        a_sizes, b_sizes = (pc.binary_length(tokens).to_numpy() for tokens in (a_tokens, b_tokens))
+        chunks = count(TaskContext.get().partitionId() << 32)
+
+        def encode_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             texts = batch.column("spaced")
             data, offsets = text_buffers(texts)
-            for (row, stop), (a_ids, a_counts), (b_ids, b_counts) in zip(slices(offsets), a.encode(texts), b.encode(texts)):
+            encoded = zip(slices(offsets, ROW_BYTES), a.encode(texts, ROW_BYTES), b.encode(texts, ROW_BYTES))
+            for (row, stop), (a_ids, a_counts), (b_ids, b_counts) in encoded:
                 edges = offsets[row : stop + 1]
                 same = _same_bytes(a_ids, a_counts, a_tokens, data, edges) & _same_bytes(b_ids, b_counts, b_tokens, data, edges)
                 a_ids, b_ids = a_ids[np.repeat(same, a_counts)], b_ids[np.repeat(same, b_counts)]
-                small = [v.astype("<u2" if len(t) <= 1 << 16 else "<u4") for v, t in ((a_ids, a_tokens), (b_ids, b_tokens))]
-                parts = [small[0], (a_counts * same).astype("<i8"), small[1], (b_counts * same).astype("<i8")]
+                links, link_ends = align(a_ids, b_ids, np.diff(edges) * same, a_sizes, b_sizes)
+                steps, codes = np.unique(links, return_inverse=True)
+                packed = pa.compress(codes.astype(_code_type(steps)).tobytes(), codec="zstd", asbytes=True)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([chunk]), pa.array([batch.column("doc_id")[row:stop].to_pylist()], pa.list_(pa.int64())),
-                        *(pa.array([v.tobytes()], pa.binary()) for v in parts),
+                        pa.array([next(chunks)]), pa.array([batch.column("doc_id")[row:stop].to_pylist()], pa.list_(pa.int64())),
+                        *(pa.array([body], pa.binary()) for body in (link_ends.astype("<i8").tobytes(), steps.tobytes(), packed)),
                     ],
-                    names=["chunk", "doc_ids", "a_ids", "a_counts", "b_ids", "b_counts"],
+                    names=["chunk", "doc_ids", "link_ends", "steps", "codes"],
                 )
-                chunk += 1
+                pa.default_memory_pool().release_unused()  # Arrow would keep what the largest chunk took
+
+        yield from chain.from_iterable(map(encode_batch, batches))  # lets go of a batch before the next is read
         a.forget()  # the later passes need the memory
         b.forget()
 
     return encode
 
 
-@dataclass
-class Alignment:
-    """The tokens and links of a chunk of texts, one text after another.
-
-    ``a_group`` and ``b_group`` say in which stretch between common ends a token lies. ``pair`` is the pair
-    of ids of each link. The ``_ends`` hold how many tokens, groups or links there are up to the end of each text.
-    """
-
-    a_ids: np.ndarray
-    b_ids: np.ndarray
-    a_ends: np.ndarray
-    b_ends: np.ndarray
-    a_group: np.ndarray
-    b_group: np.ndarray
-    group_ends: np.ndarray
-    pair: np.ndarray
-    link_ends: np.ndarray
-
+def align(a_ids: np.ndarray, b_ids: np.ndarray, sizes: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(links, number of links up to the end of each text) of texts of ``sizes`` bytes whose tokens cover the same bytes.
 
-def align(a_ids: np.ndarray, a_counts: np.ndarray, b_ids: np.ndarray, b_counts: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
-    """Align texts whose tokens cover the same bytes; ``a_sizes`` and ``b_sizes`` hold the bytes of each token id.
-
-    Between two neighbouring token ends, whichever tokenizer they belong to, lie exactly one token of each. So every such
-    stretch is one link.
+    ``a_sizes`` and ``b_sizes`` hold the bytes of each token id. Between two neighbouring token ends, whichever tokenizer they
+    belong to, lie exactly one token of each. So every such stretch is one link. It is written as its pair of ids
+    times four, plus one if the first token ends with it and two if the second does. That tells all tokens and groups.
     """
     a_at, b_at = np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids])
     ends = np.zeros(int(a_at[-1]) + 1 if len(a_at) else 1, dtype=np.uint8)
     ends[a_at] |= 1
     ends[b_at] |= 2
     at = np.flatnonzero(ends)
-    a_done, b_done, both = ends[at] & 1, ends[at] >> 1, ends[at] == 3
-    a, b = np.cumsum(a_done, dtype=np.int32) - a_done, np.cumsum(b_done, dtype=np.int32) - b_done
-    group = np.cumsum(both, dtype=np.int32) - both
-    a_ends, b_ends = np.cumsum(a_counts), np.cumsum(b_counts)
-    last = np.concatenate([[0], a_at])[a_ends]
-    link_ends = np.searchsorted(at, last, side="right")
-    return Alignment(
-        a_ids, b_ids, a_ends, b_ends, group[a_done == 1], group[b_done == 1], np.concatenate([[0], np.cumsum(both)])[link_ends],
-        b_ids[b].astype(np.int64) * PAIR + a_ids[a], link_ends,
-    )
+    done = ends[at]
+    a, b = (np.cumsum(ended, dtype=np.int32) - ended for ended in (done & 1, done >> 1))
+    pairs = b_ids[b].astype(np.int64) * PAIR + a_ids[a]
+    return 4 * pairs + done, np.searchsorted(at, np.cumsum(sizes), side="right")
 
 
-def _read(row: dict, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
-    ids = lambda body, sizes: np.frombuffer(body, dtype="<u2" if len(sizes) <= 1 << 16 else "<u4")
-    counts = lambda body: np.frombuffer(body, dtype="<i8")
-    return align(ids(row["a_ids"], a_sizes), counts(row["a_counts"]), ids(row["b_ids"], b_sizes), counts(row["b_counts"]), a_sizes, b_sizes)
+def _code_type(steps: np.ndarray) -> np.dtype:
+    return np.dtype("<u2" if len(steps) <= 1 << 16 else "<u4")
 
 
-def _token_sizes(path: str) -> np.ndarray:
-    tokenizer = encoder(path, plain_specials=not path.endswith(".model"))
-    tokens = piece_tokens(tokenizer) if isinstance(tokenizer, PieceEncoder) else byte_level_tokens(tokenizer)
-    return np.array(list(map(len, tokens)))
+def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(link ends, distinct links in ascending order, which of them each link is) of a stored chunk."""
+    link_ends, steps = (np.frombuffer(row[name], dtype="<i8") for name in ("link_ends", "steps"))
+    kind = _code_type(steps)
+    codes = pa.decompress(row["codes"], int(link_ends[-1]) * kind.itemsize, codec="zstd", asbytes=True)
+    return link_ends, steps, np.frombuffer(codes, dtype=kind)
 
 
 def _by_shard(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,25 +148,23 @@ def _by_shard(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(shard[order], np.arange(SHARDS + 1))
 
 
-def _chunk_pairs(a_path: str, b_path: str):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct pairs of each chunk with their numbers of links, one row for each shard."""
-        a_sizes, b_sizes = _token_sizes(a_path), _token_sizes(b_path)
-        for batch in batches:
-            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
-                pairs, links = np.unique(_read(row, a_sizes, b_sizes).pair, return_counts=True)
-                order, edges = _by_shard(pairs)
-                own = [order[i:j] for i, j in zip(edges, edges[1:])]
-                used = [s for s in range(SHARDS) if len(own[s])]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(used, pa.int32()), pa.array([row["chunk"]] * len(used), pa.int64()),
-                        pa.array([pairs[own[s]].tobytes() for s in used], pa.binary()), pa.array([links[own[s]].tobytes() for s in used], pa.binary()),
-                    ],
-                    names=["shard", "chunk", "pairs", "links"],
-                )
-
-    return count
+def _chunk_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pairs of each chunk with their numbers of links, one row for each shard."""
+    for batch in batches:
+        for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
+            _, steps, codes = _read(row)
+            pairs, first = np.unique(steps >> 2, return_index=True)
+            links = np.add.reduceat(np.bincount(codes, minlength=len(steps)), first) if len(first) else first
+            order, edges = _by_shard(pairs)
+            own = [order[i:j] for i, j in zip(edges, edges[1:])]
+            used = [s for s in range(SHARDS) if len(own[s])]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(used, pa.int32()), pa.array([row["chunk"]] * len(used), pa.int64()),
+                    pa.array([pairs[own[s]].tobytes() for s in used], pa.binary()), pa.array([links[own[s]].tobytes() for s in used], pa.binary()),
+                ],
+                names=["shard", "chunk", "pairs", "links"],
+            )
 
 
 def _numbers(column: pa.ChunkedArray) -> list[np.ndarray]:
@@ -258,43 +244,46 @@ def _tree(rows: DataFrame, parts: int, combine: Callable, schema: str) -> DataFr
             return rows
 
 
-def _judge(a_path: str, b_path: str):
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Align the chunks again, now with the counts of their pairs, and describe each document."""
-        a_sizes, b_sizes = _token_sizes(a_path), _token_sizes(b_path)
-        written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(max(len(a_sizes), len(b_sizes)))])
-        span = len(written) // 3
-        for batch in batches:
-            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
-                found = _read(row, a_sizes, b_sizes)
-                pairs, place = np.unique(found.pair, return_inverse=True)
-                answers = np.empty(len(pairs), dtype=np.int64)
-                answers[_by_shard(pairs)[0]] = np.frombuffer(b"".join(f["answers"] for f in row["found"] or []), dtype="<i8")
-                answer = answers[place]
-                until = lambda values, ends: np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
-
-                # A group lists its tokens of the first tokenizer, then those of the second.
-                a_last, b_last = (np.append(g[1:] != g[:-1], True)[: len(g)] for g in (found.a_group, found.b_group))
-                a_place = np.arange(len(found.a_ids)) + np.searchsorted(found.b_group, found.a_group)
-                b_place = np.arange(len(found.b_ids)) + np.searchsorted(found.a_group, found.b_group, side="right")
-                codes = np.empty(len(a_place) + len(b_place), dtype=np.int64)
-                codes[a_place] = found.a_ids + a_last * span
-                codes[b_place] = found.b_ids + b_last * 2 * span
-                data, offsets = text_buffers(written.take(pa.array(codes)))
-                ends = offsets[found.a_ends + found.b_ends]
-                body = data.tobytes()
-                groups = [body[i : max(i, j - 1)].decode() for i, j in zip(np.concatenate([[0], ends[:-1]]), ends)]
-                columns = {
-                    "n_a": np.diff(found.a_ends, prepend=0), "n_b": np.diff(found.b_ends, prepend=0),
-                    "n_groups": np.diff(found.group_ends, prepend=0), "n_links": np.diff(found.link_ends, prepend=0),
-                    "n_best": until(answer & 1, found.link_ends), "count_sum": until(answer >> 1, found.link_ends),
-                }
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), *(pa.array(v, pa.int64()) for v in columns.values()), pa.array(groups, pa.string())],
-                    names=["doc_id", *columns, "groups"],
-                )
-
-    return judge
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read the links of each chunk again, now with the counts of their pairs, and describe each document."""
+    span, written = 0, None
+    for batch in batches:
+        for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
+            link_ends, steps, codes = _read(row)
+            pairs, place = np.unique(steps >> 2, return_inverse=True)
+            answers = np.empty(len(pairs), dtype=np.int64)
+            answers[_by_shard(pairs)[0]] = np.frombuffer(b"".join(f["answers"] for f in row["found"] or []), dtype="<i8")
+            answer = answers[place]
+            until = lambda values: np.concatenate([[0], np.cumsum(values[codes], dtype=np.int64)])[link_ends]
+
+            # A group lists its tokens of the first tokenizer, then those of the second.
+            a_done, b_done = ((steps & bit > 0)[codes] for bit in (1, 2))
+            both = a_done & b_done
+            group = np.cumsum(both, dtype=np.int32) - both
+            a_group, b_group = group[a_done], group[b_done]
+            a_ids, b_ids = (steps >> 2) % PAIR, (steps >> 2) // PAIR
+            highest = int(max(a_ids.max(initial=0), b_ids.max(initial=0)))
+            if highest >= span:
+                span = highest + 1
+                numbers = pa.array(np.arange(span)).cast(pa.string())
+                written = pa.concat_arrays([pc.binary_join_element_wise(numbers, mark, "") for mark in ",|;"])
+            a_last, b_last = (np.append(g[1:] != g[:-1], True)[: len(g)] for g in (a_group, b_group))
+            listed = np.empty(len(a_group) + len(b_group), dtype=np.int64)
+            listed[np.arange(len(a_group)) + np.searchsorted(b_group, a_group)] = a_ids[codes[a_done]] + a_last * span
+            listed[np.arange(len(b_group)) + np.searchsorted(a_group, b_group, side="right")] = b_ids[codes[b_done]] + b_last * 2 * span
+            data, offsets = text_buffers(written.take(pa.array(listed)))
+            a_ends, b_ends = until(steps & 1), until(steps >> 1 & 1)
+            ends = offsets[a_ends + b_ends]
+            groups = [data[i : max(i, j - 1)].tobytes().decode() for i, j in zip(np.concatenate([[0], ends[:-1]]), ends)]
+            totals = {
+                "n_a": a_ends, "n_b": b_ends, "n_groups": until(steps & 3 == 3), "n_links": link_ends,
+                "n_best": until(answer & 1), "count_sum": until(answer >> 1),
+            }
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], pa.int64()), *(pa.array(np.diff(v, prepend=0), pa.int64()) for v in totals.values()), pa.array(groups, pa.string())],
+                names=["doc_id", *totals, "groups"],
+            )
+            pa.default_memory_pool().release_unused()
 
 
 def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
@@ -309,8 +298,9 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     """
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), F.col("text"))).otherwise("").alias("spaced")
     encoded = docs.select(F.col("doc_id").cast("long"), spaced).mapInArrow(_encode(a_path, b_path), ENCODED)
-    encoded = materialize(encoded, "encoded-texts")
-    pairs = encoded.drop("doc_ids").mapInArrow(_chunk_pairs(a_path, b_path), "shard int, chunk long, pairs binary, links binary")
+    with arrow_batches(docs.sparkSession, BATCH_ROWS):
+        encoded = materialize(encoded, "encoded-texts")
+    pairs = encoded.drop("doc_ids").mapInArrow(_chunk_pairs, "shard int, chunk long, pairs binary, links binary")
     chunks = encoded.count()
     parts = max(1, -(-chunks // FAN_IN))
     spread = F.pmod(F.xxhash64("chunk"), F.lit(1 << 30))
@@ -326,7 +316,7 @@ def align_tokenizers(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
     answers = own.cogroup(counted.select("*", each_part).groupBy("shard", "part")).applyInArrow(_look_up, "chunk long, shard int, answers binary")
     answers = answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("shard", "answers"))).alias("found"))
     return encoded.join(answers, "chunk", "left").mapInArrow(
-        _judge(a_path, b_path),
+        _judge,
         "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string",
     )
 

@@ -37,6 +37,8 @@ class Encoder:
 
     #: Pieces in each half of the cache, about 200 bytes each.
     cache_pieces = 450_000
+    #: Bytes of text that are cut into pieces at a time.
+    run_bytes = 4 * CHUNK_BYTES
 
     def __init__(self, path: str, plain_specials: bool = False) -> None:
         self.young: dict[bytes, bytes] = {}
@@ -72,12 +74,12 @@ class Encoder:
         self.young.update((pieces[i], found[i]) for i in absent)
         return found
 
-    def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(ids of some rows one after another, number of ids of each), for all rows in order."""
+    def encode(self, column: pa.Array, size: int = 4 * CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(ids of some rows one after another, number of ids of each), for all rows in order, about ``size`` bytes at a time."""
         data, offsets = text_buffers(column)
-        for row, stop in slices(offsets):
+        for row, stop in slices(offsets, size):
             own = offsets[row : stop + 1]
-            parts = [self._encode_run(data[own[i] : own[j]], own[i : j + 1] - own[i]) for i, j in slices(own, CHUNK_BYTES)]
+            parts = [self._encode_run(data[own[i] : own[j]], own[i : j + 1] - own[i]) for i, j in slices(own, self.run_bytes)]
             yield tuple(map(np.concatenate, zip(*parts)))
 
     def _encode_run(self, part: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +130,7 @@ class PieceEncoder(Encoder):
         return iter(self.model.encode([str(piece[1:], "utf-8", "replace") for piece in pieces], num_threads=1))
 
 
-def slices(offsets: np.ndarray, size: int = 4 * CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+def slices(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """(first row, row after the last) of runs of whole rows of about ``size`` bytes, given the rows' byte positions."""
     row = 0
     while row < len(offsets) - 1:

@@ -3,10 +3,12 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from feedlake.llm import token_alignment, tokens
 from feedlake.llm.tokens import encoder
+from feedlake.session import arrow_batches
 
 
 def paths():
@@ -57,6 +59,20 @@ def test_alignment(spark, monkeypatch):
     assert token_alignment.align_tokenizers(table.limit(0), *paths()).count() == 0
 
 
+def test_long_texts_come_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+
+    def lengths(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(batch)]})
+
+    with arrow_batches(spark, 10):
+        rows = spark.range(95, numPartitions=1).mapInArrow(lengths, "n long").collect()
+    assert [r["n"] for r in rows] == [10] * 9 + [5]
+    assert spark.conf.get(name) == before
+
+
 def test_cache_stays_small_within_a_long_text(monkeypatch):
     monkeypatch.setattr(tokens, "BLOCK_PIECES", 50)
     text = " ".join(f"word{i}" for i in range(2_000))
@@ -66,3 +82,13 @@ def test_cache_stays_small_within_a_long_text(monkeypatch):
         want = own.model.encode(text) if isinstance(own, tokens.PieceEncoder) else own.tokenizer.encode(f" {text}", add_special_tokens=False).ids
         assert ids.tolist() == want and counts.tolist() == [len(want)]
         assert len(own.young) + len(own.old) <= 2 * (100 + 50)
+
+
+def test_stored_links_are_smaller_than_the_ids(monkeypatch):
+    monkeypatch.setattr(token_alignment.TaskContext, "get", lambda: type("Task", (), {"partitionId": lambda self: 0})())
+    words = [f"word{i} reading" for i in range(500)]
+    texts = [" " + " ".join(np.random.default_rng(i).choice(words, 4_000)) for i in range(20)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(20)), "spaced": texts})
+    stored = list(token_alignment._encode(*paths())(iter([batch])))
+    n_ids = sum(len(encoder(paths()[0], plain_specials=True).tokenizer.encode(t, add_special_tokens=False).ids) for t in texts)
+    assert sum(row["codes"].nbytes + row["steps"].nbytes for row in stored) < 2 * n_ids
