@@ -3,6 +3,8 @@
 BPE costs microseconds a word, and a corpus repeats most of its words, so each worker encodes a distinct
 piece of text once. A text may be cut before a single space between two visible characters: no token
 holds a space after another character, so the ids of the pieces put together are the ids of the text.
+Byte-level tokenizers that split words from marks also allow cuts between a letter and a mark, so that a word
+at the end of a sentence is the same piece as elsewhere.
 """
 
 from __future__ import annotations
@@ -22,7 +24,10 @@ VISIBLE[33:127] = True
 #: First bytes of two-byte characters, without those that also begin a space character.
 LETTER = np.zeros(256, dtype=bool)
 LETTER[0xC3:0xE0] = True
-
+PLAIN_LETTER = np.zeros(256, dtype=bool)
+PLAIN_LETTER[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
+#: Marks that never share a token with a letter. An apostrophe may, as in "it's".
+MARKS = b'.,;:!?"()\n'
 
 #: Pieces that are looked up and encoded at a time.
 BLOCK_PIECES = 8192
@@ -48,6 +53,10 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
+        self.marks = np.zeros(256, dtype=bool)
+        if getattr(self.tokenizer.pre_tokenizer, "use_regex", False):
+            named = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+            self.marks[[mark for mark in MARKS if chr(mark) not in named]] = True
 
     def forget(self) -> None:
         """Empty the cache."""
@@ -82,6 +91,15 @@ class Encoder:
             parts = [self._encode_run(data[own[i] : own[j]], own[i : j + 1] - own[i]) for i, j in slices(own, self.run_bytes)]
             yield tuple(map(np.concatenate, zip(*parts)))
 
+    def _beside_marks(self, part: np.ndarray) -> np.ndarray:
+        """Where a mark follows a letter or a letter follows a mark. A line feed after other white space may form a token with it."""
+        letter, mark = PLAIN_LETTER[part], self.marks[part]
+        begins = np.zeros(len(part), dtype=bool)
+        begins[1:] = letter[:-1] & mark[1:]
+        mark[1:] &= (part[1:] != 10) | VISIBLE[part[:-1]]
+        begins[1:] |= mark[:-1] & letter[1:]
+        return begins
+
     def _encode_run(self, part: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode the rows between the ``edges`` of ``part``. Only the result outlives the call, not its large helper arrays."""
         if not len(part):
@@ -91,6 +109,8 @@ class Encoder:
         before[1:] |= LETTER[part[:-1]]
         begins = np.zeros(len(part), dtype=bool)
         begins[1:-1] = (part[1:-1] == 32) & before[:-2] & after[2:]
+        if self.marks.any():
+            begins |= self._beside_marks(part)
         begins[edges[:-1][np.diff(edges) > 0]] = True
         starts = np.flatnonzero(begins)
         bounds = pa.py_buffer(np.append(starts, len(part)))
@@ -120,6 +140,7 @@ class PieceEncoder(Encoder):
 
     def __init__(self, path: str) -> None:
         self.young, self.old = {}, {}
+        self.marks = np.zeros(256, dtype=bool)  # its tokens may hold letters and marks
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_file=path)

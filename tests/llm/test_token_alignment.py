@@ -92,3 +92,18 @@ def test_stored_links_are_smaller_than_the_ids(monkeypatch):
     stored = list(token_alignment._encode(*paths())(iter([batch])))
     n_ids = sum(len(encoder(paths()[0], plain_specials=True).tokenizer.encode(t, add_special_tokens=False).ids) for t in texts)
     assert sum(row["codes"].nbytes + row["steps"].nbytes for row in stored) < 2 * n_ids
+
+
+def test_words_beside_marks_are_encoded_once():
+    own = tokens.Encoder(paths()[0])
+    plain = own.tokenizer
+    rng = np.random.default_rng(3)
+    bits = ["word", "It", "'", "'s", ".", ",", "\n", " ", "\t", "é", "e\u0301", "(", ")", '"', "!", "?", ":", "12", "-", "<|endoftext|>", "日", "\u00a0", "\r"]
+    texts = ["".join(rng.choice(bits, 12)) for _ in range(4_000)]
+    found = list(own.encode(pa.array(texts)))
+    want = [encoded.ids for encoded in plain.encode_batch(texts, add_special_tokens=False)]
+    assert np.concatenate([ids for ids, _ in found]).tolist() == [i for ids in want for i in ids]
+    assert np.concatenate([counts for _, counts in found]).tolist() == list(map(len, want))
+    own.forget()
+    list(own.encode(pa.array(["A reader reads. A reader, a reader! (reader) reader"])))
+    assert [piece for piece in own.young if b"reader" in piece] == [b" reader", b"reader"]
