@@ -33,6 +33,11 @@ MARKS = b'.,;:!?"()\n'
 BLOCK_PIECES = 8192
 
 
+def _among(part: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """``kind[part]``, several times as fast."""
+    return np.frombuffer(bytearray(part.tobytes().translate(kind.tobytes())), dtype=bool)
+
+
 class Encoder:
     """Ids of texts by the byte-level tokenizer file at ``path``.
 
@@ -93,10 +98,10 @@ class Encoder:
 
     def _beside_marks(self, part: np.ndarray) -> np.ndarray:
         """Where a mark follows a letter or a letter follows a mark. A line feed after other white space may form a token with it."""
-        letter, mark = PLAIN_LETTER[part], self.marks[part]
+        letter, mark = _among(part, PLAIN_LETTER), _among(part, self.marks)
         begins = np.zeros(len(part), dtype=bool)
         begins[1:] = letter[:-1] & mark[1:]
-        mark[1:] &= (part[1:] != 10) | VISIBLE[part[:-1]]
+        mark[1:] &= (part[1:] != 10) | _among(part[:-1], VISIBLE)
         begins[1:] |= mark[:-1] & letter[1:]
         return begins
 
@@ -104,9 +109,9 @@ class Encoder:
         """Encode the rows between the ``edges`` of ``part``. Only the result outlives the call, not its large helper arrays."""
         if not len(part):
             return np.zeros(0, np.uint32), np.zeros(len(edges) - 1, np.int64)
-        seen = VISIBLE[part]
-        before, after = seen.copy(), seen | LETTER[part]
-        before[1:] |= LETTER[part[:-1]]
+        seen, leads = _among(part, VISIBLE), _among(part, LETTER)
+        before, after = seen.copy(), seen | leads
+        before[1:] |= leads[:-1]
         begins = np.zeros(len(part), dtype=bool)
         begins[1:-1] = (part[1:-1] == 32) & before[:-2] & after[2:]
         if self.marks.any():
