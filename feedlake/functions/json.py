feed_topic_roundtrip: parse each consumed record once instead of several times

Symptom: reading a topic back through the strict consumer took about twice the CPU of ingesting it.
Evidence: the check for valid records was a filter condition that named the JSON parse six times in the plan, and a filter doesn't share repeated expressions. The consumer's stage took 40 CPU seconds for 1.37 million records.
Fix: require_valid parses each value in a step before the filter, as the frame decoder does, and leaves the value inside its parse, since only its validity is needed. Clean records and error messages stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1186 -> 821 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 58 -> 27 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6043 -> 3950 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.95 -> 21.95 GB, longest task 63 -> 38 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 1210 -> 841 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 49 -> 29 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 # White space allowed around a JSON value by RFC 8259.
 JSON_WHITESPACE = " \t\n\r"
+# Where ``wrapped_json`` holds the value of the text.
+WRAPPED_VALUE = "$[0]"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,13 +40,16 @@ def wrapped_json(text: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _tag(text).cast("string"), F.lit("]")))
 
 
-def unwrap_strict(wrapped: Column, text: Column | str) -> Column:
-    """The value of ``text`` from its ``wrapped_json`` parse when the text is exactly one JSON value."""
-    text = _col(text)
-    exact = (F.try_variant_get(wrapped, "$[1]", "bigint") == _tag(text)) & F.try_variant_get(
+def is_exact(wrapped: Column, text: Column | str) -> Column:
+    """Whether ``text`` is exactly one JSON value, from its ``wrapped_json`` parse."""
+    return (F.try_variant_get(wrapped, "$[1]", "bigint") == _tag(_col(text))) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
-    return F.when(exact, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def unwrap_strict(wrapped: Column, text: Column | str) -> Column:
+    """The value of ``text`` from its ``wrapped_json`` parse when the text is exactly one JSON value."""
+    return F.when(is_exact(wrapped, text), F.try_variant_get(wrapped, WRAPPED_VALUE, "variant"))
 
 
 def strict_json(text: Column | str) -> Column:
@@ -57,7 +62,7 @@ def strict_json(text: Column | str) -> Column:
     return unwrap_strict(wrapped_json(text), text)
 
 
-def with_strict_json(df: DataFrame, text: str, out: str = "payload") -> DataFrame:
+def with_strict_json(df: DataFrame, text: str, out: str = "payload", unwrap: bool = True) -> DataFrame:
     """Add column ``out``: the strict parse of column ``text``, parsed exactly once per row.
 
     The parse and the unwrapped value are each produced by a generator
@@ -65,10 +70,16 @@ def with_strict_json(df: DataFrame, text: str, out: str = "payload") -> DataFram
     be pushed below a generator, so neither predicate pushdown nor column
     pruning can copy the parse, and later references to ``out`` read a
     column instead of re-extracting the value.
+
+    Taking the value out of its parse copies it.  With ``unwrap=False`` it stays
+    inside, at ``WRAPPED_VALUE``, for callers that need no more than a member
+    of it, or whether there is one.
     """
     cols = [F.col(c) for c in df.columns]
     tmp = df.select(*cols, F.explode(F.array(wrapped_json(F.col(text)))).alias("_wrapped"))
-    return tmp.select(*cols, F.explode(F.array(unwrap_strict(F.col("_wrapped"), F.col(text)))).alias(out))
+    wrapped = F.col("_wrapped")
+    value = unwrap_strict(wrapped, F.col(text)) if unwrap else F.when(is_exact(wrapped, F.col(text)), wrapped)
+    return tmp.select(*cols, F.explode(F.array(value)).alias(out))
 
 
 def computed_once(df: DataFrame, kept: list[str], values: dict[str, Column]) -> DataFrame:

@@ -9,10 +9,10 @@ counts rows or selects other columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.json import strict_json, with_strict_json
+from feedlake.functions.json import with_strict_json
 from feedlake.functions.text import utf8_bytes, utf8_text
 
 POSITION_COLUMNS = ("partition", "offset", "timestamp", "conn_id", "seq", "received_at")
@@ -63,13 +63,12 @@ def decode_records(records: DataFrame) -> DataFrame:
     return out.withColumn("reason", reason)
 
 
-def record_problem(key, value) -> F.Column:
-    """Why a consumer cannot decode a record (NULL when it can), from key and value bytes."""
-    value_text = utf8_text(value)
+def record_problem(key: Column, parsed: Column) -> Column:
+    """Why a consumer cannot decode a record (NULL when it can), from its key bytes and the strict parse of its value."""
     return (
         F.when(key.isNull(), F.lit("missing_key"))
         .when(utf8_text(key).isNull(), F.lit("invalid_key"))
-        .when(value_text.isNull() | strict_json(value_text).isNull(), F.lit("malformed_json"))
+        .when(parsed.isNull(), F.lit("malformed_json"))
     )
 
 
@@ -78,6 +77,8 @@ def require_valid(records: DataFrame) -> DataFrame:
 
     The check is a filter whose condition raises, which Catalyst can neither
     prune nor fold away, so ``count()`` and narrow projections still run it.
+    Each value is parsed once, before the filter: a condition repeats an
+    expression as often as it names it.
     The error names the record's topic, partition (or connection) and offset.
     """
     cols = set(records.columns)
@@ -85,9 +86,11 @@ def require_valid(records: DataFrame) -> DataFrame:
     for name in ("topic", "partition", "offset", "conn_id", "seq"):
         if name in cols:
             where += [F.lit(f" {name}="), F.col(name).cast("string")]
-    problem = record_problem(F.col("key"), F.col("value"))
+    parsed = with_strict_json(records.withColumn("_text", utf8_text(F.col("value"))), "_text", "_parsed", unwrap=False)
+    problem = record_problem(F.col("key"), F.col("_parsed"))
     message = F.concat(F.lit("invalid record:"), *where, F.lit(" reason="), problem)
-    return records.filter(F.when(problem.isNull(), F.lit(True)).otherwise(F.raise_error(message)))
+    checked = parsed.filter(F.when(problem.isNull(), F.lit(True)).otherwise(F.raise_error(message)))
+    return checked.select(*records.columns)
 
 
 def list_records(records: DataFrame) -> DataFrame:

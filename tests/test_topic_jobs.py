@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from conftest import data_dir
+from feedlake.operators.records import require_valid
 from feedlake.plans import feed, ticks, topics
 from helpers import expect
 from rules import micros, strict_loads, NotJson
@@ -138,6 +140,26 @@ def test_require_valid_raises_even_when_counting(spark):
         assert "invalid record" in str(e.value) and "offset=" in str(e.value)
 
 
+def test_require_valid_parses_each_value_once(spark, work):
+    # Made-up records, some of them broken on purpose.
+    rows = [
+        (b"k", b'{"a":1}', None), (b"k", b" null ", None), (b"k", b'{"a":1}', None), (b"", b"[]", None),
+        (None, b"{}", "missing_key"), (b"\xff", b"{}", "invalid_key"), (b"k", None, "malformed_json"),
+        (b"k", b"", "malformed_json"), (b"k", b"\xff", "malformed_json"), (b"k", b'{"a":1} x', "malformed_json"),
+    ]
+    schema = "key binary, value binary, offset bigint"
+    spark.createDataFrame([(k, v, i) for i, (k, v, _) in enumerate(rows)], schema).write.parquet(f"{work}/records")
+    records = spark.read.parquet(f"{work}/records")
+    clean = [i for i, r in enumerate(rows) if r[2] is None]
+    gate = require_valid(records.filter(F.col("offset").isin(clean)))
+    assert gate._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1
+    expect(gate, [(*rows[i][:2], i) for i in clean])
+    for i, (_, _, reason) in enumerate(rows):
+        if reason is not None:
+            with pytest.raises(Exception, match=f"invalid record: offset={i} reason={reason}"):
+                require_valid(records.filter(F.col("offset") == i)).count()
+
+
 def test_archive_round_trip(spark, work):
     d = data_dir("odd")
     out = topics.archive_topic_by_day(spark, d, path=f"{work}/archive")
