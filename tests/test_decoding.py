@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from conftest import data_dir
 from feedlake.operators import messages as msg
 from feedlake.plans import feed
+from feedlake.sources.topics import TopicStore
+from helpers import expect
 from rules import classify, kind, parsed
 
 # Hand-written edge frames: text and expected (key, reason).
@@ -121,6 +123,31 @@ def test_parse_runs_once_per_row(spark):
     assert plan.count("parseJson") == 1
 
 
+@pytest.mark.parametrize("field", ["type", "product id", "0"])
+def test_classifying_without_payload(spark, work, field):
+    # Made-up frames, some of them broken on purpose; one is there twice.
+    texts = [
+        None, "", "  ", "{}", "null", "[]", f'[{{"{field}":"a"}}]', f'{{"{field}":"a"}}', f'{{"{field}":"a"}}', f' {{"{field}":""}}\n',
+        f'{{"{field}":"a","{field}":"b"}}', f'{{"{field}":null}}', f'{{"{field}":1}}', f'{{"{field}":"a"}} x', f'{{"{field}":{{"{field}":"a"}}}}',
+        '"text"', "12", "NaN",
+    ]
+    frames_of(spark, texts).write.parquet(f"{work}/frames")
+    frames = spark.read.parquet(f"{work}/frames")
+    full, bare = msg.classify_frames(frames, field), msg.classify_frames(frames, field, payload=False)
+    assert bare.columns == [c for c in full.columns if c != "payload"]
+    expect(bare, [tuple(r) for r in full.drop("payload").collect()])
+
+
+def test_ingest_leaves_messages_inside_their_parse(spark, monkeypatch):
+    plans = []
+    keep = lambda df, *_: plans.append(df._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr(feed, "write_topic", keep)
+    monkeypatch.setattr(feed, "write_rejects", keep)
+    feed.ingest_frames(feed.frames_table(spark, data_dir("odd")), TopicStore.parquet("unused"), "mkt.feed", "unused")
+    assert [p.count("parseJson") for p in plans] == [1, 1]
+    assert not any("$[0], VariantType" in p for p in plans)
+
+
 def test_type_prefilter_keeps_escaped_types(spark):
     texts = ['{"type":"\\u0074icker","x":1}', '{"type":"ticker"}', '{"type":"l2update"}', '{"type":"tick"}', "[1]"]
     out = msg.accepted_messages(frames_of(spark, texts), types=("ticker",)).select("seq", "key").collect()
