@@ -42,7 +42,8 @@ def start_ingest(
     naming no product when ``keep_unscoped``; rejects are kept either way.
     """
     frames = read_frames(spark, source, format=format, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    accepted, rejected = msg.split_rejects(msg.classify_frames(frames))
+    # Only the choice by subscriptions looks into the messages.
+    accepted, rejected = msg.split_rejects(msg.classify_frames(frames, payload=subscriptions is not None))
     if subscriptions is not None:
         accepted = filter_subscribed(accepted, subscriptions, keep_unscoped)
     topic_q = stream_to_topic(encode_records(accepted, topic), store, topic, topic_checkpoint, trigger).start()

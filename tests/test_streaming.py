@@ -56,6 +56,17 @@ def test_ingest_stream_equals_batch_and_resumes(spark, work):
     assert topic2.count() == topic.count() and rejects2.count() == rejects.count()
 
 
+def test_ingest_stream_leaves_messages_inside_their_parse(spark, work):
+    source = f"{work}/in"
+    waves(spark, "odd", source, n=1)(0)
+    store = TopicStore.parquet(f"{work}/topics")
+    qs = start_ingest(spark, source + "/*", store, "mkt.feed", f"{work}/ck/t", f"{work}/rejects", f"{work}/ck/r", trigger=ONCE)
+    await_all(qs)
+    plans = [q._jsq.explainInternal(False) for q in qs]
+    assert [p.count("parseJson") for p in plans] == [1, 1]
+    assert not any("$[0], VariantType" in p for p in plans)
+
+
 def test_sink_bound_to_other_checkpoint_is_refused(spark, work):
     source = f"{work}/in"
     waves(spark, "odd", source, n=1)(0)
